@@ -8,14 +8,15 @@ wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.operators import profiling
+from encore.functions import clip_text, strip_quotes
+from encore.operators import catalog, cleaning, evaluation, features, profiling
 from encore.plans import cleaning as cleaning_job
 from encore.session import fresh_dir
-from encore.sources import match_log
-from encore.sources.tables import read_table
+from encore.sources import attributes, match_log
+from encore.sources.tables import FEATURE_SET_TABLES, MOM_FEATURES, TIMBRE_FEATURES, read_table
 
 
 def clean_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,3 +153,191 @@ def approx_song_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "play_counts").where(
         F.col("song_id").isNotNull() & F.col("user_id").isNotNull())
     return raw.groupBy("song_id").agg(F.approx_count_distinct("user_id", 0.01).alias("listeners"))
+
+
+# ------------------------------------------------------------ track metadata
+
+def metadata_song_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Is song_id a key of the track metadata?  Rows, distinct ids and shared songs."""
+    md = read_table(spark, data_dir, "song_metadata")
+    shared = (md.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(F.count(F.lit(1)).alias("n"))
+              .agg(F.count_if(F.col("n") > 1).alias("shared_songs")))
+    totals = md.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("track_id").alias("distinct_tracks"),
+                    F.count_distinct("song_id").alias("distinct_songs"))
+    return evaluation.one_row_join(totals, shared)
+
+
+def validate_song_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid metadata rows (year 0 as NULL, names trimmed); failures go to a quarantine."""
+    valid, quarantine = cleaning.validate_metadata(read_table(spark, data_dir, "song_metadata"))
+    out = fresh_dir(spark, "metadata")
+    cleaning_job.write_table(quarantine, f"{out}/metadata_quarantine")
+    return cleaning_job.write_table(valid, f"{out}/song_metadata")
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First ten metadata rows by track id, every value as display text."""
+    md = read_table(spark, data_dir, "song_metadata")
+    first = md.orderBy("track_id").limit(10)
+    return first.select(*[clip_text(c, 40).alias(c) for c in md.columns])
+
+
+def _song_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "song_metadata").select("song_id", "track_id", "artist_id").where(
+        F.col("song_id").isNotNull())
+
+
+def artist_play_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays, listeners and songs per artist of the clean interactions."""
+    plays = clean_interactions(spark, data_dir)
+    song_artists = _song_tracks(spark, data_dir).select("song_id", "artist_id").where(
+        F.col("artist_id").isNotNull()).distinct()
+    return catalog.listening_by(plays, song_artists, "artist_id")
+
+
+def genre_listening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays, listeners and songs per genre (NULL genre for songs without a label)."""
+    p = cleaning_job.plan(spark, data_dir)
+    song_genres = (_song_tracks(spark, data_dir).join(p.clean_genres, "track_id")
+                   .select("song_id", "genre").distinct())
+    return catalog.listening_by(p.clean_plays, song_genres, "genre", keep_unmatched=True)
+
+
+def top_songs_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most-played clean songs with the title and artist of their first track."""
+    songs = profiling.song_counts(clean_interactions(spark, data_dir))
+    top = profiling.top_n(songs, "play_count", "song_id", 10)
+    md = read_table(spark, data_dir, "song_metadata")
+    first_track = md.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(
+        F.min_by(F.struct("title", "artist_name"), "track_id").alias("t"))
+    return (top.join(first_track, "song_id", "left")
+            .select("rank", "song_id", "play_count", F.col("user_count").alias("listeners"),
+                    F.col("t.title").alias("title"), F.col("t.artist_name").alias("artist_name")))
+
+
+# ----------------------------------------------------------- feature tables
+
+def attribute_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    attrs = read_table(spark, data_dir, "feature_attributes")
+    return attrs.select(attributes.raw_type_token(F.col("attr_line")).alias("type_token")).distinct()
+
+
+def validate_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each attribute line against the feature table column at its position."""
+    return attributes.validate_sets(spark, data_dir)
+
+
+def feature_set_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns, numeric columns, rows and distinct tracks of every feature set."""
+    attrs = attributes.parse_attributes(read_table(spark, data_dir, "feature_attributes"))
+    per_set = attrs.groupBy("set_name").agg(
+        F.count(F.lit(1)).cast("int").alias("columns"),
+        F.count_if(F.col("declared_type") == "double").cast("int").alias("feature_columns"))
+    sizes = None
+    for set_name, table in FEATURE_SET_TABLES.items():
+        t = read_table(spark, data_dir, table)
+        one = t.agg(F.count(F.lit(1)).alias("rows"),
+                    F.count_distinct(strip_quotes("track_ref")).alias("distinct_tracks")).select(
+            F.lit(set_name).alias("set_name"), "rows", "distinct_tracks")
+        sizes = one if sizes is None else sizes.unionByName(one)
+    return per_set.join(sizes, "set_name", "left").select(
+        "set_name", "columns", "feature_columns", "rows", "distinct_tracks")
+
+
+def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = cleaning_job.plan(spark, data_dir)
+    return features.label_features(read_table(spark, data_dir, "mom_features"), p.clean_genres, MOM_FEATURES)
+
+
+def label_track_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct methods-of-moments rows with their clean genre and Rap flag."""
+    return labelled_features(spark, data_dir)
+
+
+def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.describe_columns(read_table(spark, data_dir, "mom_features"), MOM_FEATURES)
+
+
+def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.pairwise_correlation(read_table(spark, data_dir, "mom_features"), MOM_FEATURES)
+
+
+def combined_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation across both feature sets joined on track (distinct rows of each)."""
+    mom = read_table(spark, data_dir, "mom_features").distinct().select(
+        strip_quotes("track_ref").alias("track_id"), *MOM_FEATURES)
+    tim = read_table(spark, data_dir, "timbre_features").distinct().select(
+        F.col("track_ref").alias("track_id"), *TIMBRE_FEATURES)
+    both = mom.join(tim, "track_id")
+    return profiling.pairwise_correlation(both, MOM_FEATURES + TIMBRE_FEATURES)
+
+
+def genre_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks and share of all clean labels per genre."""
+    labels = cleaning_job.plan(spark, data_dir).clean_genres
+    per = labels.groupBy("genre").agg(F.count(F.lit(1)).alias("tracks"))
+    # One row per genre, so the total is a window over a small table.
+    total = F.sum("tracks").over(Window.partitionBy())
+    return per.select("genre", "tracks", (F.col("tracks") / total).alias("share"))
+
+
+def rap_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = labelled_features(spark, data_dir)
+    return rows.agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("is_rap") == 1).alias("positives"),
+                    F.count_if(F.col("is_rap") != 1).alias("negatives")).select(
+        "total", "positives", "negatives",
+        F.when(F.col("total") > 0, 100.0 * F.col("positives") / F.col("total")).alias("positive_pct"),
+        F.when(F.col("total") > 0, F.col("negatives") / F.col("total")).alias("negative_share"))
+
+
+def index_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.index_labels(labelled_features(spark, data_dir))
+
+
+def normalized_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with an L1-normalized feature array; rows with a null feature are quarantined."""
+    good, quarantine = features.normalize_rows(labelled_features(spark, data_dir), MOM_FEATURES,
+                                               ["track_id", "genre", "is_rap"])
+    out = fresh_dir(spark, "normalized")
+    cleaning_job.write_table(quarantine, f"{out}/null_feature_rows")
+    return cleaning_job.write_table(good, f"{out}/normalized_features")
+
+
+def one_hot_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.one_hot(index_genres(spark, data_dir)).select("genre", "genre_index", "one_hot")
+
+
+# ---------------------------------------------------- rule-scored evaluation
+
+def _rule_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled rows scored by a fixed rule on mom_sd_2, for checking the metrics."""
+    rows = labelled_features(spark, data_dir).where(F.col("mom_sd_2") > 0)
+    score = F.floor(20 * F.ln("mom_sd_2")).cast("double")
+    return rows.select("genre", F.col("is_rap").alias("label"), score.alias("score")).withColumn(
+        "prediction", F.when(F.col("score") >= 50, 1).otherwise(0)).withColumn(
+        "predicted", F.when(F.col("score") >= 50, "Rap").otherwise("Pop_Rock"))
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.confusion_matrix(_rule_scored(spark, data_dir))
+
+
+def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.binary_metrics(_rule_scored(spark, data_dir))
+
+
+def auroc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.auroc(_rule_scored(spark, data_dir))
+
+
+def multiclass_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.multiclass_accuracy(_rule_scored(spark, data_dir), "genre", "predicted")
+
+
+def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.weighted_metrics(_rule_scored(spark, data_dir), "genre", "predicted")
+
+
+def genre_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = _rule_scored(spark, data_dir)
+    return scored.groupBy("genre", "predicted").agg(F.count(F.lit(1)).alias("count"))
