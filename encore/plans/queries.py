@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions import clip_text, strip_quotes
-from encore.operators import catalog, cleaning, evaluation, features, profiling
+from encore.operators import catalog, cleaning, evaluation, features, profiling, recommendation, sampling
 from encore.plans import cleaning as cleaning_job
+from encore.plans import recommender
 from encore.session import fresh_dir
 from encore.sources import attributes, match_log
 from encore.sources.tables import FEATURE_SET_TABLES, MOM_FEATURES, TIMBRE_FEATURES, read_table
@@ -341,3 +342,107 @@ def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = _rule_scored(spark, data_dir)
     return scored.groupBy("genre", "predicted").agg(F.count(F.lit(1)).alias("count"))
+
+
+# -------------------------------------------------------------- recommender
+
+def filter_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean interactions of listeners with more than 26 songs."""
+    return recommendation.keep_frequent(clean_interactions(spark, data_dir), "user_id", recommender.USER_THRESHOLD)
+
+
+def prune_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recommender's training data: active users, then popular songs, one pass."""
+    pruned = recommender.inputs(spark, data_dir).pruned
+    return cleaning_job.write_table(pruned, f"{fresh_dir(spark, 'pruned')}/pruned")
+
+
+def encode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommender.inputs(spark, data_dir).encoded
+
+
+def random_split_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommender.inputs(spark, data_dir).split
+
+
+def cold_start_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.cold_rows(recommender.inputs(spark, data_dir).split)
+
+
+def repair_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every split row after the cold-start repair; writes train and test tables."""
+    repaired = recommender.inputs(spark, data_dir).repaired
+    out = fresh_dir(spark, "repair")
+    whole = cleaning_job.write_table(repaired, f"{out}/split")
+    cleaning_job.write_table(whole.where(F.col("split") == "train"), f"{out}/train")
+    cleaning_job.write_table(whole.where(F.col("split") == "test"), f"{out}/test")
+    return whole
+
+
+def relevant_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommendation.relevant_items(recommender.inputs(spark, data_dir).repaired)
+
+
+def select_users_by_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommendation.users_matching(recommender.inputs(spark, data_dir).users, recommender.USER_PATTERN)
+
+
+def popularity_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommendation.popularity_top_k(recommender.inputs(spark, data_dir).repaired, recommender.TOP_K)
+
+
+def align_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = recommender.inputs(spark, data_dir)
+    recs = recommendation.popularity_top_k(inp.repaired, recommender.TOP_K)
+    return recommendation.align(recs, recommendation.relevant_items(inp.repaired))
+
+
+def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.ranking_metrics(align_rankings(spark, data_dir))
+
+
+def song_mean_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = recommendation.song_mean_predictions(recommender.inputs(spark, data_dir).repaired)
+    return evaluation.rmse(scored, "plays", "prediction")
+
+
+def _fitted(spark: SparkSession, data_dir: str):
+    inp = recommender.inputs(spark, data_dir)
+    return inp, recommender.fit(inp)
+
+
+def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned listener and song factors, one row per entity."""
+    inp, model = _fitted(spark, data_dir)
+    return recommendation.factors(model, inp.users, inp.songs)
+
+
+def als_score_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp, model = _fitted(spark, data_dir)
+    return recommender.scored_test(model, inp)
+
+
+def als_recommend_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp, model = _fitted(spark, data_dir)
+    return recommender.recommend_selected(model, inp)
+
+
+def als_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.rmse(als_score_test(spark, data_dir), "plays", "prediction")
+
+
+def als_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp, model = _fitted(spark, data_dir)
+    recs = recommender.recommend_selected(model, inp)
+    return evaluation.ranking_metrics(recommendation.align(recs, recommendation.relevant_items(inp.repaired)))
+
+
+def als_unseen_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp, model = _fitted(spark, data_dir)
+    recs = recommender.recommend_unseen(model, inp)
+    return evaluation.ranking_metrics(recommendation.align(recs, recommendation.relevant_items(inp.repaired)))
+
+
+def recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the whole recommender job and returns its metrics table."""
+    return recommender.run(spark, data_dir, fresh_dir(spark, "recommender"))["metrics"]
