@@ -53,7 +53,7 @@ def positions_within(df: DataFrame, groups: list[str], order: list[Column], bloc
     """
     keyed = df.withColumn("_block", block)
     in_block = Window.partitionBy(*groups, "_block").orderBy(*order)
-    numbered = keyed.withColumn("_pos", F.row_number().over(in_block))
+    numbered = keyed.withColumn("_in_block", F.row_number().over(in_block))
     counts = keyed.groupBy(*groups, "_block").agg(F.count(F.lit(1)).alias("_n"))
     by_group = Window.partitionBy(*groups).orderBy("_block")
     earlier = by_group.rowsBetween(Window.unboundedPreceding, -1)
@@ -62,8 +62,8 @@ def positions_within(df: DataFrame, groups: list[str], order: list[Column], bloc
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
                             F.sum("_n").over(whole).alias(size))
     out = numbered.join(offsets, [*groups, "_block"])
-    return (out.withColumn(position, (F.col("_offset") + F.col("_pos")).cast("long"))
-            .drop("_block", "_pos", "_offset"))
+    out = out.withColumn(position, (F.col("_offset") + F.col("_in_block")).cast("long"))
+    return out.select(*df.columns, position, size)
 
 
 def quantile_blocks(df: DataFrame, col: str, blocks: int) -> Column:

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions import clip_text, strip_quotes
-from encore.operators import catalog, cleaning, evaluation, features, profiling, recommendation, sampling
+from encore.operators import (catalog, classification, cleaning, evaluation, features, profiling,
+                              recommendation, sampling)
+from encore.plans import classifier
 from encore.plans import cleaning as cleaning_job
 from encore.plans import recommender
 from encore.session import fresh_dir
@@ -446,3 +448,95 @@ def als_unseen_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the whole recommender job and returns its metrics table."""
     return recommender.run(spark, data_dir, fresh_dir(spark, "recommender"))["metrics"]
+
+
+# ----------------------------------------------------------- classification
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """80:20 split within each genre in hashed order."""
+    normalized, _ = features.normalize_rows(classifier.labelled(spark, data_dir), MOM_FEATURES,
+                                            ["track_id", "genre", "is_rap"])
+    return classifier.stratified(normalized)
+
+
+def downsample_non_rap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classifier.binary_inputs(spark, data_dir).downsampled
+
+
+def duplicate_rap_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classifier.binary_inputs(spark, data_dir).duplicated
+
+
+def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weighted training table (written)."""
+    weighted = classifier.binary_inputs(spark, data_dir).weighted.select(
+        "track_id", "is_rap", "features", "copy", "weight")
+    return cleaning_job.write_table(weighted, f"{fresh_dir(spark, 'weights')}/weighted_training")
+
+
+def bernoulli_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classifier.multiclass_inputs(spark, data_dir).split
+
+
+def multiclass_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classifier.multiclass_inputs(spark, data_dir).training.select("track_id", "genre", "features", "copies")
+
+
+def _binary_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    inp = classifier.binary_inputs(spark, data_dir)
+    if name == "logistic":
+        model = classification.fit_logistic(inp.weighted)
+        scored = classification.score_binary(model, inp.test)
+    elif name == "forest":
+        model = classification.fit_forest(inp.duplicated)
+        scored = classification.score_binary(model, inp.test)
+    else:
+        model = classification.fit_naive_bayes(classifier.nonnegative(inp.weighted))
+        scored = classification.score_binary(model, classifier.nonnegative(inp.test))
+    model.write().overwrite().save(f"{fresh_dir(spark, 'model')}/{name}")
+    return scored
+
+
+def rap_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _binary_model(spark, data_dir, "logistic")
+
+
+def rap_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _binary_model(spark, data_dir, "forest")
+
+
+def rap_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _binary_model(spark, data_dir, "naive_bayes")
+
+
+def rap_logistic_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winning grid point, its cross-validated AUROC and the refit's test AUROC."""
+    inp = classifier.binary_inputs(spark, data_dir)
+    model, best, cv_auc = classification.tune_logistic(inp.weighted)
+    model.write().overwrite().save(f"{fresh_dir(spark, 'model')}/logistic_cv")
+    scored = classification.score_binary(model, inp.test, threshold=best["threshold"])
+    test_auc = evaluation.auroc(scored, "is_rap", "probability")
+    return test_auc.select(
+        F.lit(float(best["threshold"])).alias("best_threshold"),
+        F.lit(float(best["elastic_net"])).alias("best_elastic_net"),
+        F.lit(int(best["max_iter"])).alias("best_max_iter"),
+        F.lit(float(cv_auc)).alias("cv_auroc"),
+        F.col("auroc").alias("test_auroc"))
+
+
+def genre_softmax(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = classifier.multiclass_inputs(spark, data_dir)
+    return classification.score_multiclass(classification.fit_softmax(inp.training), inp.test, inp.genres)
+
+
+def genre_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = classifier.multiclass_inputs(spark, data_dir)
+    return classification.score_multiclass(classification.fit_one_vs_rest(inp.training), inp.test, inp.genres)
+
+
+def rap_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classifier.run_binary(spark, data_dir, fresh_dir(spark, "rap-job"))
+
+
+def genre_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classifier.run_multiclass(spark, data_dir, fresh_dir(spark, "genre-job"))
