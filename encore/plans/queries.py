@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from encore.functions import clip_text, strip_quotes
 from encore.operators import (catalog, classification, cleaning, evaluation, features, profiling,
-                              recommendation, sampling)
-from encore.plans import classifier
+                              recommendation, sampling, snapshots)
+from encore.plans import classifier, snapshot_job
 from encore.plans import cleaning as cleaning_job
 from encore.plans import recommender
 from encore.session import fresh_dir
 from encore.sources import attributes, match_log
 from encore.sources.tables import FEATURE_SET_TABLES, MOM_FEATURES, TIMBRE_FEATURES, read_table
+from encore.streaming import feed
 
 
 def clean_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -540,3 +541,48 @@ def rap_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.run_multiclass(spark, data_dir, fresh_dir(spark, "genre-job"))
+
+
+# ------------------------------------------------------------ snapshot feed
+
+def latest_play_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshots.latest_snapshots(read_table(spark, data_dir, "play_updates"))
+
+
+def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshots.quality_report(read_table(spark, data_dir, "play_updates"))
+
+
+def upsert_play_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean interactions with the snapshot feed merged in (table rewritten in place)."""
+    out = fresh_dir(spark, "upsert")
+    cleaned = cleaning_job.run(spark, data_dir, f"{out}/cleaning")
+    table = f"{out}/interactions"
+    cleaning_job.write_table(
+        cleaned["clean_play_counts"].withColumn("updated_at", F.lit(None).cast("timestamp_ntz")), table)
+    feed = read_table(spark, data_dir, "play_updates")
+    cleaning_job.write_table(feed.where(~snapshots.usable_rows(feed)), f"{out}/feed_quarantine")
+    blocked = cleaning.blocked_songs(cleaned["unaccepted_mismatches"])
+    return snapshot_job.upsert(spark, table, feed, blocked)
+
+
+def stream_ingest_play_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the feed through the de-duplicating ingest and returns the appended rows."""
+    out = fresh_dir(spark, "feed-ingest")
+    feed.ingest(spark, data_dir, out, pattern="play_updates.parquet")
+    return feed.ingested(spark, out)
+
+
+def stream_daily_song_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the whole feed, closes it, and returns the per-day song counts."""
+    out = fresh_dir(spark, "feed-daily")
+    feed.daily_song_snapshots(spark, data_dir, out, pattern="play_updates.parquet", finish=True)
+    return feed.daily_song_counts(spark, out)
+
+
+def stream_new_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the feed against the clean interactions and returns the new pairs."""
+    out = fresh_dir(spark, "feed-new-pairs")
+    clean = cleaning_job.run(spark, data_dir, f"{out}/cleaning")["clean_play_counts"]
+    feed.new_pairs(spark, data_dir, clean, out, pattern="play_updates.parquet")
+    return feed.new_pairs_table(spark, out)
