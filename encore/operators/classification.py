@@ -30,6 +30,19 @@ FOREST_PRESETS = {
 }
 
 
+BINARY_SCORED_SCHEMA = "track_id string, is_rap int, probability double, prediction int"
+MULTICLASS_SCORED_SCHEMA = "track_id string, genre string, predicted_genre string"
+
+
+def trainable(train: DataFrame, label: str, folds: int | None = None) -> bool:
+    """Whether a model can be fitted: rows of two classes and, for a fold search, two folds."""
+    if train.select(label).distinct().limit(2).count() < 2:
+        return False
+    if folds:
+        return train.select(fold_column("track_id", folds)).distinct().limit(2).count() >= 2
+    return True
+
+
 def with_vectors(df: DataFrame, features: str = "features", label: str | None = None) -> DataFrame:
     out = df.withColumn("_vec", array_to_vector(F.col(features)))
     if label:

@@ -83,19 +83,45 @@ def nonnegative(rows: DataFrame) -> DataFrame:
     return rows.where(~clf.has_negative("features"))
 
 
+def _empty(df: DataFrame, schema: str) -> DataFrame:
+    return df.sparkSession.createDataFrame([], schema)
+
+
+def binary_model(inp: BinaryInputs, name: str):
+    """(fitted model or None, scored test rows, extra info) of one binary model.
+
+    A model whose training rows are empty (possible on tiny inputs) is not
+    fitted and scores no rows.
+    """
+    empty = _empty(inp.split, clf.BINARY_SCORED_SCHEMA)
+    if name == "logistic":
+        if not clf.trainable(inp.weighted, "is_rap"):
+            return None, empty, {}
+        model = clf.fit_logistic(inp.weighted)
+        return model, clf.score_binary(model, inp.test), {}
+    if name == "forest":
+        if not clf.trainable(inp.duplicated, "is_rap"):
+            return None, empty, {}
+        model = clf.fit_forest(inp.duplicated)
+        return model, clf.score_binary(model, inp.test), {}
+    if name == "naive_bayes":
+        train = nonnegative(inp.weighted)
+        if not clf.trainable(train, "is_rap"):
+            return None, empty, {}
+        model = clf.fit_naive_bayes(train)
+        return model, clf.score_binary(model, nonnegative(inp.test)), {}
+    if not clf.trainable(inp.weighted, "is_rap", folds=10):
+        return None, empty, {"best": None, "cv_auroc": None}
+    model, best, cv_auc = clf.tune_logistic(inp.weighted)
+    return model, clf.score_binary(model, inp.test, threshold=best["threshold"]), {"best": best, "cv_auroc": cv_auc}
+
+
+BINARY_MODELS = ["logistic", "forest", "naive_bayes", "logistic_cv"]
+
+
 def score_models(inp: BinaryInputs) -> dict[str, tuple]:
     """Fit every binary model; returns name -> (model, scored test rows, extra info)."""
-    out = {}
-    lr = clf.fit_logistic(inp.weighted)
-    out["logistic"] = (lr, clf.score_binary(lr, inp.test), {})
-    rf = clf.fit_forest(inp.duplicated)
-    out["forest"] = (rf, clf.score_binary(rf, inp.test), {})
-    nb = clf.fit_naive_bayes(nonnegative(inp.weighted))
-    out["naive_bayes"] = (nb, clf.score_binary(nb, nonnegative(inp.test)), {})
-    cv, best, cv_auc = clf.tune_logistic(inp.weighted)
-    out["logistic_cv"] = (cv, clf.score_binary(cv, inp.test, threshold=best["threshold"]),
-                          {"best": best, "cv_auroc": cv_auc})
-    return out
+    return {name: binary_model(inp, name) for name in BINARY_MODELS}
 
 
 def binary_report(scored: DataFrame) -> DataFrame:
@@ -138,11 +164,16 @@ def rebalance(train: DataFrame, genres: DataFrame) -> DataFrame:
     return kept.select("track_id", "genre", "features", copies.cast("int").alias("copies"), "genre_index")
 
 
-def multiclass_models(inp: MulticlassInputs) -> dict[str, DataFrame]:
-    soft = clf.fit_softmax(inp.training)
-    ovr = clf.fit_one_vs_rest(inp.training)
-    return {"softmax": (soft, clf.score_multiclass(soft, inp.test, inp.genres)),
-            "one_vs_rest": (ovr, clf.score_multiclass(ovr, inp.test, inp.genres))}
+def multiclass_model(inp: MulticlassInputs, name: str):
+    """(fitted model or None, scored test rows) of the softmax or one-vs-rest model."""
+    if not clf.trainable(inp.training, "genre_index"):
+        return None, _empty(inp.split, clf.MULTICLASS_SCORED_SCHEMA)
+    model = clf.fit_softmax(inp.training) if name == "softmax" else clf.fit_one_vs_rest(inp.training)
+    return model, clf.score_multiclass(model, inp.test, inp.genres)
+
+
+def multiclass_models(inp: MulticlassInputs) -> dict[str, tuple]:
+    return {name: multiclass_model(inp, name) for name in ("softmax", "one_vs_rest")}
 
 
 def run_binary(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -156,7 +187,8 @@ def run_binary(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     inp = BinaryInputs(inp.normalized, inp.quarantine, split, inp.downsampled, inp.duplicated, inp.weighted)
     report = None
     for name, (model, scored, _) in score_models(inp).items():
-        model.write().overwrite().save(f"{out_dir}/models/{name}")
+        if model is not None:
+            model.write().overwrite().save(f"{out_dir}/models/{name}")
         scored = write(scored, f"{out_dir}/scored/{name}")
         one = binary_report(scored).select(F.lit(name).alias("model"), "*")
         report = one if report is None else report.unionByName(one)
@@ -170,7 +202,8 @@ def run_multiclass(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
     inp = multiclass_inputs(spark, data_dir)
     report = None
     for name, (model, scored) in multiclass_models(inp).items():
-        model.write().overwrite().save(f"{out_dir}/models/{name}")
+        if model is not None:
+            model.write().overwrite().save(f"{out_dir}/models/{name}")
         scored = write(scored, f"{out_dir}/scored/{name}")
         one = evaluation.weighted_metrics(scored, "genre", "predicted_genre").select(F.lit(name).alias("model"), "*")
         report = one if report is None else report.unionByName(one)

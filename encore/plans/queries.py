@@ -18,7 +18,7 @@ from encore.plans import classifier, snapshot_job
 from encore.plans import cleaning as cleaning_job
 from encore.plans import recommender
 from encore.session import fresh_dir
-from encore.sources import attributes, match_log
+from encore.sources import attributes, files, match_log
 from encore.sources.tables import FEATURE_SET_TABLES, MOM_FEATURES, TIMBRE_FEATURES, read_table
 from encore.streaming import feed
 
@@ -417,7 +417,7 @@ def _fitted(spark: SparkSession, data_dir: str):
 def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learned listener and song factors, one row per entity."""
     inp, model = _fitted(spark, data_dir)
-    return recommendation.factors(model, inp.users, inp.songs)
+    return recommender.factors(model, inp)
 
 
 def als_score_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -485,16 +485,9 @@ def multiclass_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _binary_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     inp = classifier.binary_inputs(spark, data_dir)
-    if name == "logistic":
-        model = classification.fit_logistic(inp.weighted)
-        scored = classification.score_binary(model, inp.test)
-    elif name == "forest":
-        model = classification.fit_forest(inp.duplicated)
-        scored = classification.score_binary(model, inp.test)
-    else:
-        model = classification.fit_naive_bayes(classifier.nonnegative(inp.weighted))
-        scored = classification.score_binary(model, classifier.nonnegative(inp.test))
-    model.write().overwrite().save(f"{fresh_dir(spark, 'model')}/{name}")
+    model, scored, _ = classifier.binary_model(inp, name)
+    if model is not None:
+        model.write().overwrite().save(f"{fresh_dir(spark, 'model')}/{name}")
     return scored
 
 
@@ -513,26 +506,27 @@ def rap_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 def rap_logistic_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winning grid point, its cross-validated AUROC and the refit's test AUROC."""
     inp = classifier.binary_inputs(spark, data_dir)
-    model, best, cv_auc = classification.tune_logistic(inp.weighted)
+    model, scored, info = classifier.binary_model(inp, "logistic_cv")
+    schema = "best_threshold double, best_elastic_net double, best_max_iter int, cv_auroc double, test_auroc double"
+    if model is None:
+        return spark.createDataFrame([], schema)
     model.write().overwrite().save(f"{fresh_dir(spark, 'model')}/logistic_cv")
-    scored = classification.score_binary(model, inp.test, threshold=best["threshold"])
+    best = info["best"]
     test_auc = evaluation.auroc(scored, "is_rap", "probability")
     return test_auc.select(
         F.lit(float(best["threshold"])).alias("best_threshold"),
         F.lit(float(best["elastic_net"])).alias("best_elastic_net"),
         F.lit(int(best["max_iter"])).alias("best_max_iter"),
-        F.lit(float(cv_auc)).alias("cv_auroc"),
+        F.lit(float(info["cv_auroc"])).alias("cv_auroc"),
         F.col("auroc").alias("test_auroc"))
 
 
 def genre_softmax(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = classifier.multiclass_inputs(spark, data_dir)
-    return classification.score_multiclass(classification.fit_softmax(inp.training), inp.test, inp.genres)
+    return classifier.multiclass_model(classifier.multiclass_inputs(spark, data_dir), "softmax")[1]
 
 
 def genre_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = classifier.multiclass_inputs(spark, data_dir)
-    return classification.score_multiclass(classification.fit_one_vs_rest(inp.training), inp.test, inp.genres)
+    return classifier.multiclass_model(classifier.multiclass_inputs(spark, data_dir), "one_vs_rest")[1]
 
 
 def rap_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -586,3 +580,10 @@ def stream_new_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = cleaning_job.run(spark, data_dir, f"{out}/cleaning")["clean_play_counts"]
     feed.new_pairs(spark, data_dir, clean, out, pattern="play_updates.parquet")
     return feed.new_pairs_table(spark, out)
+
+
+# ---------------------------------------------------------------- data lake
+
+def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file under the data folder with its folder, depth and size."""
+    return files.file_inventory(spark, data_dir)

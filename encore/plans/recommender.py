@@ -63,11 +63,30 @@ def test_rows(inp: RecommenderInputs) -> DataFrame:
     return indexed(inp.repaired.where(F.col("split") == "test"), inp.users, inp.songs)
 
 
-def fit(inp: RecommenderInputs) -> ALSModel:
-    return rec.fit_als(train_rows(inp))
+SCORED_SCHEMA = "user_id string, song_id string, plays int, prediction float"
+RECS_SCHEMA = "user_id string, rank int, song_id string, score float"
+FACTORS_SCHEMA = "entity string, key string, index int, factors array<float>"
 
 
-def scored_test(model: ALSModel, inp: RecommenderInputs) -> DataFrame:
+def fit(inp: RecommenderInputs) -> ALSModel | None:
+    """The factorization model, or None when pruning left no training rows."""
+    train = train_rows(inp)
+    if train.isEmpty():
+        return None
+    return rec.fit_als(train)
+
+
+def _empty(inp: RecommenderInputs, schema: str) -> DataFrame:
+    return inp.pruned.sparkSession.createDataFrame([], schema)
+
+
+def factors(model: ALSModel | None, inp: RecommenderInputs) -> DataFrame:
+    return _empty(inp, FACTORS_SCHEMA) if model is None else rec.factors(model, inp.users, inp.songs)
+
+
+def scored_test(model: ALSModel | None, inp: RecommenderInputs) -> DataFrame:
+    if model is None:
+        return _empty(inp, SCORED_SCHEMA)
     scored = rec.score_pairs(model, test_rows(inp))
     return (scored.where(~F.isnan("prediction"))
             .select("user_id", "song_id", "plays", "prediction")
@@ -76,6 +95,8 @@ def scored_test(model: ALSModel, inp: RecommenderInputs) -> DataFrame:
 
 def recommend_selected(model: ALSModel, inp: RecommenderInputs) -> DataFrame:
     """Top ten songs, seen ones included, for pattern-selected users with train rows."""
+    if model is None:
+        return _empty(inp, RECS_SCHEMA)
     selected = rec.users_matching(inp.users, USER_PATTERN)
     trained = train_rows(inp).select("user_index").distinct()
     users = selected.join(trained, "user_index", "left_semi")
@@ -86,6 +107,8 @@ def recommend_selected(model: ALSModel, inp: RecommenderInputs) -> DataFrame:
 
 def recommend_unseen(model: ALSModel, inp: RecommenderInputs) -> DataFrame:
     """Top ten unplayed songs for every user with test and train rows."""
+    if model is None:
+        return _empty(inp, RECS_SCHEMA)
     train = train_rows(inp)
     users = test_rows(inp).select("user_index").distinct().join(
         train.select("user_index").distinct(), "user_index", "left_semi")
@@ -124,7 +147,8 @@ def run(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame
     out["test"] = write(repaired.where(F.col("split") == "test"), f"{out_dir}/test")
     inp = RecommenderInputs(out["pruned"], out["encoded"], users, songs, repaired, repaired)
     model = fit(inp)
-    model.write().overwrite().save(f"{out_dir}/als_model")
+    if model is not None:
+        model.write().overwrite().save(f"{out_dir}/als_model")
     out["scored_test"] = write(scored_test(model, inp), f"{out_dir}/scored_test")
     out["recommendations"] = write(recommend_selected(model, inp), f"{out_dir}/recommendations")
     out["unseen_recommendations"] = write(recommend_unseen(model, inp), f"{out_dir}/unseen_recommendations")
