@@ -80,7 +80,15 @@ def binary_inputs(spark: SparkSession, data_dir: str, validated: bool = False) -
 
 
 def nonnegative(rows: DataFrame) -> DataFrame:
-    return rows.where(~clf.has_negative("features"))
+    """Rows without a negative feature value.
+
+    The features of removed rows are also zeroed, so a model never sees a
+    negative value even if the optimizer evaluates a later expression before
+    this filter.
+    """
+    neg = clf.has_negative("features")
+    safe = F.when(neg, F.transform("features", lambda x: F.lit(0.0))).otherwise(F.col("features"))
+    return rows.where(~neg).withColumn("features", safe)
 
 
 def _empty(df: DataFrame, schema: str) -> DataFrame:
