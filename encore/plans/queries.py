@@ -587,3 +587,37 @@ def stream_new_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file under the data folder with its folder, depth and size."""
     return files.file_inventory(spark, data_dir)
+
+
+def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, users and songs of the recommender data at each split stage.
+
+    Stages: pruned, train and test before the cold-start repair, cold rows, and
+    train and test after the repair; the repair conserves rows and leaves no
+    cold user.
+    """
+    inp = recommender.inputs(spark, data_dir)
+    stages = [
+        ("pruned", inp.pruned),
+        ("train_before_repair", inp.split.where(F.col("split") == "train")),
+        ("test_before_repair", inp.split.where(F.col("split") == "test")),
+        ("cold_before_repair", sampling.cold_rows(inp.split)),
+        ("train_after_repair", inp.repaired.where(F.col("split") == "train")),
+        ("test_after_repair", inp.repaired.where(F.col("split") == "test")),
+        ("cold_after_repair", sampling.cold_rows(inp.repaired)),
+    ]
+    parts = [profiling.distinct_counts(df, name) for name, df in stages]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def rap_random_forest_large(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Rap forest with the second preset: 20 trees, 30 bins, another seed."""
+    inp = classifier.binary_inputs(spark, data_dir)
+    if not classification.trainable(inp.duplicated, "is_rap"):
+        return spark.createDataFrame([], classification.BINARY_SCORED_SCHEMA)
+    model = classification.fit_forest(inp.duplicated, preset="large")
+    model.write().overwrite().save(f"{fresh_dir(spark, 'model')}/forest_large")
+    return classification.score_binary(model, inp.test)
