@@ -9,13 +9,15 @@ Spark ML.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.ranking import global_index, positions_within
 
 # Global song ranks up to this depth are broadcast when looking songs up by rank.
 HEAD_RANKS = 100_000
+# Candidates per block when renumbering a user's candidate list.
+CANDIDATE_BLOCK = 1024
 
 
 def keep_frequent(df: DataFrame, key: str, threshold: int) -> DataFrame:
@@ -176,5 +178,9 @@ def top_k_unseen(model: ALSModel, users: DataFrame, train: DataFrame, k: int = 1
     if parts is None:
         return users.sparkSession.createDataFrame([], "user_index int, rank int, song_index int, score float")
     unseen = parts.join(train.select("user_index", "song_index"), ["user_index", "song_index"], "left_anti")
-    order = Window.partitionBy("user_index").orderBy(F.desc("score"), F.asc("song_index"))
-    return unseen.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+    # Candidates keep the model's order (rank); renumbering the unseen ones in
+    # blocks of that order spreads a user with a long list over many tasks.
+    ordered = positions_within(unseen, ["user_index"], [F.col("rank")], F.floor(F.col("rank") / CANDIDATE_BLOCK),
+                               "_new_rank", "_n")
+    return ordered.where(F.col("_new_rank") <= k).select(
+        "user_index", F.col("_new_rank").cast("int").alias("rank"), "song_index", "score")

@@ -3,8 +3,6 @@ ALS, score the held-out rows, recommend and evaluate."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,34 +18,64 @@ USER_PATTERN = "25[0-5]"
 TOP_K = 10
 
 
-@dataclass
 class RecommenderInputs:
-    pruned: DataFrame
-    encoded: DataFrame
-    users: DataFrame
-    songs: DataFrame
-    split: DataFrame
-    repaired: DataFrame
+    """The recommender stages of one pruned table, each built on first use.
 
+    Stages that later steps read many times (the repaired split) are
+    checkpointed when ``materialize`` is set, so each is computed once.
+    """
 
-def inputs(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> RecommenderInputs:
-    """All recommender stages of a data folder.
+    def __init__(self, pruned: DataFrame, materialize: bool = True):
+        self.pruned = pruned
+        self.materialize = materialize
+        self._cache: dict[str, DataFrame] = {}
 
-    The tables that later stages read many times (pruned interactions, the
-    repaired split) are checkpointed, so each is computed once.
-    """
+    def _get(self, name: str, build) -> DataFrame:
+        if name not in self._cache:
+            self._cache[name] = build()
+        return self._cache[name]
+
+    def _encode(self):
+        encoded, users, songs = rec.encode(self.pruned)
+        self._cache.update(encoded=encoded, users=users, songs=songs)
+        return encoded
+
+    @property
+    def encoded(self) -> DataFrame:
+        return self._get("encoded", self._encode)
+
+    @property
+    def users(self) -> DataFrame:
+        self.encoded
+        return self._cache["users"]
+
+    @property
+    def songs(self) -> DataFrame:
+        self.encoded
+        return self._cache["songs"]
+
+    @property
+    def split(self) -> DataFrame:
+        return self._get("split", lambda: sampling.key_split(
+            self.pruned, ["user_id", "song_id"], TRAIN_FRACTION, "split"))
+
+    @property
+    def repaired(self) -> DataFrame:
+        def build():
+            out = sampling.repair_cold_start(self.split, ["user_id", "song_id"], TRAIN_FRACTION, "repair")
+            return durable(out) if self.materialize else out
+        return self._get("repaired", build)
+
+
+def inputs(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> RecommenderInputs:
+    """All recommender stages of a data folder; the pruned table is checkpointed."""
     clean = clean if clean is not None else cleaning_job.plan(spark, data_dir).clean_plays
     return from_pruned(durable(rec.prune(clean, USER_THRESHOLD, SONG_THRESHOLD)))
 
 
 def from_pruned(pruned: DataFrame, materialize: bool = True) -> RecommenderInputs:
     """Encode, split and repair an already pruned interaction table."""
-    encoded, users, songs = rec.encode(pruned)
-    split = sampling.key_split(pruned, ["user_id", "song_id"], TRAIN_FRACTION, "split")
-    repaired = sampling.repair_cold_start(split, ["user_id", "song_id"], TRAIN_FRACTION, "repair")
-    if materialize:
-        repaired = durable(repaired)
-    return RecommenderInputs(pruned, encoded, users, songs, split, repaired)
+    return RecommenderInputs(pruned, materialize)
 
 
 def indexed(rows: DataFrame, users: DataFrame, songs: DataFrame) -> DataFrame:
@@ -145,7 +173,8 @@ def run(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame
     repaired = write(inp.repaired, f"{out_dir}/split")
     out["train"] = write(repaired.where(F.col("split") == "train"), f"{out_dir}/train")
     out["test"] = write(repaired.where(F.col("split") == "test"), f"{out_dir}/test")
-    inp = RecommenderInputs(out["pruned"], out["encoded"], users, songs, repaired, repaired)
+    inp = RecommenderInputs(out["pruned"], materialize=False)
+    inp._cache.update(encoded=out["encoded"], users=users, songs=songs, split=repaired, repaired=repaired)
     model = fit(inp)
     if model is not None:
         model.write().overwrite().save(f"{out_dir}/als_model")
