@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  Adaptive execution coalesces small shuffle
@@ -62,7 +63,14 @@ def durable(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
     Used where a result is read several times or must not be recomputed after
-    an executor loss (random numbers, range partition boundaries).
+    an executor loss (random numbers, range partition boundaries).  The rows
+    are cached (memory, spilling to disk) while the checkpoint is written, so
+    the plan is computed once; the checkpointed table keeps its partitioning,
+    which later joins and aggregations on the same keys reuse.
     """
     work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist(blocking=False)
