@@ -64,3 +64,26 @@ def one_hot(indexed: DataFrame, index: str = "genre_index", out: str = "one_hot"
     slots = F.array_repeat(F.lit(0.0), (k - 1).cast("int"))
     code = F.transform(slots, lambda x, i: F.when(i == F.col(index), F.lit(1.0)).otherwise(F.lit(0.0)))
     return indexed.withColumn(out, code)
+
+
+def assemble(df: DataFrame, cols: list[str], out: str = "features_vec") -> DataFrame:
+    """Pack columns into an ML vector in column order (NULL is an error in Spark ML)."""
+    from pyspark.ml.feature import VectorAssembler
+    return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="error").transform(df)
+
+
+def feature_pipeline(df: DataFrame, cols: list[str], label: str = "genre"):
+    """Fit label indexing, vector assembly and L1 normalization once as a PipelineModel.
+
+    The fitted model applies the same steps to any table with these columns.
+    Label indexes follow frequency order with ties in label order, as
+    :func:`index_labels` does.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import Normalizer, StringIndexer, VectorAssembler
+    stages = [
+        StringIndexer(inputCol=label, outputCol=f"{label}_index", stringOrderType="frequencyDesc"),
+        VectorAssembler(inputCols=cols, outputCol="features_vec", handleInvalid="error"),
+        Normalizer(inputCol="features_vec", outputCol="normalized_vec", p=1.0),
+    ]
+    return Pipeline(stages=stages).fit(df)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from encore.functions import clip_text, strip_quotes
 from encore.operators import (catalog, classification, cleaning, evaluation, features, profiling,
-                              recommendation, sampling, snapshots)
+                              recommendation, sampling, snapshots, sql_views)
 from encore.plans import classifier, snapshot_job
 from encore.plans import cleaning as cleaning_job
 from encore.plans import recommender
@@ -106,8 +106,8 @@ def song_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_play_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.user_counts(clean_interactions(spark, data_dir)).select(
-        "user_id", F.col("play_count").alias("total_plays"))
+    """Total plays per listener, written in Spark SQL over a temporary view."""
+    return sql_views.user_play_totals(clean_interactions(spark, data_dir))
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,8 @@ def top_listeners_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_active_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.most_active(clean_interactions(spark, data_dir))
+    """The listener with the most plays and their distinct songs, in Spark SQL."""
+    return sql_views.most_active_user(clean_interactions(spark, data_dir))
 
 
 def interaction_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,3 +91,25 @@ def load_feature_set(spark: SparkSession, data_dir: str, set_name: str) -> DataF
     """Read a feature table with the schema its attribute lines declare; refuse a mismatch."""
     schema = feature_schema(spark, data_dir, set_name)
     return spark.read.schema(schema).parquet(table_path(data_dir, FEATURE_SET_TABLES[set_name]))
+
+
+def read_delimited_features(spark: SparkSession, path: str, attribute_lines: list[str], sep: str = ",") -> DataFrame:
+    """Headerless delimited feature rows typed by their ``name,type`` attribute lines.
+
+    The attribute lines are the (small) column list of the set, in column
+    order; unknown type tokens are refused.
+    """
+    fields = []
+    kinds = {"double": T.DoubleType(), "string": T.StringType()}
+    for line in attribute_lines:
+        name, _, token = line.partition(",")
+        kind = TYPE_TOKENS.get(token.strip().lower())
+        if kind is None:
+            raise InvalidFeatureSet(f"unknown type token {token!r} for column {name.strip()!r}")
+        fields.append(T.StructField(name.strip(), kinds[kind]))
+    return spark.read.csv(path, schema=T.StructType(fields), sep=sep, header=False)
+
+
+def load_feature_sets(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> dict[str, DataFrame]:
+    """Every named feature set, validated and read lazily."""
+    return {name: load_feature_set(spark, data_dir, name) for name in (names or list(FEATURE_SET_TABLES))}

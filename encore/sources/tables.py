@@ -104,3 +104,8 @@ def read_delimited_genres(spark: SparkSession, path: str, sep: str = "\t") -> Da
     """Headerless (track, genre) label lines; labels are kept untrimmed."""
     return spark.read.csv(path, schema=TRACK_GENRES, sep=sep, header=False,
                           ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Delimited text with a header line, types inferred from the data (one extra pass)."""
+    return spark.read.csv(path, header=True, inferSchema=True)
