@@ -50,30 +50,30 @@ def ingest_triplets(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
-def unaccepted_mismatches(mismatches: DataFrame, accepted: DataFrame) -> DataFrame:
+def unaccepted_mismatches(mismatches: DataFrame, accepted: DataFrame, small: bool | None = None) -> DataFrame:
     """Mismatch records whose song was never manually accepted (match on song only)."""
-    return anti_join(mismatches, accepted, "song_id")
+    return anti_join(mismatches, accepted, "song_id", small=small)
 
 
 def blocked_songs(unaccepted: DataFrame) -> DataFrame:
     return unaccepted.select("song_id").where(F.col("song_id").isNotNull()).distinct()
 
 
-def remove_blocked_songs(interactions: DataFrame, blocked: DataFrame) -> DataFrame:
+def remove_blocked_songs(interactions: DataFrame, blocked: DataFrame, small: bool | None = None) -> DataFrame:
     """Drop every interaction of a blocked song.
 
     The block list comes from a report a person reads, so it is small; it is
     broadcast when its checked size allows, which also keeps a hit song that
     holds a large share of all rows from landing in one shuffle partition.
     """
-    return anti_join(interactions, blocked, "song_id")
+    return anti_join(interactions, blocked, "song_id", small=small)
 
 
-def clean_genres(genres: DataFrame, unaccepted: DataFrame) -> DataFrame:
+def clean_genres(genres: DataFrame, unaccepted: DataFrame, small: bool | None = None) -> DataFrame:
     """Distinct (track, genre) labels without the tracks of unaccepted mismatches."""
     bad_tracks = unaccepted.select("track_id")
     labels = genres.select("track_id", "genre").distinct()
-    return anti_join(labels, bad_tracks, "track_id")
+    return anti_join(labels, bad_tracks, "track_id", small=small)
 
 
 def metadata_checks() -> list[tuple[str, Column]]:

@@ -21,10 +21,20 @@ def bounded_broadcast(side: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) ->
     return F.broadcast(side) if n <= row_limit else side
 
 
-def anti_join(left: DataFrame, right: DataFrame, on, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Rows of ``left`` whose key has no match in ``right`` (key columns only)."""
+def anti_join(left: DataFrame, right: DataFrame, on, row_limit: int = BROADCAST_ROW_LIMIT,
+              small: bool | None = None) -> DataFrame:
+    """Rows of ``left`` whose key has no match in ``right`` (key columns only).
+
+    ``small`` states that ``right`` is known to be within the broadcast limit
+    (for example because its source table was counted); when it is None the
+    key table is counted here.
+    """
     keys = [on] if isinstance(on, str) else list(on)
     right_keys = right.select(*keys).where(
         F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys))).distinct()
-    joined = left.join(bounded_broadcast(right_keys, row_limit), keys, "left_anti")
+    if small is None:
+        side = bounded_broadcast(right_keys, row_limit)
+    else:
+        side = F.broadcast(right_keys) if small else right_keys
+    joined = left.join(side, keys, "left_anti")
     return joined.select(*left.columns)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import cleaning
+from encore.operators.joins import BROADCAST_ROW_LIMIT
 from encore.sources import match_log
 from encore.sources.tables import read_table
 
@@ -35,10 +36,13 @@ def plan(spark: SparkSession, data_dir: str) -> CleaningPlan:
     valid, quarantine = cleaning.ingest_triplets(raw)
     mismatches = match_log.parse_mismatches(log)
     accepted = match_log.parse_accepted(log)
-    unaccepted = cleaning.unaccepted_mismatches(mismatches, accepted)
+    # Every key table below comes from the report lines, so the line count
+    # bounds all of them: one cheap count decides every broadcast.
+    small = log.count() <= BROADCAST_ROW_LIMIT
+    unaccepted = cleaning.unaccepted_mismatches(mismatches, accepted, small)
     blocked = cleaning.blocked_songs(unaccepted)
-    clean_plays = cleaning.remove_blocked_songs(valid, blocked)
-    clean_genres = cleaning.clean_genres(genres, unaccepted)
+    clean_plays = cleaning.remove_blocked_songs(valid, blocked, small)
+    clean_genres = cleaning.clean_genres(genres, unaccepted, small)
     return CleaningPlan(raw, valid, quarantine, mismatches, accepted, unaccepted, blocked,
                         clean_plays, genres, clean_genres)
 
