@@ -154,10 +154,11 @@ def pairwise_correlation(df: DataFrame, columns: list[str]) -> DataFrame:
     for k, (a, b) in enumerate(pairs):
         n = F.col(f"n{k}")
         denom = F.col(f"sa{k}") * F.col(f"sb{k}")
+        # Rounding noise can push |r| a hair past 1.  The clamp sits inside the
+        # guard because least/greatest skip NULLs.
+        raw = F.try_divide(F.col(f"c{k}"), denom)
         r = F.when((n >= 2) & (F.col(f"sa{k}") > 0) & (F.col(f"sb{k}") > 0),
-                   F.try_divide(F.col(f"c{k}"), denom))
-        # Rounding noise can push |r| a hair past 1.
-        r = F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))
+                   F.greatest(F.least(raw, F.lit(1.0)), F.lit(-1.0)))
         structs.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), n.alias("n"), r.alias("r")))
     return wide.select(F.inline(F.array(*structs)))
 
@@ -179,3 +180,39 @@ def stage_counts(spark: SparkSession, stages: list[tuple[str, DataFrame]]) -> Da
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Above this many columns the pairwise aggregation (four aggregates per pair)
+# no longer fits one projection; wide tables use the distributed Gram matrix.
+WIDE_COLUMNS = 60
+
+
+def correlation_matrix(df: DataFrame, columns: list[str], complete_rows: bool | None = None) -> DataFrame:
+    """Pearson correlation of every column pair as (a, b, n, r).
+
+    By default narrow tables use pairwise-complete rows
+    (:func:`pairwise_correlation`) and wide tables use only rows where every
+    column is present, computed by Spark ML's distributed correlation; only the
+    k x k matrix reaches the driver.  r is NULL for a constant column.
+    """
+    if complete_rows is None:
+        complete_rows = len(columns) > WIDE_COLUMNS
+    if not complete_rows:
+        return pairwise_correlation(df, columns)
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+    import math
+    complete = df.where(~F.exists(F.array(*[F.col(c).cast("double") for c in columns]), lambda x: x.isNull()))
+    n = complete.count()
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
+    schema = "a string, b string, n bigint, r double"
+    if n < 2:
+        return df.sparkSession.createDataFrame([(a, b, n, None) for a, b in pairs], schema)
+    vectors = VectorAssembler(inputCols=columns, outputCol="_v").transform(complete).select("_v")
+    m = Correlation.corr(vectors, "_v").first()[0].toArray()
+    index = {c: i for i, c in enumerate(columns)}
+    rows = []
+    for a, b in pairs:
+        r = float(m[index[a]][index[b]])
+        rows.append((a, b, n, None if math.isnan(r) else max(-1.0, min(1.0, r))))
+    return df.sparkSession.createDataFrame(rows, schema)

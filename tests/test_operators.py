@@ -221,3 +221,30 @@ def test_snapshot_merge_is_idempotent_and_order_free(spark):
     assert as_set(once) == as_set(twice) == as_set(halves)
     got = {r["song_id"][2]: (r["plays"], r["updated_at"]) for r in once.collect()}
     assert got == {"A": (3, t(2)), "B": (7, t(1)), "C": (2, None)}
+
+
+def test_wide_correlation_agrees_with_pairwise_on_complete_rows(spark):
+    import random
+    rnd = random.Random(7)
+    cols = [f"c{i}" for i in range(6)]
+    rows = []
+    for _ in range(300):
+        base = rnd.gauss(0, 1)
+        rows.append(tuple([base + rnd.gauss(0, 0.5 * (i + 1)) for i in range(5)] + [1.0]))
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in cols))
+    wide = {(r["a"], r["b"]): (r["n"], r["r"]) for r in profiling.correlation_matrix(df, cols, True).collect()}
+    pair = {(r["a"], r["b"]): (r["n"], r["r"]) for r in profiling.pairwise_correlation(df, cols).collect()}
+    assert set(wide) == set(pair)
+    for key, (n, r) in pair.items():
+        assert wide[key][0] == n
+        if r is None:
+            assert wide[key][1] is None
+        else:
+            assert wide[key][1] == pytest.approx(r, abs=1e-9)
+
+
+def test_correlation_is_null_for_constant_or_short_columns(spark):
+    df = spark.createDataFrame([(1.0, 5.0, 1.0), (2.0, 5.0, None), (3.0, 5.0, None)], "a double, b double, c double")
+    got = {(r["a"], r["b"]): (r["n"], r["r"]) for r in profiling.pairwise_correlation(df, ["a", "b", "c"]).collect()}
+    assert got[("a", "b")] == (3, None)
+    assert got[("a", "c")] == (1, None)
