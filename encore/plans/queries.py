@@ -553,12 +553,12 @@ def upsert_play_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_dir(spark, "upsert")
     cleaned = cleaning_job.run(spark, data_dir, f"{out}/cleaning")
     table = f"{out}/interactions"
-    cleaning_job.write_table(
+    snapshot_job.create_table(
         cleaned["clean_play_counts"].withColumn("updated_at", F.lit(None).cast("timestamp_ntz")), table)
-    feed = read_table(spark, data_dir, "play_updates")
-    cleaning_job.write_table(feed.where(~snapshots.usable_rows(feed)), f"{out}/feed_quarantine")
+    updates = read_table(spark, data_dir, "play_updates")
+    cleaning_job.write_table(updates.where(~snapshots.usable_rows(updates)), f"{out}/feed_quarantine")
     blocked = cleaning.blocked_songs(cleaned["unaccepted_mismatches"])
-    return snapshot_job.upsert(spark, table, feed, blocked)
+    return snapshot_job.upsert(spark, table, updates, blocked)
 
 
 def stream_ingest_play_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -248,3 +248,30 @@ def test_correlation_is_null_for_constant_or_short_columns(spark):
     got = {(r["a"], r["b"]): (r["n"], r["r"]) for r in profiling.pairwise_correlation(df, ["a", "b", "c"]).collect()}
     assert got[("a", "b")] == (3, None)
     assert got[("a", "c")] == (1, None)
+
+
+def test_bucketed_upsert_rewrites_only_touched_buckets(spark):
+    import datetime as dt
+    import glob
+    import os
+    import tempfile
+    from encore.plans import snapshot_job
+    # Listener and song ids made up for the test.
+    users = [f"{i:040x}" for i in range(40)]
+    song = "SO" + "Z" * 16
+    table = os.path.join(tempfile.mkdtemp(prefix="encore-upsert-"), "t")
+    base = spark.createDataFrame([(u, song, 1, None) for u in users],
+                                 "user_id string, song_id string, plays int, updated_at timestamp_ntz")
+    snapshot_job.create_table(base, table, buckets=8)
+    before = {p: os.path.getmtime(p) for p in glob.glob(f"{table}/bucket=*/*.parquet")}
+    feed = spark.createDataFrame([(users[0], song, 5, dt.datetime(2026, 3, 2))],
+                                 "user_id string, song_id string, plays int, logged_at timestamp_ntz")
+    out = snapshot_job.upsert(spark, table, feed, buckets=8)
+    assert out.count() == 40
+    assert out.where(f"user_id = '{users[0]}'").first()["plays"] == 5
+    after = {p: os.path.getmtime(p) for p in glob.glob(f"{table}/bucket=*/*.parquet")}
+    changed = {os.path.dirname(p) for p in set(before) ^ set(after)}
+    changed |= {os.path.dirname(p) for p in before if p in after and after[p] != before[p]}
+    assert len(changed) == 1
+    again = snapshot_job.upsert(spark, table, feed, buckets=8)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
