@@ -267,11 +267,12 @@ def test_bucketed_upsert_rewrites_only_touched_buckets(spark):
     feed = spark.createDataFrame([(users[0], song, 5, dt.datetime(2026, 3, 2))],
                                  "user_id string, song_id string, plays int, logged_at timestamp_ntz")
     out = snapshot_job.upsert(spark, table, feed, buckets=8)
-    assert out.count() == 40
-    assert out.where(f"user_id = '{users[0]}'").first()["plays"] == 5
+    first_rows = sorted(map(tuple, out.collect()))
+    assert len(first_rows) == 40
+    assert [r for r in first_rows if r[0] == users[0]][0][2] == 5
     after = {p: os.path.getmtime(p) for p in glob.glob(f"{table}/bucket=*/*.parquet")}
     changed = {os.path.dirname(p) for p in set(before) ^ set(after)}
     changed |= {os.path.dirname(p) for p in before if p in after and after[p] != before[p]}
     assert len(changed) == 1
     again = snapshot_job.upsert(spark, table, feed, buckets=8)
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
+    assert sorted(map(tuple, again.collect())) == first_rows
