@@ -216,3 +216,23 @@ def correlation_matrix(df: DataFrame, columns: list[str], complete_rows: bool |
         r = float(m[index[a]][index[b]])
         rows.append((a, b, n, None if math.isnan(r) else max(-1.0, min(1.0, r))))
     return df.sparkSession.createDataFrame(rows, schema)
+
+
+def distinct_values(df: DataFrame, col: str) -> DataFrame:
+    """The set of values of a column (for example the class labels)."""
+    return df.select(col).distinct()
+
+
+def class_distribution(df: DataFrame, col: str, count_col: str | None = None) -> DataFrame:
+    """Rows (or non-null ``count_col`` values) per class, the data behind a bar chart."""
+    counted = F.count(F.col(count_col)) if count_col else F.count(F.lit(1))
+    return df.groupBy(col).agg(counted.alias("count"))
+
+
+def class_balance(df: DataFrame, label: str = "is_rap") -> DataFrame:
+    """Total, positives, negatives, positive percentage and negative share in one pass."""
+    return df.agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col(label) == 1).alias("positives"),
+                  F.count_if(F.col(label) != 1).alias("negatives")).select(
+        "total", "positives", "negatives",
+        F.when(F.col("total") > 0, 100.0 * F.col("positives") / F.col("total")).alias("positive_pct"),
+        F.when(F.col("total") > 0, F.col("negatives") / F.col("total")).alias("negative_share"))

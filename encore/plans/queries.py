@@ -287,12 +287,7 @@ def genre_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rap_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = labelled_features(spark, data_dir)
-    return rows.agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("is_rap") == 1).alias("positives"),
-                    F.count_if(F.col("is_rap") != 1).alias("negatives")).select(
-        "total", "positives", "negatives",
-        F.when(F.col("total") > 0, 100.0 * F.col("positives") / F.col("total")).alias("positive_pct"),
-        F.when(F.col("total") > 0, F.col("negatives") / F.col("total")).alias("negative_share"))
+    return profiling.class_balance(labelled_features(spark, data_dir), "is_rap")
 
 
 def index_genres(spark: SparkSession, data_dir: str) -> DataFrame:

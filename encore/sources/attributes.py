@@ -113,3 +113,14 @@ def read_delimited_features(spark: SparkSession, path: str, attribute_lines: lis
 def load_feature_sets(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> dict[str, DataFrame]:
     """Every named feature set, validated and read lazily."""
     return {name: load_feature_set(spark, data_dir, name) for name in (names or list(FEATURE_SET_TABLES))}
+
+
+def read_features(spark: SparkSession, path: str, attributes_path: str, sep: str = ",") -> DataFrame:
+    """Headerless delimited feature rows typed by a ``name,type`` sidecar text file.
+
+    The sidecar is read whole (its line order is the column order) and is
+    small: one line per column.
+    """
+    text = spark.read.text(attributes_path, wholetext=True).first()["value"]
+    lines = [ln.rstrip("\r") for ln in text.split("\n") if ln.strip()]
+    return read_delimited_features(spark, path, lines, sep)

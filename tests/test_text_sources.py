@@ -43,6 +43,9 @@ def test_header_csv_and_sidecar_typed_features(spark, sf001):
     typed = attributes.read_delimited_features(spark, f"{folder}/mom", lines)
     assert [t for _, t in typed.dtypes] == ["double"] * 10 + ["string"]
     assert typed.count() == mom.count()
+    spark.createDataFrame([(ln,) for ln in lines], "value string").coalesce(1).write.text(f"{folder}/attrs")
+    from_file = attributes.read_features(spark, f"{folder}/mom", f"{folder}/attrs")
+    assert from_file.columns == typed.columns and from_file.count() == typed.count()
     with pytest.raises(attributes.InvalidFeatureSet):
         attributes.read_delimited_features(spark, f"{folder}/mom", ["a,real", "b,integer"])
 
