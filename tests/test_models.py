@@ -99,3 +99,30 @@ def test_quantiles_stay_within_rank_error(spark, sf001):
             assert r["value"] == vals[0]
         if r["p"] == 1.0:
             assert r["value"] == vals[-1]
+
+
+def test_als_ranks_held_out_songs_above_unplayed_ones(spark):
+    data = os.path.join(data_root(), "sf0.01")
+    inp = recommender.inputs(spark, data)
+    model = recommender.fit(inp)
+    users = {r["id"]: np.array(r["features"]) for r in model.userFactors.collect()}
+    items = {r["id"]: np.array(r["features"]) for r in model.itemFactors.collect()}
+    rows = recommender.indexed(inp.repaired, inp.users, inp.songs).select(
+        "user_index", "song_index", "split").collect()
+    played, test = {}, {}
+    for r in rows:
+        played.setdefault(r["user_index"], set()).add(r["song_index"])
+        if r["split"] == "test":
+            test.setdefault(r["user_index"], set()).add(r["song_index"])
+    known = set(items)
+    aucs = []
+    for u, held in test.items():
+        if u not in users:
+            continue
+        pos = [float(users[u] @ items[s]) for s in held if s in items]
+        neg = [float(users[u] @ items[s]) for s in known - played[u]]
+        if not pos or not neg:
+            continue
+        wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
+        aucs.append(wins / (len(pos) * len(neg)))
+    assert aucs and sum(aucs) / len(aucs) >= 0.6
