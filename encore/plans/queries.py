@@ -17,7 +17,7 @@ from encore.operators import (catalog, classification, cleaning, evaluation, fea
 from encore.plans import classifier, snapshot_job
 from encore.plans import cleaning as cleaning_job
 from encore.plans import recommender
-from encore.session import fresh_dir
+from encore.session import durable, fresh_dir
 from encore.sources import attributes, files, match_log
 from encore.sources.tables import FEATURE_SET_TABLES, MOM_FEATURES, TIMBRE_FEATURES, read_table
 from encore.streaming import feed
@@ -546,14 +546,12 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_play_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean interactions with the snapshot feed merged in (table rewritten in place)."""
     out = fresh_dir(spark, "upsert")
-    cleaned = cleaning_job.run(spark, data_dir, f"{out}/cleaning")
+    cleaned = cleaning_job.plan(spark, data_dir)
     table = f"{out}/interactions"
-    snapshot_job.create_table(
-        cleaned["clean_play_counts"].withColumn("updated_at", F.lit(None).cast("timestamp_ntz")), table)
+    snapshot_job.create_table(cleaned.clean_plays.withColumn("updated_at", F.lit(None).cast("timestamp_ntz")), table)
     updates = read_table(spark, data_dir, "play_updates")
     cleaning_job.write_table(updates.where(~snapshots.usable_rows(updates)), f"{out}/feed_quarantine")
-    blocked = cleaning.blocked_songs(cleaned["unaccepted_mismatches"])
-    return snapshot_job.upsert(spark, table, updates, blocked)
+    return snapshot_job.upsert(spark, table, updates, cleaned.blocked)
 
 
 def stream_ingest_play_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -573,7 +571,7 @@ def stream_daily_song_snapshots(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_new_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the feed against the clean interactions and returns the new pairs."""
     out = fresh_dir(spark, "feed-new-pairs")
-    clean = cleaning_job.run(spark, data_dir, f"{out}/cleaning")["clean_play_counts"]
+    clean = durable(cleaning_job.plan(spark, data_dir).clean_plays)
     feed.new_pairs(spark, data_dir, clean, out, pattern="play_updates.parquet")
     return feed.new_pairs_table(spark, out)
 
