@@ -27,6 +27,7 @@ class CleaningPlan:
     clean_plays: DataFrame
     raw_genres: DataFrame
     clean_genres: DataFrame
+    reports_small: bool
 
 
 def plan(spark: SparkSession, data_dir: str) -> CleaningPlan:
@@ -44,7 +45,7 @@ def plan(spark: SparkSession, data_dir: str) -> CleaningPlan:
     clean_plays = cleaning.remove_blocked_songs(valid, blocked, small)
     clean_genres = cleaning.clean_genres(genres, unaccepted, small)
     return CleaningPlan(raw, valid, quarantine, mismatches, accepted, unaccepted, blocked,
-                        clean_plays, genres, clean_genres)
+                        clean_plays, genres, clean_genres, small)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
