@@ -15,6 +15,23 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def dealt_cells(rows: DataFrame, key: str, item: str, most: int) -> DataFrame:
+    """Rows that share ``key``, in cells of at most about twice ``most`` rows that bring every two of them together.
+
+    A key with more than ``most`` rows is dealt into parts by a hash of ``item``, and each
+    two parts meet in a cell.  Adds ``cell``, by which the rows are partitioned and
+    sorted, and ``asks``: whether the row belongs to the second part of its cell.  A
+    key's only row meets nobody and is left out.
+    """
+    parts = rows.groupBy(key).count().where("count > 1").select(key, F.ceil(F.col("count") / most).cast("int").alias("parts"))
+    placed = rows.join(parts, key).withColumn("part", F.pmod(F.xxhash64(item, F.lit(1)), "parts").cast("int"))
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    # Should the hashes of two cells ever agree, they are searched as one, which finds no less.
+    cells = met.withColumn("cell", F.xxhash64(key, F.least("part", "other"), F.greatest("part", "other")))
+    cells = cells.withColumn("asks", F.col("part") > F.col("other")).drop("parts", "part", "other")
+    return cells.repartition("cell").sortWithinPartitions("cell")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` (smallest node reachable) for every node of ``links`` but the roots.
 

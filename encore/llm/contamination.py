@@ -153,18 +153,6 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "
     return with_own_names(found.where(~is_contaminated()), docs)
 
 
-def without_passages(found: DataFrame, text_col: str = "text") -> DataFrame:
-    """``found`` with the found spans cut out of the texts, for passages that only part of a text holds.
-
-    ``found`` comes from ``find_passages`` with the text column among ``keep``.
-    """
-    kept = F.expr(f"""aggregate(spans, named_struct('kept', binary(''), 'reached', 0), (so_far, s) -> named_struct(
-        'kept', concat(so_far.kept, substring(binary({text_col}), so_far.reached + 1, greatest(0, s.first_byte - so_far.reached))),
-        'reached', greatest(so_far.reached, s.end_byte)))""")
-    return found.withColumn("_cut", kept).withColumn(text_col, F.expr(
-        f"string(concat(_cut.kept, substring(binary({text_col}), _cut.reached + 1)))")).drop("_cut")
-
-
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold passages of the benchmark items, and how much of them."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.components import connected, saved
+from encore.llm.components import connected, dealt_cells, saved
 from encore.llm.text_bytes import byte_table, find_words, map_texts, plain_name, text_bytes, with_own_names, with_plain_names
 
 SHINGLE = 4
@@ -150,16 +150,7 @@ def near_links(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
     sharded = distinct.select("fingerprint", F.explode(F.array(*[
         F.struct(F.lit(i).alias("choice"), F.col("fingerprint").bitwiseAND(F.lit(m).cast("long")).alias("bits"))
         for i, m in enumerate(masks)])).alias("shard"))
-    sizes = sharded.groupBy("shard").count().where("count > 1").select(
-        "shard", F.ceil(F.col("count") / SHARD).cast("int").alias("parts"))
-    # Row of part p meets part q in the cell of both, as tree if it is the smaller one.
-    cells = sharded.join(sizes, "shard").withColumn("part", F.expr("pmod(xxhash64(fingerprint, 1), parts)").cast("int"))
-    cells = cells.select("fingerprint", "shard", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-    cells = cells.select(F.xxhash64("shard", F.least("part", "other"), F.greatest("part", "other")).alias("cell"),
-                         (F.col("part") > F.col("other")).alias("asks"), "fingerprint")
-
     def run(batches):
-        # Should the hashes of two cells ever agree, they are searched as one, which finds no less.
         key, sides = None, ([], [])
         for batch in batches:
             # Rows come sorted by cell, so a cell ends where the next one begins.
@@ -179,8 +170,8 @@ def near_links(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
         both = np.array(pairs, np.uint64).reshape(-1, 2).view(np.int64)
         return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
 
-    dealt = cells.select("cell", "asks", "fingerprint").repartition("cell").sortWithinPartitions("cell")
-    return dealt.mapInArrow(run, "a long, b long")
+    cells = dealt_cells(sharded, "shard", "fingerprint", SHARD)
+    return cells.select("cell", "asks", "fingerprint").mapInArrow(run, "a long, b long")
 
 
 def component_of(rows: DataFrame, order: list[str], radius: int = RADIUS) -> DataFrame:

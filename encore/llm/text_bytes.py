@@ -157,11 +157,11 @@ def with_own_names(changed: DataFrame, docs: DataFrame) -> DataFrame:
 class WordValues:
     """A number for each word, kept from batch to batch in a table of fixed size.
 
-    ``compute`` takes bytes and the start and end of distinct words in them, and
+    ``compute`` takes words and the positions of distinct ones among them, and
     returns their numbers.  A word is known by its 64-bit hash.
     """
 
-    def __init__(self, compute: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray], slots: int = 1 << 20):
+    def __init__(self, compute: Callable[[Words, np.ndarray], np.ndarray], slots: int = 1 << 20):
         self.compute, self.mask = compute, np.uint64(slots - 1)
         self.keys = np.zeros(slots, np.uint64)
         self.values = np.zeros(slots, np.float64)
@@ -174,7 +174,7 @@ class WordValues:
         if len(missed):
             _, one, back = np.unique(codes[missed], return_index=True, return_inverse=True)
             one = missed[one]
-            found = self.compute(words.data, words.start[one], words.end[one])
+            found = self.compute(words, one)
             values[missed] = found[back]
             self.keys[slot[one]], self.values[slot[one]] = codes[one], found
         return values

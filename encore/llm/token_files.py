@@ -152,7 +152,9 @@ def read_token_files(spark: SparkSession, folder: str, id_col: str = "doc_id") -
 
 def read_document(spark: SparkSession, folder: str, document) -> list[list[int]]:
     """The ids of each document with this id, read from the blocks that can hold it."""
-    near = spark.read.parquet(folder).where((F.col("lowest") <= F.lit(document)) & (F.col("highest") >= F.lit(document)))
+    # A block whose lowest id is null begins with rows without an id.
+    reaches = (F.col("lowest").isNull() | (F.col("lowest") <= F.lit(document))) & (F.col("highest") >= F.lit(document))
+    near = spark.read.parquet(folder).where(reaches)
     out = []
     for row in near.orderBy("part", "first").collect():
         for name, a, b in zip(row["documents"], row["starts"], [*row["starts"][1:], row["n_ids"]]):

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.text_bytes import WordValues, byte_table, find_words, map_texts, row_sums, text_bytes
+from encore.llm.text_bytes import Words, WordValues, byte_table, find_words, map_texts, row_sums, text_bytes
 
 SAMPLE = 20_000
 ORDER = 5
@@ -102,9 +102,9 @@ class ToxicityModel:
             shared.insert(0, _Level.of(longer, counts))
         return cls(order, shared, _Level.of(grams, toxic), _Level.of(grams, ordinary))
 
-    def evidence(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """For each word, its log-likelihood as toxic less that as ordinary."""
-        grams, first = spelled_grams(data, start, end, self.order)
+    def evidence(self, words: Words, chosen: np.ndarray) -> np.ndarray:
+        """For each chosen word, its log-likelihood as toxic less that as ordinary."""
+        grams, first = spelled_grams(words.data, words.start[chosen], words.end[chosen], self.order)
         backoff = np.full(len(grams), 1 / 256)
         for length, level in enumerate(self.shared, 1):
             backoff = level.smooth(grams & np.uint64((1 << 8 * length) - 1), backoff)
@@ -166,15 +166,15 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, order: int =
     chosen = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").orderBy(
         F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample)
     texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
-    counts = _gram_counts(texts.where(~part), order).toPandas()
-    if not (counts["toxic"].any() and counts["ordinary"].any()):
-        return ToxicityModel(order, [], None, None, float(counts["toxic"].any()))
-    model = ToxicityModel.of_counts(counts["gram"].to_numpy().view(np.uint64), counts["toxic"].to_numpy(),
-                                    counts["ordinary"].to_numpy(), order)
+    grams, toxic, ordinary = (c.to_numpy() for c in _gram_counts(texts.where(~part), order).toArrow().columns)
+    if not (toxic.any() and ordinary.any()):
+        return ToxicityModel(order, [], None, None, float(toxic.any()))
+    model = ToxicityModel.of_counts(grams.view(np.uint64), toxic, ordinary, order)
     model.rate = chosen.agg(F.avg("toxic")).first()[0]
-    checked = evidence(texts.where(part), model, keep=["toxic"]).where("n_bytes > 0").toPandas()
-    if checked["toxic"].nunique() == 2:
-        model.calibrate(checked["evidence"].to_numpy(), checked["toxic"].to_numpy())
+    checked = evidence(texts.where(part), model, keep=["toxic"]).where("n_bytes > 0").toArrow()
+    labels, found = checked["toxic"].to_numpy(), checked["evidence"].to_numpy()
+    if len(np.unique(labels)) == 2:
+        model.calibrate(found, labels)
     return model
 
 
