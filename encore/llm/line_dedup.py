@@ -9,6 +9,10 @@ and leave room for enough common words after the shared one (the positional filt
 A 64-bit outline of each set rules out most other pairs; what remains is verified
 on the sets themselves.
 
+Texts are read several times rather than shuffled once: each pass sends on only what
+the ones before left open.  What every task gets for that are tables of fixed size,
+indexed by bits of a hash, that may let a line through in vain but never hold one back.
+
 * Lines are ordered by document id, then by their place in the text.
 * Lines of fewer than ``LEAST_WORDS`` different words always stay.
 * Null and empty texts have no lines to lose.  Rows with the same id and text count as one
@@ -18,137 +22,211 @@ on the sets themselves.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.components import dealt_cells, saved
-from encore.llm.text_bytes import (byte_table, find_words, list_array, map_texts, mix, pieces, plain_name, text_bytes,
+from encore.llm.components import saved
+from encore.llm.text_bytes import (byte_table, find_words, list_array, mix, pieces, plain_name, text_bytes,
                                    with_own_names, with_plain_names)
 
 SIMILARITY = 0.8
 LEAST_WORDS = 5
 WORD_BYTES = byte_table([*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
-# Words are counted by so many bits of their hash, which bounds what each task gets.
-COUNTED_BITS = 22
+# Bits of a hash that index the tables for all tasks.
+SLOT_BITS = 22
+# Lines that share a word meet in cells of about twice as many; a group of cells is one task's work.
 CELL = 4096
-TOGETHER = 1 << 17
+GROUP = 1 << 18
+PASS_BYTES = 4 << 20
 _LINES = 1 << 16
+# A word of a line's prefix on its way to the lines that share it.
+ENTRY = np.dtype([("cell", "<u8"), ("high", "<i8"), ("low", "<i8"), ("outline", "<u8"), ("doc", "<i8"),
+                  ("line", "<i4"), ("size", "<i4"), ("place", "<i4")])
 
 
-def _rarity(docs: DataFrame) -> np.ndarray:
-    """For every value of the counted bits, the rounded logarithm of how many words have it; 0 for one word."""
-    def run(batches):
-        for batch in batches:
-            for piece in pieces(batch, 0, 8 << 20):
-                code = find_words(*text_bytes(piece.column(0)), WORD_BYTES).code
-                found, count = np.unique((code >> np.uint64(64 - COUNTED_BITS)).astype(np.int32), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(count)], ["slot", "n"])
+class Lines(NamedTuple):
+    """Lines with enough words; the words of line i are ``words[first[i]:first[i + 1]]``, rarest first."""
+
+    row: np.ndarray
+    line: np.ndarray
+    high: np.ndarray     # 128-bit digest of the set
+    low: np.ndarray
+    outline: np.ndarray  # one of 64 bits for each word
+    lone: np.ndarray     # how many of the words stand nowhere else
+    first: np.ndarray
+    words: np.ndarray
 
-    counts = docs.select("text").mapInArrow(run, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    rarity = np.zeros(1 << COUNTED_BITS, np.uint8)
-    rarity[counts["slot"].to_numpy()] = np.minimum(np.ceil(2 * np.log2(np.maximum(counts["n"].to_numpy(), 1))), 127)
-    return rarity
 
+def _slot(codes: np.ndarray) -> np.ndarray:
+    return (codes >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
 
-def _line_sets(data: np.ndarray, offsets: np.ndarray, rarity: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The lines of each row that hold enough words, as structs, and how many come before each row."""
+
+def _lines(data: np.ndarray, offsets: np.ndarray, rarity: np.ndarray) -> Lines:
     starts = np.union1d(np.flatnonzero(data == 10) + 1, offsets)
     starts = starts[starts < len(data)]
-    words = find_words(data, np.append(starts, len(data)), WORD_BYTES)
-    enough = np.flatnonzero(np.diff(words.first) >= LEAST_WORDS)
+    found = find_words(data, np.append(starts, len(data)), WORD_BYTES)
+    enough = np.flatnonzero(np.diff(found.first) >= LEAST_WORDS)
     row_line = np.searchsorted(starts, offsets)
     parts = []
     for at in range(0, len(enough), _LINES):
         chosen = enough[at:at + _LINES]
-        count = np.diff(words.first)[chosen]
-        token = np.repeat(words.first[chosen] - np.cumsum(count) + count, count) + np.arange(count.sum())
-        code = words.code[token]
+        count = np.diff(found.first)[chosen]
+        code = found.code[np.repeat(found.first[chosen] - np.cumsum(count) + count, count) + np.arange(count.sum())]
         # One number sorts by line, then by rarity, then by word.
         key = (np.repeat(np.arange(len(chosen), dtype=np.uint64), count) << np.uint64(40)
-               | rarity[code >> np.uint64(64 - COUNTED_BITS)].astype(np.uint64) << np.uint64(32) | code & np.uint64(0xFFFFFFFF))
+               | rarity[_slot(code)].astype(np.uint64) << np.uint64(32) | code & np.uint64(0xFFFFFFFF))
         key.sort()
-        key = key[np.diff(key, prepend=key[:1] + np.uint64(1)) != 0] if len(key) else key
+        key = key[np.diff(key, prepend=key[0] + np.uint64(1)) != 0]
         first = np.searchsorted(key >> np.uint64(40), np.arange(len(chosen) + 1, dtype=np.uint64))
         word = key & np.uint64(0xFFFFFFFF)
-        single = np.add.reduceat((key >> np.uint64(32) & np.uint64(255)) == 0, first[:-1], dtype=np.int32)
-        sums = [np.add.reduceat(mix(word * np.uint64(odd) + np.uint64(1)), first[:-1]).view(np.int64)
-                for odd in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
-        outline = np.bitwise_or.reduceat(np.uint64(1) << (mix(word) >> np.uint64(58)), first[:-1]).view(np.int64)
+        lone = np.add.reduceat((key >> np.uint64(32) & np.uint64(255)) == 0, first[:-1], dtype=np.int32)
+        high, low = (np.add.reduceat(mix(word * np.uint64(odd) + np.uint64(1)), first[:-1])
+                     for odd in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F))
+        outline = np.bitwise_or.reduceat(np.uint64(1) << (mix(word) >> np.uint64(58)), first[:-1])
         row = np.searchsorted(row_line, chosen, "right") - 1
-        parts.append(pa.StructArray.from_arrays(
-            [pa.array((chosen - row_line[row]).astype(np.int32)), *map(pa.array, sums), pa.array(outline), pa.array(single),
-             list_array(word.astype(np.uint32).view(np.int32), first)],
-            ["line", "high", "low", "outline", "single", "words"]))
-    kind = pa.struct([("line", pa.int32()), ("high", pa.int64()), ("low", pa.int64()), ("outline", pa.int64()),
-                      ("single", pa.int32()), ("words", pa.list_(pa.int32()))])
-    return pa.concat_arrays(parts) if parts else pa.array([], kind), np.searchsorted(enough, row_line)
+        kept = np.diff(first) >= LEAST_WORDS
+        sizes = np.diff(first)[kept]
+        parts.append((row[kept], (chosen - row_line[row])[kept], high[kept].view(np.int64), low[kept].view(np.int64),
+                      outline[kept], lone[kept], sizes, word[np.repeat(kept, np.diff(first))].astype(np.uint32)))
+    kinds = [np.int64, np.int64, np.int64, np.int64, np.uint64, np.int32, np.int64, np.uint32]
+    columns = [np.concatenate([*(p[i] for p in parts), np.zeros(0, kind)]).astype(kind) for i, kind in enumerate(kinds)]
+    return Lines(*columns[:6], np.concatenate([[0], np.cumsum(columns[6])]), columns[7])
 
 
-def line_sets(docs: DataFrame) -> DataFrame:
-    """A row for each line of ``docs`` (doc, version, text) with enough words: ``doc``, ``version``, ``line``, a 128-bit
-    digest of its words, their ``outline``, how many of them stand nowhere else, and the words, rarest first."""
-    shared = docs.sparkSession.sparkContext.broadcast(_rarity(docs))
+def _prefixes(lines: Lines, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Line, place in the line and hash of each prefix word that other lines can share."""
+    size = np.diff(lines.first)
+    end = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
+    count = np.maximum(end - lines.lone, 0)
+    line = np.repeat(np.arange(len(size)), count)
+    place = np.arange(len(line)) - np.repeat(np.cumsum(count) - count, count) + lines.lone[line]
+    return line, place, mix(lines.words[lines.first[line] + place].astype(np.uint64) + np.uint64(1))
 
-    def compute(column: pa.Array) -> list:
-        lines, first = _line_sets(*text_bytes(column), shared.value)
-        return [list_array(lines, first)]
 
-    found = map_texts(docs, "text", ["doc", "version"], "lines array<struct<line: int, high: long, low: long, outline: long, "
-                      "single: int, words: array<int>>>", lambda: compute)
-    return found.select("doc", "version", F.inline("lines"))
+def _pass(texts: DataFrame, rarity, schema: str, work: Callable[[Lines, np.ndarray, np.ndarray], list]) -> DataFrame:
+    """Read all lines once; ``work`` gets them with the ids and versions of their documents and returns columns."""
+    names = [field.split()[0] for field in schema.split(", ")]
 
+    def run(batches):
+        for batch in batches:
+            for piece in pieces(batch, 2, PASS_BYTES):
+                lines = _lines(*text_bytes(piece.column(2)), rarity.value)
+                doc, version = (piece.column(i).to_numpy(zero_copy_only=False)[lines.row] for i in range(2))
+                columns = work(lines, doc, version)
+                yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
 
-def _candidates(entries: DataFrame, similarity: float, every: bool) -> DataFrame:
-    """Pairs ``later``, ``earlier`` that share a word and pass all filters, for entries that ask.
+    return texts.select("doc", "version", "text").mapInArrow(run, schema)
 
-    Unless ``every``, only the pair with the most similar outline for each later entry of a word.
-    """
-    columns = ["cell", "id", "doc", "line", "size", "place", "outline", "wants"]
-
-    def pairs(rows: dict) -> pa.RecordBatch:
-        cell, size, place, outline = rows["cell"], rows["size"], rows["place"], rows["outline"].view(np.uint64)
-        left, right, far = [], [], []
-        i, step = np.arange(len(cell) - 1), 1
-        while len(i := i[i + step < len(cell)]) and len(i := i[cell[i] == cell[i + step]]):
-            j = i + step
-            need = np.ceil(similarity / (1 + similarity) * (size[i] + size[j]) - 1e-9)
-            apart = np.bitwise_count(outline[i] ^ outline[j])
-            ok = (np.minimum(size[i] - place[i], size[j] - place[j]) >= need) & (apart <= size[i] + size[j] - 2 * need)
-            ok &= rows["id"][i] != rows["id"][j]
-            left.append(i[ok])
-            right.append(j[ok])
-            far.append(apart[ok])
-            step += 1
-        a, b, apart = (np.concatenate([*x, np.zeros(0, np.int64)]).astype(np.int64) for x in (left, right, far))
-        swap = (rows["doc"][a] > rows["doc"][b]) | (rows["doc"][a] == rows["doc"][b]) & (rows["line"][a] > rows["line"][b])
-        later, earlier = np.where(swap, a, b), np.where(swap, b, a)
-        asked = rows["wants"][later]
-        later, earlier, apart = later[asked], earlier[asked], apart[asked]
-        if not every:
-            order = np.lexsort((apart, later))
-            order = order[np.diff(later[order], prepend=-1) != 0]
-            later, earlier = later[order], earlier[order]
-        return pa.RecordBatch.from_arrays([pa.array(rows["id"][later]), pa.array(rows["id"][earlier])], ["later", "earlier"])
 
+def _slot_counts(slots: DataFrame) -> np.ndarray:
+    """Sums of ``n`` by ``slot``, for every slot."""
+    counts = slots.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(1 << SLOT_BITS, np.int64)
+    out[counts["slot"].to_numpy()] = counts["n"].to_numpy()
+    return out
+
+
+def _counted(codes: np.ndarray) -> list[np.ndarray]:
+    return [c.astype(kind) for c, kind in zip(np.unique(_slot(codes), return_counts=True), (np.int32, np.int64))]
+
+
+def _rarity(texts: DataFrame) -> np.ndarray:
+    """For every slot, the rounded logarithm of how many words have it; 0 for one word."""
     def run(batches):
-        held: list[pa.RecordBatch] = []
         for batch in batches:
-            held.append(batch)
-            if sum(b.num_rows for b in held) < TOGETHER:
-                continue
-            table = pa.Table.from_batches(held).combine_chunks()
-            cell = table["cell"].to_numpy()
-            # The last cell may go on in the next batch.
-            cut = int(np.searchsorted(cell, cell[-1]))
-            yield pairs({c: table[c].to_numpy()[:cut] for c in columns})
-            held = table.slice(cut).to_batches()
-        if held:
-            table = pa.Table.from_batches(held)
-            yield pairs({c: table[c].to_numpy() for c in columns})
-
-    return dealt_cells(entries, "word", "id", CELL).select(*columns).mapInArrow(run, "later long, earlier long").distinct()
+            for piece in pieces(batch, 0, PASS_BYTES):
+                codes = find_words(*text_bytes(piece.column(0)), WORD_BYTES).code
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in _counted(codes)], ["slot", "n"])
+
+    counts = _slot_counts(texts.select("text").mapInArrow(run, "slot int, n long"))
+    return np.minimum(np.ceil(2 * np.log2(np.maximum(counts, 1))), 127).astype(np.uint8)
+
+
+def _marks(digests: DataFrame, column: str) -> np.ndarray:
+    """A table that is true wherever one of the digests points."""
+    slots = digests.select(F.shiftrightunsigned(column, 64 - SLOT_BITS).cast("int").alias("slot")).distinct().toArrow()
+    marks = np.zeros(1 << SLOT_BITS, bool)
+    marks[slots["slot"].to_numpy()] = True
+    return marks
+
+
+def _pairs(rows: np.ndarray, similarity: float, wants: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Entries that share a cell and pass all filters, as later and earlier ones.
+
+    Without ``wants``, each later entry gets only the earlier one with the most similar
+    outline; with it, all of them, but only for lines that it marks.
+    """
+    # Equal lines count once, where they stand first.
+    rows = rows[np.lexsort((rows["line"], rows["doc"], rows["low"], rows["high"], rows["cell"]))]
+    new = np.ones(len(rows), bool)
+    new[1:] = (rows["cell"][1:] != rows["cell"][:-1]) | (rows["high"][1:] != rows["high"][:-1]) | (rows["low"][1:] != rows["low"][:-1])
+    rows = rows[new]
+    cell, size, place, outline = (np.ascontiguousarray(rows[c]) for c in ("cell", "size", "place", "outline"))
+    found = [(np.zeros(0, np.int64),) * 3]
+    i, step = np.arange(len(cell)), 1
+    while len(i := i[i + step < len(cell)]) and len(i := i[cell[i] == cell[i + step]]):
+        j = i + step
+        need = np.ceil(similarity / (1 + similarity) * (size[i] + size[j]) - 1e-9)
+        apart = np.bitwise_count(outline[i] ^ outline[j])
+        ok = (np.minimum(size[i] - place[i], size[j] - place[j]) >= need) & (apart <= size[i] + size[j] - 2 * need)
+        found.append((i[ok], j[ok], apart[ok].astype(np.int64)))
+        step += 1
+    a, b, apart = (np.concatenate(c) for c in zip(*found))
+    swap = (rows["doc"][a] > rows["doc"][b]) | (rows["doc"][a] == rows["doc"][b]) & (rows["line"][a] > rows["line"][b])
+    later, earlier = np.where(swap, a, b), np.where(swap, b, a)
+    if wants is None:
+        order = np.lexsort((apart, later))
+        chosen = order[np.diff(later[order], prepend=-1) != 0]
+    else:
+        chosen = np.flatnonzero(wants[_slot(rows["low"][later].view(np.uint64))])
+    return rows[later[chosen]], rows[earlier[chosen]]
+
+
+def _candidates(texts: DataFrame, rarity, similarity: float, shared, wants=None) -> DataFrame:
+    """Pairs of line digests (``high``, ``low`` of the later, ``high_2``, ``low_2`` of the earlier line) worth verifying."""
+    groups = max(16, int(shared.value.sum()) // GROUP)
+
+    def send(lines, doc, version):
+        line, place, code = _prefixes(lines, similarity)
+        held = shared.value[_slot(code)]
+        line, place, code, held = (x[held > 1] for x in (line, place, code, held))
+        # Of equal lines in this piece, the first one speaks for all.
+        order = np.lexsort((lines.line, doc, lines.low, lines.high))
+        same = (np.diff(lines.high[order], prepend=0) == 0) & (np.diff(lines.low[order], prepend=0) == 0)
+        same[:1] = False
+        speaks = np.ones(len(order), bool)
+        speaks[order[same]] = False
+        line, place, code, held = (x[speaks[line]] for x in (line, place, code, held))
+        # A word that many lines share is dealt into parts, and every two parts meet in a cell.
+        parts = -(-held // CELL)
+        part = (lines.high[line].view(np.uint64) % parts.astype(np.uint64)).astype(np.int64)
+        other = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        line, place, code, part = (np.repeat(x, parts) for x in (line, place, code, part))
+        meeting = np.minimum(part, other) << 32 | np.maximum(part, other)
+        out = np.zeros(len(line), ENTRY)
+        out["cell"] = mix(code + meeting.astype(np.uint64))
+        for name, column in (("high", lines.high), ("low", lines.low), ("outline", lines.outline), ("doc", doc),
+                             ("line", lines.line), ("size", np.diff(lines.first))):
+            out[name] = column[line]
+        out["place"] = place
+        group = (out["cell"] % np.uint64(groups)).astype(np.int32)
+        order = np.argsort(group, kind="stable")
+        names, starts = np.unique(group[order], return_index=True)
+        cuts = np.append(starts, len(order)) * ENTRY.itemsize
+        return [names, pa.Array.from_buffers(pa.binary(), len(names), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(out[order].tobytes())])]
+
+    def meet(table: pa.Table) -> pa.Table:
+        rows = np.frombuffer(b"".join(v.as_buffer() for v in table["entries"]), ENTRY)
+        later, earlier = _pairs(rows, similarity, None if wants is None else wants.value)
+        return pa.table({"high": later["high"], "low": later["low"], "high_2": earlier["high"], "low_2": earlier["low"]})
+
+    sent = _pass(texts, rarity, "group int, entries binary", send)
+    return sent.groupBy("group").applyInArrow(meet, "high long, low long, high_2 long, low_2 long").distinct()
 
 
 def later_matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -156,41 +234,45 @@ def later_matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     ``version``, a hash of the text, tells apart rows that share an id.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text")).where("doc is not null and text is not null")
-    lines = saved(line_sets(texts), "lines")
-    # Equal lines form a class, which stands where its first line stands.
-    firsts = lines.groupBy("high", "low").agg(F.min("doc").alias("doc"))
-    firsts = lines.join(firsts, ["high", "low", "doc"]).groupBy("high", "low", "doc").agg(
-        F.min("line").alias("line"), F.first("words").alias("words"), F.first("outline").alias("outline"), F.first("single").alias("single"))
-    classes = saved(firsts.withColumn("id", F.monotonically_increasing_id()), "line-classes")
-
-    size = F.size("words")
-    prefix = size - F.ceil(F.lit(similarity) * size - 1e-9).cast("int") + 1
-    # A word that stands nowhere else is shared with no line.
-    shared = F.expr("slice(words, single + 1, greatest(prefix - single, 0))")
-    entries = classes.withColumn("prefix", prefix).select(
-        "id", "doc", "line", "outline", size.alias("size"), "single", F.posexplode(shared).alias("at", "word")).withColumn(
-        "place", F.col("single") + F.col("at")).drop("single", "at")
+    share = docs.sparkSession.sparkContext.broadcast
+    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("version"),
+                        F.col(text_col).alias("text")).where("doc is not null and text is not null")
+    rarity = share(_rarity(texts))
+    shared = share(_slot_counts(_pass(texts, rarity, "slot int, n long", lambda lines, *_: _counted(_prefixes(lines, similarity)[2]))))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        sets = classes.select("id", "words")
-        both = pairs.join(sets.toDF("later", "a"), "later").join(sets.toDF("earlier", "b"), "earlier")
+        marks = share(_marks(pairs.select("low").unionByName(pairs.select(F.col("low_2").alias("low"))), "low"))
+
+        def sets(lines, *_):
+            chosen = np.flatnonzero(marks.value[_slot(lines.low.view(np.uint64))])
+            count = np.diff(lines.first)[chosen]
+            at = np.repeat(lines.first[chosen] - np.cumsum(count) + count, count) + np.arange(count.sum())
+            return [lines.high[chosen], lines.low[chosen],
+                    list_array(lines.words[at].view(np.int32), np.concatenate([[0], np.cumsum(count)]))]
+
+        words = _pass(texts, rarity, "high long, low long, words array<int>", sets).dropDuplicates(["high", "low"])
+        words = saved(words, "line-words")
+        both = pairs.join(words.withColumnRenamed("words", "a"), ["high", "low"]).join(words.toDF("high_2", "low_2", "b"), ["high_2", "low_2"])
         common = F.size(F.array_intersect("a", "b"))
-        return both.where(common >= F.lit(similarity) * (F.size("a") + F.size("b") - common) - 1e-9).select("later").distinct()
+        return both.where(common >= F.lit(similarity) * (F.size("a") + F.size("b") - common) - 1e-9).select("high", "low").distinct()
 
     # Nearly every line with a match has it in its likeliest candidate; the others try all of theirs.
-    likeliest = saved(_candidates(entries.withColumn("wants", F.lit(True)), similarity, every=False), "line-pairs")
+    likeliest = saved(_candidates(texts, rarity, similarity, shared), "line-pairs")
     matched = saved(verified(likeliest), "matched-lines")
-    open_lines = saved(likeliest.select("later").distinct().join(matched, "later", "left_anti"), "open-lines")
-    if not open_lines.isEmpty():
-        wanting = open_lines.select(F.col("later").alias("id"), F.lit(True).alias("wants"))
-        words = entries.join(wanting, "id", "left").withColumn("wants", F.coalesce("wants", F.lit(False)))
-        asked = words.where("wants").select("word").distinct()
-        rest = _candidates(words.join(asked, "word", "left_semi"), similarity, every=True)
-        matched = matched.unionByName(verified(rest.join(likeliest, ["later", "earlier"], "left_anti")))
-    classes = classes.join(matched.withColumnRenamed("later", "id").withColumn("matched", F.lit(True)), "id", "left")
-    placed = lines.select("doc", "version", "line", "high", "low").join(
-        classes.select("high", "low", F.col("doc").alias("first_doc"), F.col("line").alias("first_line"), "matched"), ["high", "low"])
+    left = saved(likeliest.select("high", "low").distinct().join(matched, ["high", "low"], "left_anti"), "open-lines")
+    if not left.isEmpty():
+        rest = _candidates(texts, rarity, similarity, shared, share(_marks(left, "low"))).join(left, ["high", "low"], "left_semi")
+        rest = saved(rest.join(likeliest, ["high", "low", "high_2", "low_2"], "left_anti"), "line-pairs")
+        matched = matched.unionByName(verified(rest))
+
+    lines = saved(_pass(texts, rarity, "doc long, version long, line int, high long, low long",
+                        lambda lines, doc, version: [doc, version, lines.line.astype(np.int32), lines.high, lines.low]), "lines")
+    # The first of equal lines stays, unless it matches another one.
+    first_doc = lines.groupBy("high", "low").agg(F.min("doc").alias("first_doc"), F.count("*").alias("n"))
+    judged = first_doc.join(matched.withColumn("matched", F.lit(True)), ["high", "low"], "left").where("n > 1 or matched")
+    again = lines.join(judged, ["high", "low"])
+    in_first = again.where("doc = first_doc").groupBy("high", "low").agg(F.min("line").alias("first_line"))
+    placed = again.join(in_first, ["high", "low"])
     return placed.where("matched or doc != first_doc or line != first_line").select("doc", "version", "line").distinct()
 
 
