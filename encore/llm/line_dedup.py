@@ -6,7 +6,7 @@ similarity of ``SIMILARITY`` or more, and a line that matches an earlier one goe
 Words are ordered by how rare they are, the rarest first.  Matching lines must share
 one of their first few words in that order (the prefix filter), be of similar size,
 and leave room for enough common words after the shared one (the positional filter).
-A 64-bit outline of each set rules out most other pairs; what remains is verified
+A 128-bit outline of each set rules out most other pairs; what remains is verified
 on the sets themselves.
 
 Texts are read several times rather than shuffled once: each pass sends on only what
@@ -45,7 +45,7 @@ GROUP = 1 << 18
 PASS_BYTES = 4 << 20
 _LINES = 1 << 16
 # A word of a line's prefix on its way to the lines that share it.
-ENTRY = np.dtype([("cell", "<u8"), ("high", "<i8"), ("low", "<i8"), ("outline", "<u8"), ("doc", "<i8"),
+ENTRY = np.dtype([("cell", "<u8"), ("high", "<i8"), ("low", "<i8"), ("outline", "<u8", 2), ("doc", "<i8"),
                   ("line", "<i4"), ("size", "<i4"), ("place", "<i4")])
 
 
@@ -56,7 +56,7 @@ class Lines(NamedTuple):
     line: np.ndarray
     high: np.ndarray     # 128-bit digest of the set
     low: np.ndarray
-    outline: np.ndarray  # one of 64 bits for each word
+    outline: np.ndarray  # two numbers of 64 bits; each word flips one bit
     lone: np.ndarray     # how many of the words stand nowhere else
     first: np.ndarray
     words: np.ndarray
@@ -87,14 +87,16 @@ def _lines(data: np.ndarray, offsets: np.ndarray, rarity: np.ndarray) -> Lines:
         lone = np.add.reduceat((key >> np.uint64(32) & np.uint64(255)) == 0, first[:-1], dtype=np.int32)
         high, low = (np.add.reduceat(mix(word * np.uint64(odd) + np.uint64(1)), first[:-1])
                      for odd in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F))
-        outline = np.bitwise_or.reduceat(np.uint64(1) << (mix(word) >> np.uint64(58)), first[:-1])
+        bit = mix(word) >> np.uint64(57)
+        flips = (np.uint64(1) << (bit & np.uint64(63)))[:, None] * (bit[:, None] >> np.uint64(6) == np.arange(2))
+        outline = np.bitwise_xor.reduceat(flips, first[:-1], axis=0)
         row = np.searchsorted(row_line, chosen, "right") - 1
         kept = np.diff(first) >= LEAST_WORDS
         sizes = np.diff(first)[kept]
         parts.append((row[kept], (chosen - row_line[row])[kept], high[kept].view(np.int64), low[kept].view(np.int64),
                       outline[kept], lone[kept], sizes, word[np.repeat(kept, np.diff(first))].astype(np.uint32)))
     kinds = [np.int64, np.int64, np.int64, np.int64, np.uint64, np.int32, np.int64, np.uint32]
-    columns = [np.concatenate([*(p[i] for p in parts), np.zeros(0, kind)]).astype(kind) for i, kind in enumerate(kinds)]
+    columns = [np.concatenate([*(p[i] for p in parts), np.zeros((0, 2) if i == 4 else 0, kind)]).astype(kind) for i, kind in enumerate(kinds)]
     return Lines(*columns[:6], np.concatenate([[0], np.cumsum(columns[6])]), columns[7])
 
 
@@ -172,9 +174,9 @@ def _pairs(rows: np.ndarray, similarity: float, wants: np.ndarray | None) -> tup
     while len(i := i[i + step < len(cell)]) and len(i := i[cell[i] == cell[i + step]]):
         j = i + step
         need = np.ceil(similarity / (1 + similarity) * (size[i] + size[j]) - 1e-9)
-        apart = np.bitwise_count(outline[i] ^ outline[j])
+        apart = np.bitwise_count(outline[i] ^ outline[j]).sum(axis=1, dtype=np.int64)
         ok = (np.minimum(size[i] - place[i], size[j] - place[j]) >= need) & (apart <= size[i] + size[j] - 2 * need)
-        found.append((i[ok], j[ok], apart[ok].astype(np.int64)))
+        found.append((i[ok], j[ok], apart[ok]))
         step += 1
     a, b, apart = (np.concatenate(c) for c in zip(*found))
     swap = (rows["doc"][a] > rows["doc"][b]) | (rows["doc"][a] == rows["doc"][b]) & (rows["line"][a] > rows["line"][b])
