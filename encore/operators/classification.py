@@ -30,17 +30,25 @@ FOREST_PRESETS = {
 }
 
 
-BINARY_SCORED_SCHEMA = "track_id string, is_rap int, probability double, prediction int"
-MULTICLASS_SCORED_SCHEMA = "track_id string, genre string, predicted_genre string"
+# A forest draws its samples by partition and row order, so training rows are laid out alike in
+# every session.
+FOREST_PARTITIONS = 16
 
 
-def trainable(train: DataFrame, label: str, folds: int | None = None) -> bool:
-    """Whether a model can be fitted: rows of two classes and, for a fold search, two folds."""
-    if train.select(label).distinct().limit(2).count() < 2:
-        return False
-    if folds:
-        return train.select(fold_column("track_id", folds)).distinct().limit(2).count() >= 2
-    return True
+def only_class(train: DataFrame, label: str):
+    """The class of all training rows if there is just one, else None.
+
+    Such rows give no model to fit, but they do say what to predict.
+    """
+    found = [r[0] for r in train.select(label).distinct().limit(2).collect()]
+    if not found:
+        raise ValueError("there are no training rows")
+    return found[0] if len(found) == 1 else None
+
+
+def score_constant(rows: DataFrame, value: int, label: str = "is_rap") -> DataFrame:
+    """Binary scores of ``rows`` where training knew only class ``value``."""
+    return rows.select("track_id", label, F.lit(float(value)).alias("probability"), F.lit(int(value)).alias("prediction"))
 
 
 def with_vectors(df: DataFrame, features: str = "features", label: str | None = None) -> DataFrame:
@@ -68,7 +76,8 @@ def fit_forest(train: DataFrame, label: str = "is_rap", preset: str = "default")
     rf = RandomForestClassifier(featuresCol="_vec", labelCol="_label", impurity="gini",
                                 probabilityCol="_prob", rawPredictionCol="_raw", predictionCol="_pred",
                                 **FOREST_PRESETS[preset])
-    return rf.fit(with_vectors(train, label=label))
+    placed = train.repartition(FOREST_PARTITIONS, "track_id").sortWithinPartitions("track_id", label, "features")
+    return rf.fit(with_vectors(placed, label=label))
 
 
 def has_negative(features: str = "features"):
@@ -107,7 +116,9 @@ def tune_logistic(train: DataFrame, label: str = "is_rap", weight: str = "weight
     So grid points that differ only in those two values share one fit: the
     search fits one model per iteration limit per fold and gives every grid
     point the AUROC of its fit.  Ties go to the first point in grid order.
-    Returns (refitted model, best grid point, best mean AUROC).
+    Returns (refitted model, best grid point, best mean AUROC).  Where training
+    rows fill fewer than two folds there is nothing to compare: the first grid
+    point is fitted and its AUROC is None.
     """
     lr = LogisticRegression(featuresCol="_vec", labelCol="_label", weightCol=weight, regParam=0.0,
                             family="binomial", probabilityCol="_prob", rawPredictionCol="_raw",
@@ -116,6 +127,13 @@ def tune_logistic(train: DataFrame, label: str = "is_rap", weight: str = "weight
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="_raw", labelCol="_label",
                                               metricName="areaUnderROC", numBins=0)
     data = with_vectors(train, label=label).withColumn("_fold", fold_column("track_id", folds))
+    filled = sorted(r["_fold"] for r in data.select("_fold").distinct().collect())
+    if len(filled) < 2:
+        first = {"threshold": thresholds[0], "elastic_net": mixes[0], "max_iter": iterations[0]}
+        return lr.copy({lr.maxIter: iterations[0]}).fit(data), first, None
+    if len(filled) < folds:  # few tracks can leave folds empty
+        folds = len(filled)
+        data = data.withColumn("_fold", (F.array_position(F.lit(filled), F.col("_fold")) - 1).cast("int"))
     cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds,
                         foldCol="_fold", parallelism=parallelism, seed=42)
     cv_model = cv.fit(data)

@@ -135,14 +135,36 @@ def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     return wide.select(F.inline(F.array(*structs)))
 
 
+# Four aggregates for each pair must fit one plan; wider tables aggregate one row for each pair instead.
+PAIRS_IN_PLAN = 400
+
+
 def pairwise_correlation(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every column pair (a before b), pairwise complete.
 
     n counts rows where both values are present; r is NULL when n < 2 or either
-    column is constant over those rows.  All pairs are aggregated in one pass.
+    column is constant over those rows.  This holds for tables of any width.
     """
-    aggs = []
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
+    if len(pairs) <= PAIRS_IN_PLAN:
+        return _correlate(df, pairs)
+    last = len(columns) - 1
+    values = df.select(F.array(*[F.col(c).cast("double") for c in columns]).alias("v"))
+    both = values.select(F.expr(f"""inline(flatten(transform(sequence(0, {last - 1}), i ->
+        transform(sequence(i + 1, {last}), j -> struct(i AS i, j AS j, v[i] AS x, v[j] AS y)))))"""))
+    sums = both.where("x IS NOT NULL AND y IS NOT NULL").groupBy("i", "j").agg(
+        F.count("*").alias("n"), F.covar_samp("x", "y").alias("c"), F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy"))
+    r = F.when((F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0),
+               F.greatest(F.least(F.try_divide("c", F.col("sx") * F.col("sy")), F.lit(1.0)), F.lit(-1.0)))
+    names = F.array(*[F.lit(c) for c in columns])
+    every = df.sparkSession.range(last + 1).select(F.col("id").cast("int").alias("i")).select(
+        "i", F.explode(F.sequence(F.lit(0), F.lit(last))).alias("j")).where("i < j")
+    return every.join(sums, ["i", "j"], "left").select(
+        F.get(names, "i").alias("a"), F.get(names, "j").alias("b"), F.coalesce("n", F.lit(0)).alias("n"), r.alias("r"))
+
+
+def _correlate(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    aggs = []
     for k, (a, b) in enumerate(pairs):
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
         xa = F.when(both, F.col(a).cast("double"))
@@ -182,42 +204,6 @@ def stage_counts(spark: SparkSession, stages: list[tuple[str, DataFrame]]) -> Da
     return out
 
 
-# Above this many columns the pairwise aggregation (four aggregates per pair)
-# no longer fits one projection; wide tables use the distributed Gram matrix.
-WIDE_COLUMNS = 60
-
-
-def correlation_matrix(df: DataFrame, columns: list[str], complete_rows: bool | None = None) -> DataFrame:
-    """Pearson correlation of every column pair as (a, b, n, r).
-
-    By default narrow tables use pairwise-complete rows
-    (:func:`pairwise_correlation`) and wide tables use only rows where every
-    column is present, computed by Spark ML's distributed correlation; only the
-    k x k matrix reaches the driver.  r is NULL for a constant column.
-    """
-    if complete_rows is None:
-        complete_rows = len(columns) > WIDE_COLUMNS
-    if not complete_rows:
-        return pairwise_correlation(df, columns)
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.stat import Correlation
-    import math
-    complete = df.where(~F.exists(F.array(*[F.col(c).cast("double") for c in columns]), lambda x: x.isNull()))
-    n = complete.count()
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
-    schema = "a string, b string, n bigint, r double"
-    if n < 2:
-        return df.sparkSession.createDataFrame([(a, b, n, None) for a, b in pairs], schema)
-    vectors = VectorAssembler(inputCols=columns, outputCol="_v").transform(complete).select("_v")
-    m = Correlation.corr(vectors, "_v").first()[0].toArray()
-    index = {c: i for i, c in enumerate(columns)}
-    rows = []
-    for a, b in pairs:
-        r = float(m[index[a]][index[b]])
-        rows.append((a, b, n, None if math.isnan(r) else max(-1.0, min(1.0, r))))
-    return df.sparkSession.createDataFrame(rows, schema)
-
-
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
     """The set of values of a column (for example the class labels)."""
     return df.select(col).distinct()

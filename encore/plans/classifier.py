@@ -37,7 +37,7 @@ def labelled(spark: SparkSession, data_dir: str, validated: bool = False) -> Dat
     """Distinct feature rows with their clean genre and Rap flag."""
     mom = (load_feature_set(spark, data_dir, "methods-of-moments").toDF(*MOM_FEATURES, "track_ref")
            if validated else read_table(spark, data_dir, "mom_features"))
-    genres = cleaning_job.plan(spark, data_dir).clean_genres
+    genres = cleaning_job.clean_labels(spark, data_dir)
     return features.label_features(mom, genres, MOM_FEATURES)
 
 
@@ -79,8 +79,8 @@ def binary_inputs(spark: SparkSession, data_dir: str, validated: bool = False) -
     return BinaryInputs(normalized, quarantine, split, down, dup, weighted)
 
 
-def nonnegative(rows: DataFrame) -> DataFrame:
-    """Rows without a negative feature value.
+def nonnegative(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows without a negative feature value, quarantine of the others).
 
     The features of removed rows are also zeroed, so a model never sees a
     negative value even if the optimizer evaluates a later expression before
@@ -88,40 +88,35 @@ def nonnegative(rows: DataFrame) -> DataFrame:
     """
     neg = clf.has_negative("features")
     safe = F.when(neg, F.transform("features", lambda x: F.lit(0.0))).otherwise(F.col("features"))
-    return rows.where(~neg).withColumn("features", safe)
+    return rows.where(~neg).withColumn("features", safe), rows.where(neg)
 
 
-def _empty(df: DataFrame, schema: str) -> DataFrame:
-    return df.sparkSession.createDataFrame([], schema)
+def negative_rows(inp: BinaryInputs) -> DataFrame:
+    """Training and test rows that naive Bayes cannot take, for its quarantine."""
+    parts = [nonnegative(rows)[1].select("track_id", "is_rap", "features", F.lit(split).alias("split"))
+             for split, rows in (("train", inp.weighted), ("test", inp.test))]
+    return parts[0].unionByName(parts[1])
 
 
 def binary_model(inp: BinaryInputs, name: str):
-    """(fitted model or None, scored test rows, extra info) of one binary model.
+    """(fitted model, scored test rows, extra info) of one binary model.
 
-    A model whose training rows are empty (possible on tiny inputs) is not
-    fitted and scores no rows.
+    Where the training rows hold one class, no model is fitted (None) and every
+    test row gets that class.
     """
-    empty = _empty(inp.split, clf.BINARY_SCORED_SCHEMA)
-    if name == "logistic":
-        if not clf.trainable(inp.weighted, "is_rap"):
-            return None, empty, {}
-        model = clf.fit_logistic(inp.weighted)
-        return model, clf.score_binary(model, inp.test), {}
-    if name == "forest":
-        if not clf.trainable(inp.duplicated, "is_rap"):
-            return None, empty, {}
-        model = clf.fit_forest(inp.duplicated)
-        return model, clf.score_binary(model, inp.test), {}
+    train, test = (inp.duplicated if name.startswith("forest") else inp.weighted), inp.test
     if name == "naive_bayes":
-        train = nonnegative(inp.weighted)
-        if not clf.trainable(train, "is_rap"):
-            return None, empty, {}
-        model = clf.fit_naive_bayes(train)
-        return model, clf.score_binary(model, nonnegative(inp.test)), {}
-    if not clf.trainable(inp.weighted, "is_rap", folds=10):
-        return None, empty, {"best": None, "cv_auroc": None}
-    model, best, cv_auc = clf.tune_logistic(inp.weighted)
-    return model, clf.score_binary(model, inp.test, threshold=best["threshold"]), {"best": best, "cv_auroc": cv_auc}
+        train, test = nonnegative(train)[0], nonnegative(test)[0]
+    constant = clf.only_class(train, "is_rap")
+    if constant is not None:
+        return None, clf.score_constant(test, constant), {"best": None, "cv_auroc": None}
+    if name == "logistic_cv":
+        model, best, cv_auc = clf.tune_logistic(train)
+        return model, clf.score_binary(model, test, threshold=best["threshold"]), {"best": best, "cv_auroc": cv_auc}
+    fits = {"logistic": clf.fit_logistic, "naive_bayes": clf.fit_naive_bayes, "forest": clf.fit_forest,
+            "forest_large": lambda rows: clf.fit_forest(rows, preset="large")}
+    model = fits[name](train)
+    return model, clf.score_binary(model, test), {}
 
 
 BINARY_MODELS = ["logistic", "forest", "naive_bayes", "logistic_cv"]
@@ -173,9 +168,13 @@ def rebalance(train: DataFrame, genres: DataFrame) -> DataFrame:
 
 
 def multiclass_model(inp: MulticlassInputs, name: str):
-    """(fitted model or None, scored test rows) of the softmax or one-vs-rest model."""
-    if not clf.trainable(inp.training, "genre_index"):
-        return None, _empty(inp.split, clf.MULTICLASS_SCORED_SCHEMA)
+    """(fitted model, scored test rows) of the softmax or one-vs-rest model.
+
+    Where the training rows hold one genre, no model is fitted (None) and it is predicted for all.
+    """
+    only = clf.only_class(inp.training, "genre")
+    if only is not None:
+        return None, inp.test.select("track_id", "genre", F.lit(only).alias("predicted_genre"))
     model = clf.fit_softmax(inp.training) if name == "softmax" else clf.fit_one_vs_rest(inp.training)
     return model, clf.score_multiclass(model, inp.test, inp.genres)
 
@@ -187,8 +186,9 @@ def multiclass_models(inp: MulticlassInputs) -> dict[str, tuple]:
 def run_binary(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """The Rap job: refuses invalid feature sets, writes every stage, returns the metrics."""
     write = cleaning_job.write_table
-    cleaning_job.run(spark, data_dir, f"{out_dir}/cleaning")
-    inp = binary_inputs(spark, data_dir, validated=True)
+    inp = binary_inputs(spark, data_dir, validated=True)  # fails here, before anything is written, if a set is invalid
+    write(cleaning_job.clean_labels(spark, data_dir), f"{out_dir}/clean_track_genres")
+    write(negative_rows(inp), f"{out_dir}/naive_bayes_quarantine")
     write(labelled(spark, data_dir, validated=True), f"{out_dir}/labelled_features")
     split = write(inp.split, f"{out_dir}/split")
     write(inp.weighted, f"{out_dir}/weighted_training")

@@ -48,6 +48,14 @@ def plan(spark: SparkSession, data_dir: str) -> CleaningPlan:
                         clean_plays, genres, clean_genres, small)
 
 
+def clean_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre labels without wrongly matched tracks; reads the reports and the labels only."""
+    log = read_table(spark, data_dir, "match_log")
+    small = log.count() <= BROADCAST_ROW_LIMIT
+    unaccepted = cleaning.unaccepted_mismatches(match_log.parse_mismatches(log), match_log.parse_accepted(log), small)
+    return cleaning.clean_genres(read_table(spark, data_dir, "track_genres"), unaccepted, small)
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet, replacing an earlier run, and read it back."""
     df.write.mode("overwrite").parquet(path)

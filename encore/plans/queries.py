@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions import clip_text, strip_quotes
-from encore.operators import (catalog, classification, cleaning, evaluation, features, profiling,
+from encore.operators import (catalog, cleaning, evaluation, features, profiling,
                               recommendation, sampling, snapshots, sql_views)
 from encore.plans import classifier, snapshot_job
 from encore.plans import cleaning as cleaning_job
 from encore.plans import recommender
 from encore.session import durable, fresh_dir
-from encore.sources import attributes, files, match_log
+from encore.sources import attributes, match_log
 from encore.sources.tables import FEATURE_SET_TABLES, MOM_FEATURES, TIMBRE_FEATURES, read_table
 from encore.streaming import feed
 
@@ -504,6 +504,8 @@ def _binary_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     model, scored, _ = classifier.binary_model(inp, name)
     if model is not None:
         model.write().overwrite().save(f"{fresh_dir(spark, 'model')}/{name}")
+    if name == "naive_bayes":
+        cleaning_job.write_table(classifier.negative_rows(inp), f"{fresh_dir(spark, 'quarantine')}/naive_bayes")
     return scored
 
 
@@ -523,26 +525,30 @@ def rap_logistic_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winning grid point, its cross-validated AUROC and the refit's test AUROC."""
     inp = classifier.binary_inputs(spark, data_dir)
     model, scored, info = classifier.binary_model(inp, "logistic_cv")
-    schema = "best_threshold double, best_elastic_net double, best_max_iter int, cv_auroc double, test_auroc double"
-    if model is None:
-        return spark.createDataFrame([], schema)
-    model.write().overwrite().save(f"{fresh_dir(spark, 'model')}/logistic_cv")
-    best = info["best"]
-    test_auc = evaluation.auroc(scored, "is_rap", "probability")
-    return test_auc.select(
-        F.lit(float(best["threshold"])).alias("best_threshold"),
-        F.lit(float(best["elastic_net"])).alias("best_elastic_net"),
-        F.lit(int(best["max_iter"])).alias("best_max_iter"),
-        F.lit(float(info["cv_auroc"])).alias("cv_auroc"),
+    if model is not None:
+        model.write().overwrite().save(f"{fresh_dir(spark, 'model')}/logistic_cv")
+    best = info["best"] or {"threshold": None, "elastic_net": None, "max_iter": None}
+    return evaluation.auroc(scored, "is_rap", "probability").select(
+        F.lit(best["threshold"]).cast("double").alias("best_threshold"),
+        F.lit(best["elastic_net"]).cast("double").alias("best_elastic_net"),
+        F.lit(best["max_iter"]).cast("int").alias("best_max_iter"),
+        F.lit(info["cv_auroc"]).cast("double").alias("cv_auroc"),
         F.col("auroc").alias("test_auroc"))
 
 
+def _genre_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    model, scored = classifier.multiclass_model(classifier.multiclass_inputs(spark, data_dir), name)
+    if model is not None:
+        model.write().overwrite().save(f"{fresh_dir(spark, 'model')}/{name}")
+    return scored
+
+
 def genre_softmax(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classifier.multiclass_model(classifier.multiclass_inputs(spark, data_dir), "softmax")[1]
+    return _genre_model(spark, data_dir, "softmax")
 
 
 def genre_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classifier.multiclass_model(classifier.multiclass_inputs(spark, data_dir), "one_vs_rest")[1]
+    return _genre_model(spark, data_dir, "one_vs_rest")
 
 
 def rap_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -596,13 +602,6 @@ def stream_new_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.new_pairs_table(spark, out)
 
 
-# ---------------------------------------------------------------- data lake
-
-def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every file under the data folder with its folder, depth and size."""
-    return files.file_inventory(spark, data_dir)
-
-
 def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, users and songs of the recommender data at each split stage.
 
@@ -629,9 +628,18 @@ def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rap_random_forest_large(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Rap forest with the second preset: 20 trees, 30 bins, another seed."""
-    inp = classifier.binary_inputs(spark, data_dir)
-    if not classification.trainable(inp.duplicated, "is_rap"):
-        return spark.createDataFrame([], classification.BINARY_SCORED_SCHEMA)
-    model = classification.fit_forest(inp.duplicated, preset="large")
-    model.write().overwrite().save(f"{fresh_dir(spark, 'model')}/forest_large")
-    return classification.score_binary(model, inp.test)
+    return _binary_model(spark, data_dir, "forest_large")
+
+
+def user_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each listener's plays by genre; songs without a label count for genre NULL.
+
+    A song with several genres counts fully for each of them.
+    """
+    p = cleaning_job.plan(spark, data_dir)
+    song_genres = _song_tracks(spark, data_dir).join(p.clean_genres, "track_id").select("song_id", "genre").distinct()
+    by_genre = p.clean_plays.join(song_genres, "song_id", "left").groupBy("user_id", "genre").agg(
+        F.count("*").alias("songs"), F.sum("plays").cast("long").alias("plays"))
+    # At most one row per genre and listener.
+    everything = F.sum("plays").over(Window.partitionBy("user_id"))
+    return by_genre.withColumn("share", F.col("plays") / everything)

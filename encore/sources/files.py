@@ -1,4 +1,4 @@
-"""Listings and line counts of the files under a data root."""
+"""Line counts of the files."""
 
 from __future__ import annotations
 
@@ -6,30 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def file_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` with its folder, depth and size.
-
-    Only file metadata is read (the ``content`` column is never selected, so
-    the binary-file source does not open the files).  ``path`` and ``folder``
-    are relative to the root; depth 0 means a file directly in the root.
-    """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-             .select("path", "length", "modificationTime"))
-    base = root.rstrip("/")
-    rel = F.regexp_replace(F.col("path"), r"^[a-z]+:(//)?", "")
-    rel = F.regexp_replace(rel, "^" + _quote(base.split(":", 1)[-1] if base.startswith("file:") else base) + "/?", "")
-    parts = F.split(rel, "/")
-    folder = F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/")
-    return files.select(
-        rel.alias("path"), folder.alias("folder"), (F.size(parts) - 1).alias("depth"),
-        F.col("length").alias("bytes"), F.col("modificationTime").alias("modified"))
-
-
-def _quote(text: str) -> str:
-    import re
-    return re.escape(text)
-
-
 def line_counts(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Lines per file of text files (decompressed; an unterminated last line counts)."""
     lines = spark.read.text(paths)

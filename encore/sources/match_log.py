@@ -28,7 +28,7 @@ RECORD_COLUMNS = ["line_id", "song_id", "track_id", "song_artist", "song_title",
 
 def without_line_end(col):
     """Remove one trailing carriage return."""
-    return F.regexp_replace(col, "\r$", "")
+    return F.regexp_replace(col, r"\r\z", "")
 
 
 def is_record(line_col, source: str):

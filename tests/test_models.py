@@ -20,6 +20,10 @@ def sf01():
                                         ("rap_naive_bayes", 0.60)])
 def test_rap_models_meet_their_floor(spark, sf01, name, floor):
     scored = getattr(queries, name)(spark, sf01)
+    test = classifier.binary_inputs(spark, sf01).test
+    if name == "rap_naive_bayes":
+        test = test.where(~F.exists("features", lambda x: x < 0))
+    assert scored.count() == test.count() > 0
     assert scored.columns == ["track_id", "is_rap", "probability", "prediction"]
     assert scored.where("probability < 0 OR probability > 1").count() == 0
     assert scored.where("prediction != CAST(probability > 0.5 AS INT)").count() == 0
@@ -34,6 +38,47 @@ def test_naive_bayes_leaves_out_negative_rows(spark, sf01):
     assert scored.join(negative, "track_id").count() == 0
 
 
+def test_one_class_is_predicted_for_every_row(spark, sf0001):
+    test = classifier.binary_inputs(spark, sf0001).test
+    for name in ("rap_logistic_regression", "rap_random_forest", "rap_random_forest_large"):
+        assert getattr(queries, name)(spark, sf0001).count() == test.count() > 0
+    assert queries.rap_logistic_cv(spark, sf0001).count() == 1
+
+
+def test_naive_bayes_scores_or_quarantines_every_test_row(spark, sf01):
+    inp = classifier.binary_inputs(spark, sf01)
+    removed = classifier.negative_rows(inp).where("split = 'test'").count()
+    assert removed > 0
+    assert classifier.binary_model(inp, "naive_bayes")[1].count() + removed == inp.test.count()
+
+
+def test_forest_does_not_depend_on_shuffle_partitions(spark, sf01):
+    inp = classifier.binary_inputs(spark, sf01)
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in ("4", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found.append({r["track_id"]: r["probability"] for r in classifier.binary_model(inp, "forest")[1].collect()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]
+
+
+def test_rap_job_needs_no_plays_and_refuses_bad_sets_first(spark, sf0001, tmp_path):
+    from encore.sources.attributes import InvalidFeatureSet
+    data, out = tmp_path / "data", tmp_path / "out"
+    data.mkdir()
+    for table in ("mom_features", "timbre_features", "track_genres", "match_log"):
+        (data / f"{table}.parquet").symlink_to(os.path.join(sf0001, f"{table}.parquet"))
+    lines = spark.read.parquet(os.path.join(sf0001, "feature_attributes.parquet"))
+    lines.withColumn("attr_line", F.lit("wrong,real")).write.parquet(f"{data}/feature_attributes.parquet")
+    with pytest.raises(InvalidFeatureSet):
+        classifier.run_binary(spark, str(data), str(out))
+    assert not out.exists()
+    lines.write.mode("overwrite").parquet(f"{data}/feature_attributes.parquet")
+    assert classifier.run_binary(spark, str(data), str(out)).count() == 4
+
+
 @pytest.mark.parametrize("name", ["genre_softmax", "genre_one_vs_rest"])
 def test_genre_models_meet_their_floor(spark, sf01, name):
     scored = getattr(queries, name)(spark, sf01)

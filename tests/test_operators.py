@@ -223,24 +223,25 @@ def test_snapshot_merge_is_idempotent_and_order_free(spark):
     assert got == {"A": (3, t(2)), "B": (7, t(1)), "C": (2, None)}
 
 
-def test_wide_correlation_agrees_with_pairwise_on_complete_rows(spark):
+def test_correlation_treats_nulls_alike_at_any_width(spark):
     import random
     rnd = random.Random(7)
-    cols = [f"c{i}" for i in range(6)]
-    rows = []
-    for _ in range(300):
-        base = rnd.gauss(0, 1)
-        rows.append(tuple([base + rnd.gauss(0, 0.5 * (i + 1)) for i in range(5)] + [1.0]))
+    cols = [f"c{i}" for i in range(70)]
+    rows = [tuple(None if rnd.random() < 0.2 else rnd.gauss(0, 1) for _ in cols) for _ in range(60)]
     df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in cols))
-    wide = {(r["a"], r["b"]): (r["n"], r["r"]) for r in profiling.correlation_matrix(df, cols, True).collect()}
-    pair = {(r["a"], r["b"]): (r["n"], r["r"]) for r in profiling.pairwise_correlation(df, cols).collect()}
-    assert set(wide) == set(pair)
-    for key, (n, r) in pair.items():
-        assert wide[key][0] == n
-        if r is None:
-            assert wide[key][1] is None
-        else:
-            assert wide[key][1] == pytest.approx(r, abs=1e-9)
+    wide = {(r["a"], r["b"]): (r["n"], r["r"]) for r in profiling.pairwise_correlation(df, cols).collect()}
+    narrow = {(r["a"], r["b"]): (r["n"], r["r"]) for r in profiling.pairwise_correlation(df, cols[:10]).collect()}
+    assert len(wide) == 70 * 69 // 2
+    for pair, (n, r) in narrow.items():
+        assert wide[pair] == (n, pytest.approx(r, abs=1e-12))
+
+
+def test_ids_and_report_lines_end_exactly(spark):
+    from encore.functions.ids import is_song_id, is_user_id
+    from encore.sources.match_log import without_line_end
+    df = spark.createDataFrame([("a" * 40, "SO" + "A" * 16, "x\r\r"), ("a" * 40 + "\n", "SO" + "A" * 16 + "\n", "x\r")], "u string, s string, line string")
+    rows = df.select(is_user_id("u"), is_song_id("s"), without_line_end(F.col("line"))).collect()
+    assert [tuple(r) for r in rows] == [(True, True, "x\r"), (False, False, "x")]
 
 
 def test_correlation_is_null_for_constant_or_short_columns(spark):

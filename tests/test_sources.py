@@ -31,12 +31,6 @@ def test_a_mismatching_set_is_refused(spark, sf001):
         attributes.load_feature_set(spark, folder, "methods-of-moments")
 
 
-def test_file_inventory_lists_the_tables(spark, sf001):
-    rows = queries.file_inventory(spark, sf001).collect()
-    names = {r["path"] for r in rows}
-    assert "play_counts.parquet" in names and all(r["depth"] == 0 for r in rows)
-
-
 @pytest.mark.parametrize("name", ["user_counts", "clean_play_counts", "encode_ids", "popularity_recommendations",
                                   "label_track_features", "feed_quality_report"])
 def test_plans_run_without_python_workers(spark, sf001, name):
