@@ -42,7 +42,7 @@ SLOT_BITS = 22
 # Lines that share a word meet in cells of about twice as many; a group of cells is one task's work.
 CELL = 4096
 GROUP = 1 << 18
-PASS_BYTES = 4 << 20
+PASS_BYTES = 1 << 20
 _LINES = 1 << 16
 # A word of a line's prefix on its way to the lines that share it.
 ENTRY = np.dtype([("cell", "<u8"), ("high", "<i8"), ("low", "<i8"), ("outline", "<u8", 2), ("doc", "<i8"),
