@@ -44,6 +44,9 @@ CELL = 4096
 GROUP = 1 << 18
 PASS_BYTES = 1 << 20
 _LINES = 1 << 16
+# Counts of slots travel in stretches of this many slots.
+STRETCH = 1 << 16
+COUNT = np.dtype([("slot", "<i4"), ("n", "<i8")])
 # A word of a line's prefix on its way to the lines that share it.
 ENTRY = np.dtype([("cell", "<u8"), ("high", "<i8"), ("low", "<i8"), ("outline", "<u8", 2), ("doc", "<i8"),
                   ("line", "<i4"), ("size", "<i4"), ("place", "<i4")])
@@ -125,27 +128,44 @@ def _pass(texts: DataFrame, rarity, schema: str, work: Callable[[Lines, np.ndarr
     return texts.select("doc", "version", "text").mapInArrow(run, schema)
 
 
-def _slot_counts(slots: DataFrame) -> np.ndarray:
-    """Sums of ``n`` by ``slot``, for every slot."""
-    counts = slots.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+def _slot_counts(texts: DataFrame, codes: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For every slot, how many of the ``codes`` of all texts have it.
+
+    Each task adds up its own texts and sends its counts on in stretches of slots.
+    """
+    def count(batches):
+        sums = np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in batches:
+            for piece in pieces(batch, 0, PASS_BYTES):
+                np.add.at(sums, _slot(codes(*text_bytes(piece.column(0)))), 1)
+        yield from packed(sums, np.arange(0, len(sums), STRETCH)).to_batches()
+
+    def add(table: pa.Table) -> pa.Table:
+        counts = np.frombuffer(b"".join(v.as_buffer() for v in table["counts"]), COUNT)
+        begin = table["begin"][0].as_py()
+        sums = np.zeros(STRETCH, np.int64)
+        np.add.at(sums, counts["slot"] - begin, counts["n"])
+        return packed(sums, np.zeros(1, np.int64), begin)
+
+    def packed(sums: np.ndarray, begins: np.ndarray, shift: int = 0) -> pa.Table:
+        used = np.flatnonzero(sums)
+        counts = np.zeros(len(used), COUNT)
+        counts["slot"], counts["n"] = used + shift, sums[used]
+        cuts = np.searchsorted(used, [*begins, len(sums)])
+        return pa.table({"begin": pa.array(begins + shift, pa.int32()),
+                         "counts": pa.array([counts[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())})
+
+    schema = "begin int, counts binary"
+    found = texts.select("text").mapInArrow(count, schema).groupBy("begin").applyInArrow(add, schema).toArrow()
+    counts = np.frombuffer(b"".join(v.as_buffer() for v in found["counts"]), COUNT)
     out = np.zeros(1 << SLOT_BITS, np.int64)
-    out[counts["slot"].to_numpy()] = counts["n"].to_numpy()
+    out[counts["slot"]] = counts["n"]
     return out
 
 
-def _counted(codes: np.ndarray) -> list[np.ndarray]:
-    return [c.astype(kind) for c, kind in zip(np.unique(_slot(codes), return_counts=True), (np.int32, np.int64))]
-
-
 def _rarity(texts: DataFrame) -> np.ndarray:
     """For every slot, the rounded logarithm of how many words have it; 0 for one word."""
-    def run(batches):
-        for batch in batches:
-            for piece in pieces(batch, 0, PASS_BYTES):
-                codes = find_words(*text_bytes(piece.column(0)), WORD_BYTES).code
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in _counted(codes)], ["slot", "n"])
-
-    counts = _slot_counts(texts.select("text").mapInArrow(run, "slot int, n long"))
+    counts = _slot_counts(texts, lambda data, offsets: find_words(data, offsets, WORD_BYTES).code)
     return np.minimum(np.ceil(2 * np.log2(np.maximum(counts, 1))), 127).astype(np.uint8)
 
 
@@ -163,15 +183,17 @@ def _pairs(rows: np.ndarray, similarity: float, wants: np.ndarray | None) -> tup
     Without ``wants``, each later entry gets only the earlier one with the most similar
     outline; with it, all of them, but only for lines that it marks.
     """
-    # Equal lines count once, where they stand first.
-    rows = rows[np.lexsort((rows["line"], rows["doc"], rows["low"], rows["high"], rows["cell"]))]
+    # Equal lines count once, where they stand first.  Within a cell, lines are in order of size.
+    rows = rows[np.lexsort((rows["line"], rows["doc"], rows["low"], rows["high"], rows["size"], rows["cell"]))]
     new = np.ones(len(rows), bool)
     new[1:] = (rows["cell"][1:] != rows["cell"][:-1]) | (rows["high"][1:] != rows["high"][:-1]) | (rows["low"][1:] != rows["low"][:-1])
     rows = rows[new]
     cell, size, place, outline = (np.ascontiguousarray(rows[c]) for c in ("cell", "size", "place", "outline"))
     found = [(np.zeros(0, np.int64),) * 3]
     i, step = np.arange(len(cell)), 1
-    while len(i := i[i + step < len(cell)]) and len(i := i[cell[i] == cell[i + step]]):
+    least = np.ceil(similarity * size - 1e-9)
+    # A line is done as soon as the next larger one is too large for it.
+    while len(i := i[i + step < len(cell)]) and len(i := i[(cell[i] == cell[i + step]) & (size[i] >= least[i + step])]):
         j = i + step
         need = np.ceil(similarity / (1 + similarity) * (size[i] + size[j]) - 1e-9)
         apart = np.bitwise_count(outline[i] ^ outline[j]).sum(axis=1, dtype=np.int64)
@@ -189,23 +211,41 @@ def _pairs(rows: np.ndarray, similarity: float, wants: np.ndarray | None) -> tup
     return rows[later[chosen]], rows[earlier[chosen]]
 
 
-def _candidates(texts: DataFrame, rarity, similarity: float, shared, wants=None) -> DataFrame:
-    """Pairs of line digests (``high``, ``low`` of the later, ``high_2``, ``low_2`` of the earlier line) worth verifying."""
-    groups = max(16, int(shared.value.sum()) // GROUP)
+def _prefix_marks(words: DataFrame, similarity: float) -> np.ndarray:
+    """A table that is true wherever a word points that stands in the prefix of one of the sets ``words``."""
+    size = F.size("words")
+    prefix = F.slice("words", F.lit(1), (size - F.ceil(similarity * size - 1e-9) + 1).cast("int"))
 
+    def slots(batches):
+        for batch in batches:
+            codes = mix(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint32).astype(np.uint64) + np.uint64(1))
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(_slot(codes)))], ["slot"])
+
+    found = words.select(F.explode(prefix).alias("word")).distinct().mapInArrow(slots, "slot int").distinct().toArrow()
+    marks = np.zeros(1 << SLOT_BITS, bool)
+    marks[found["slot"].to_numpy()] = True
+    return marks
+
+
+def _candidates(texts: DataFrame, rarity, similarity: float, dealt, groups: int, wants=None, wanted_words=None) -> DataFrame:
+    """Pairs of line digests (``high``, ``low`` of the later, ``high_2``, ``low_2`` of the earlier line) worth verifying.
+
+    ``dealt`` holds the number of parts into which the lines of each prefix word are
+    dealt, 0 for words that only one line has.  ``wants`` marks the later lines to search for, and ``wanted_words`` the words of their prefixes.
+    """
     def send(lines, doc, version):
         line, place, code = _prefixes(lines, similarity)
-        held = shared.value[_slot(code)]
-        line, place, code, held = (x[held > 1] for x in (line, place, code, held))
+        parts = dealt.value[_slot(code)]
+        useful = parts > 0 if wanted_words is None else (parts > 0) & wanted_words.value[_slot(code)]
+        line, place, code, parts = (x[useful] for x in (line, place, code, parts))
         # Of equal lines in this piece, the first one speaks for all.
         order = np.lexsort((lines.line, doc, lines.low, lines.high))
         same = (np.diff(lines.high[order], prepend=0) == 0) & (np.diff(lines.low[order], prepend=0) == 0)
         same[:1] = False
         speaks = np.ones(len(order), bool)
         speaks[order[same]] = False
-        line, place, code, held = (x[speaks[line]] for x in (line, place, code, held))
+        line, place, code, parts = (x[speaks[line]] for x in (line, place, code, parts))
         # A word that many lines share is dealt into parts, and every two parts meet in a cell.
-        parts = -(-held // CELL)
         part = (lines.high[line].view(np.uint64) % parts.astype(np.uint64)).astype(np.int64)
         other = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
         line, place, code, part = (np.repeat(x, parts) for x in (line, place, code, part))
@@ -240,9 +280,12 @@ def later_matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("version"),
                         F.col(text_col).alias("text")).where("doc is not null and text is not null")
     rarity = share(_rarity(texts))
-    shared = share(_slot_counts(_pass(texts, rarity, "slot int, n long", lambda lines, *_: _counted(_prefixes(lines, similarity)[2]))))
+    shared = _slot_counts(texts, lambda data, offsets: _prefixes(_lines(data, offsets, rarity.value), similarity)[2])
+    groups = max(16, int(shared.sum()) // GROUP)
+    dealt = share(np.where(shared > 1, -(-shared // CELL), 0).astype(np.int32))
 
-    def verified(pairs: DataFrame) -> DataFrame:
+    def sets_of(pairs: DataFrame) -> DataFrame:
+        """The words of every line in ``pairs``, and of some others."""
         marks = share(_marks(pairs.select("low").unionByName(pairs.select(F.col("low_2").alias("low"))), "low"))
 
         def sets(lines, *_):
@@ -252,20 +295,24 @@ def later_matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             return [lines.high[chosen], lines.low[chosen],
                     list_array(lines.words[at].view(np.int32), np.concatenate([[0], np.cumsum(count)]))]
 
-        words = _pass(texts, rarity, "high long, low long, words array<int>", sets).dropDuplicates(["high", "low"])
-        words = saved(words, "line-words")
+        return saved(_pass(texts, rarity, "high long, low long, words array<int>", sets).dropDuplicates(["high", "low"]), "line-words")
+
+    def verified(pairs: DataFrame, words: DataFrame) -> DataFrame:
         both = pairs.join(words.withColumnRenamed("words", "a"), ["high", "low"]).join(words.toDF("high_2", "low_2", "b"), ["high_2", "low_2"])
         common = F.size(F.array_intersect("a", "b"))
         return both.where(common >= F.lit(similarity) * (F.size("a") + F.size("b") - common) - 1e-9).select("high", "low").distinct()
 
     # Nearly every line with a match has it in its likeliest candidate; the others try all of theirs.
-    likeliest = saved(_candidates(texts, rarity, similarity, shared), "line-pairs")
-    matched = saved(verified(likeliest), "matched-lines")
+    likeliest = saved(_candidates(texts, rarity, similarity, dealt, groups), "line-pairs")
+    words = sets_of(likeliest)
+    matched = saved(verified(likeliest, words), "matched-lines")
     left = saved(likeliest.select("high", "low").distinct().join(matched, ["high", "low"], "left_anti"), "open-lines")
     if not left.isEmpty():
-        rest = _candidates(texts, rarity, similarity, shared, share(_marks(left, "low"))).join(left, ["high", "low"], "left_semi")
+        wanted_words = share(_prefix_marks(words.join(left, ["high", "low"], "left_semi"), similarity))
+        rest = _candidates(texts, rarity, similarity, dealt, groups, share(_marks(left, "low")), wanted_words).join(left, ["high", "low"], "left_semi")
         rest = saved(rest.join(likeliest, ["high", "low", "high_2", "low_2"], "left_anti"), "line-pairs")
-        matched = matched.unionByName(verified(rest))
+        if not rest.isEmpty():
+            matched = matched.unionByName(verified(rest, sets_of(rest)))
 
     lines = saved(_pass(texts, rarity, "doc long, version long, line int, high long, low long",
                         lambda lines, doc, version: [doc, version, lines.line.astype(np.int32), lines.high, lines.low]), "lines")
