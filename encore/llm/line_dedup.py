@@ -47,8 +47,9 @@ _LINES = 1 << 16
 # Counts of slots travel in stretches of this many slots.
 STRETCH = 1 << 16
 COUNT = np.dtype([("slot", "<i4"), ("n", "<i8")])
-# A word of a line's prefix on its way to the lines that share it.
-ENTRY = np.dtype([("cell", "<u8"), ("high", "<i8"), ("low", "<i8"), ("outline", "<u8", 2), ("doc", "<i8"),
+# A word of a line's prefix on its way to the lines that share it.  Should two cells of a group
+# have the same 32 bits, they are searched as one, which finds no less.
+ENTRY = np.dtype([("cell", "<u4"), ("low", "<i8"), ("outline", "<u8", 2), ("doc", "<i8"),
                   ("line", "<i4"), ("size", "<i4"), ("place", "<i4")])
 
 
@@ -59,7 +60,6 @@ class Lines(NamedTuple):
     line: np.ndarray
     high: np.ndarray     # 128-bit digest of the set
     low: np.ndarray
-    outline: np.ndarray  # two numbers of 64 bits; each word flips one bit
     lone: np.ndarray     # how many of the words stand nowhere else
     first: np.ndarray
     words: np.ndarray
@@ -90,17 +90,25 @@ def _lines(data: np.ndarray, offsets: np.ndarray, rarity: np.ndarray) -> Lines:
         lone = np.add.reduceat((key >> np.uint64(32) & np.uint64(255)) == 0, first[:-1], dtype=np.int32)
         high, low = (np.add.reduceat(mix(word * np.uint64(odd) + np.uint64(1)), first[:-1])
                      for odd in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F))
-        bit = mix(word) >> np.uint64(57)
-        flips = (np.uint64(1) << (bit & np.uint64(63)))[:, None] * (bit[:, None] >> np.uint64(6) == np.arange(2))
-        outline = np.bitwise_xor.reduceat(flips, first[:-1], axis=0)
         row = np.searchsorted(row_line, chosen, "right") - 1
         kept = np.diff(first) >= LEAST_WORDS
         sizes = np.diff(first)[kept]
         parts.append((row[kept], (chosen - row_line[row])[kept], high[kept].view(np.int64), low[kept].view(np.int64),
-                      outline[kept], lone[kept], sizes, word[np.repeat(kept, np.diff(first))].astype(np.uint32)))
-    kinds = [np.int64, np.int64, np.int64, np.int64, np.uint64, np.int32, np.int64, np.uint32]
-    columns = [np.concatenate([*(p[i] for p in parts), np.zeros((0, 2) if i == 4 else 0, kind)]).astype(kind) for i, kind in enumerate(kinds)]
-    return Lines(*columns[:6], np.concatenate([[0], np.cumsum(columns[6])]), columns[7])
+                      lone[kept], sizes, word[np.repeat(kept, np.diff(first))].astype(np.uint32)))
+    kinds = [np.int64, np.int64, np.int64, np.int64, np.int32, np.int64, np.uint32]
+    columns = [np.concatenate([*(p[i] for p in parts), np.zeros(0, kind)]).astype(kind) for i, kind in enumerate(kinds)]
+    return Lines(*columns[:5], np.concatenate([[0], np.cumsum(columns[5])]), columns[6])
+
+
+def _outlines(lines: Lines) -> np.ndarray:
+    """Two numbers of 64 bits for each line, in which each of its words flips one bit."""
+    if not len(lines.row):
+        return np.zeros((0, 2), np.uint64)
+    bit = mix(lines.words.astype(np.uint64)) >> np.uint64(57)
+    flip = np.uint64(1) << (bit & np.uint64(63))
+    second = bit > np.uint64(63)
+    halves = (np.where(second, np.uint64(0), flip), np.where(second, flip, np.uint64(0)))
+    return np.column_stack([np.bitwise_xor.reduceat(half, lines.first[:-1]) for half in halves])
 
 
 def _prefixes(lines: Lines, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -184,9 +192,10 @@ def _pairs(rows: np.ndarray, similarity: float, wants: np.ndarray | None) -> tup
     outline; with it, all of them, but only for lines that it marks.
     """
     # Equal lines count once, where they stand first.  Within a cell, lines are in order of size.
-    rows = rows[np.lexsort((rows["line"], rows["doc"], rows["low"], rows["high"], rows["size"], rows["cell"]))]
+    by_size = rows["cell"].astype(np.uint64) << np.uint64(32) | rows["size"].astype(np.uint64)
+    rows = rows[np.lexsort((rows["line"], rows["doc"], rows["low"], by_size))]
     new = np.ones(len(rows), bool)
-    new[1:] = (rows["cell"][1:] != rows["cell"][:-1]) | (rows["high"][1:] != rows["high"][:-1]) | (rows["low"][1:] != rows["low"][:-1])
+    new[1:] = (rows["cell"][1:] != rows["cell"][:-1]) | (rows["low"][1:] != rows["low"][:-1])
     rows = rows[new]
     cell, size, place, outline = (np.ascontiguousarray(rows[c]) for c in ("cell", "size", "place", "outline"))
     found = [(np.zeros(0, np.int64),) * 3]
@@ -211,32 +220,36 @@ def _pairs(rows: np.ndarray, similarity: float, wants: np.ndarray | None) -> tup
     return rows[later[chosen]], rows[earlier[chosen]]
 
 
-def _prefix_marks(words: DataFrame, similarity: float) -> np.ndarray:
-    """A table that is true wherever a word points that stands in the prefix of one of the sets ``words``."""
-    size = F.size("words")
-    prefix = F.slice("words", F.lit(1), (size - F.ceil(similarity * size - 1e-9) + 1).cast("int"))
+def _least_sizes(words: DataFrame, similarity: float) -> np.ndarray:
+    """For every slot, the size from which a line can match one of the sets ``words`` whose prefix has a word there."""
+    least = F.ceil(similarity * F.size("words") - 1e-9).cast("int")
+    prefix = words.select(least.alias("least"), F.explode(F.slice("words", F.lit(1), F.size("words") - least + 1)).alias("word"))
 
     def slots(batches):
         for batch in batches:
-            codes = mix(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint32).astype(np.uint64) + np.uint64(1))
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(_slot(codes)))], ["slot"])
+            codes = batch.column(1).to_numpy(zero_copy_only=False).view(np.uint32).astype(np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_slot(mix(codes + np.uint64(1))))], ["least", "slot"])
 
-    found = words.select(F.explode(prefix).alias("word")).distinct().mapInArrow(slots, "slot int").distinct().toArrow()
-    marks = np.zeros(1 << SLOT_BITS, bool)
-    marks[found["slot"].to_numpy()] = True
-    return marks
+    found = prefix.groupBy("word").agg(F.min("least").alias("least")).select("least", "word").mapInArrow(slots, "least int, slot int")
+    found = found.groupBy("slot").agg(F.min("least").alias("least")).toArrow()
+    sizes = np.full(1 << SLOT_BITS, np.iinfo(np.int32).max, np.int32)
+    sizes[found["slot"].to_numpy()] = found["least"].to_numpy()
+    return sizes
 
 
-def _candidates(texts: DataFrame, rarity, similarity: float, dealt, groups: int, wants=None, wanted_words=None) -> DataFrame:
-    """Pairs of line digests (``high``, ``low`` of the later, ``high_2``, ``low_2`` of the earlier line) worth verifying.
+def _candidates(texts: DataFrame, rarity, similarity: float, dealt, groups: int, wants=None, least_sizes=None) -> DataFrame:
+    """Pairs of lines worth verifying, by half of their digests: ``low`` of the later and ``low_2`` of the earlier line.
 
     ``dealt`` holds the number of parts into which the lines of each prefix word are
-    dealt, 0 for words that only one line has.  ``wants`` marks the later lines to search for, and ``wanted_words`` the words of their prefixes.
+    dealt, 0 for words that only one line has.  ``wants`` marks the later lines to search
+    for, and ``least_sizes`` tells which lines can match them.
     """
     def send(lines, doc, version):
         line, place, code = _prefixes(lines, similarity)
         parts = dealt.value[_slot(code)]
-        useful = parts > 0 if wanted_words is None else (parts > 0) & wanted_words.value[_slot(code)]
+        useful = parts > 0
+        if least_sizes is not None:
+            useful &= np.diff(lines.first)[line] >= least_sizes.value[_slot(code)]
         line, place, code, parts = (x[useful] for x in (line, place, code, parts))
         # Of equal lines in this piece, the first one speaks for all.
         order = np.lexsort((lines.line, doc, lines.low, lines.high))
@@ -251,12 +264,13 @@ def _candidates(texts: DataFrame, rarity, similarity: float, dealt, groups: int,
         line, place, code, part = (np.repeat(x, parts) for x in (line, place, code, part))
         meeting = np.minimum(part, other) << 32 | np.maximum(part, other)
         out = np.zeros(len(line), ENTRY)
-        out["cell"] = mix(code + meeting.astype(np.uint64))
-        for name, column in (("high", lines.high), ("low", lines.low), ("outline", lines.outline), ("doc", doc),
-                             ("line", lines.line), ("size", np.diff(lines.first))):
+        cell = mix(code + meeting.astype(np.uint64))
+        out["cell"] = cell >> np.uint64(32)
+        for name, column in (("low", lines.low), ("outline", _outlines(lines)), ("doc", doc), ("line", lines.line),
+                             ("size", np.diff(lines.first))):
             out[name] = column[line]
         out["place"] = place
-        group = (out["cell"] % np.uint64(groups)).astype(np.int32)
+        group = ((cell & np.uint64(0xFFFFFFFF)) % np.uint64(groups)).astype(np.int32)
         order = np.argsort(group, kind="stable")
         names, starts = np.unique(group[order], return_index=True)
         cuts = np.append(starts, len(order)) * ENTRY.itemsize
@@ -265,10 +279,10 @@ def _candidates(texts: DataFrame, rarity, similarity: float, dealt, groups: int,
     def meet(table: pa.Table) -> pa.Table:
         rows = np.frombuffer(b"".join(v.as_buffer() for v in table["entries"]), ENTRY)
         later, earlier = _pairs(rows, similarity, None if wants is None else wants.value)
-        return pa.table({"high": later["high"], "low": later["low"], "high_2": earlier["high"], "low_2": earlier["low"]})
+        return pa.table({"low": later["low"], "low_2": earlier["low"]})
 
     sent = _pass(texts, rarity, "group int, entries binary", send)
-    return sent.groupBy("group").applyInArrow(meet, "high long, low long, high_2 long, low_2 long").distinct()
+    return sent.groupBy("group").applyInArrow(meet, "low long, low_2 long").distinct()
 
 
 def later_matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -298,7 +312,7 @@ def later_matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         return saved(_pass(texts, rarity, "high long, low long, words array<int>", sets).dropDuplicates(["high", "low"]), "line-words")
 
     def verified(pairs: DataFrame, words: DataFrame) -> DataFrame:
-        both = pairs.join(words.withColumnRenamed("words", "a"), ["high", "low"]).join(words.toDF("high_2", "low_2", "b"), ["high_2", "low_2"])
+        both = pairs.join(words.withColumnRenamed("words", "a"), "low").join(words.select(F.col("low").alias("low_2"), F.col("words").alias("b")), "low_2")
         common = F.size(F.array_intersect("a", "b"))
         return both.where(common >= F.lit(similarity) * (F.size("a") + F.size("b") - common) - 1e-9).select("high", "low").distinct()
 
@@ -306,11 +320,11 @@ def later_matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     likeliest = saved(_candidates(texts, rarity, similarity, dealt, groups), "line-pairs")
     words = sets_of(likeliest)
     matched = saved(verified(likeliest, words), "matched-lines")
-    left = saved(likeliest.select("high", "low").distinct().join(matched, ["high", "low"], "left_anti"), "open-lines")
+    left = saved(likeliest.select("low").distinct().join(matched, "low", "left_anti"), "open-lines")
     if not left.isEmpty():
-        wanted_words = share(_prefix_marks(words.join(left, ["high", "low"], "left_semi"), similarity))
-        rest = _candidates(texts, rarity, similarity, dealt, groups, share(_marks(left, "low")), wanted_words).join(left, ["high", "low"], "left_semi")
-        rest = saved(rest.join(likeliest, ["high", "low", "high_2", "low_2"], "left_anti"), "line-pairs")
+        least_sizes = share(_least_sizes(words.join(left, "low", "left_semi"), similarity))
+        rest = _candidates(texts, rarity, similarity, dealt, groups, share(_marks(left, "low")), least_sizes).join(left, "low", "left_semi")
+        rest = saved(rest.join(likeliest, ["low", "low_2"], "left_anti"), "line-pairs")
         if not rest.isEmpty():
             matched = matched.unionByName(verified(rest, sets_of(rest)))
 
