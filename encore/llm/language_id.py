@@ -215,8 +215,10 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text", keep:
         return compute
 
     # The texts are asked for a letter after the network has run, so that no text is read twice.
-    lettered = docs.select(*keep, F.col(text_col).alias("_read"), F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("_letter"))
-    found = map_texts(lettered, "_read", [*keep, "_letter"], "lang_pred string, score double", start)
+    read = text_col if text_col in keep else "_read"
+    lettered = docs.select(*keep, *([] if read in keep else [F.col(text_col).alias(read)]),
+                           F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("_letter"))
+    found = map_texts(lettered, read, [*keep, "_letter"], "lang_pred string, score double", start)
     return found.select(*keep, F.when(F.col("_letter"), F.col("lang_pred")).otherwise("und").alias("lang_pred"),
                         F.when(F.col("_letter"), F.col("score")).otherwise(0.0).alias("score"))
 

@@ -114,23 +114,25 @@ def map_texts(docs: DataFrame, text_col: str, keep: list[str], added: str,
     """Columns ``keep`` of ``docs`` followed by columns computed from the texts.
 
     ``start`` runs once in each task and returns the function that turns a piece
-    of the text column into the ``added`` columns (a DDL schema).
+    of the text column into the ``added`` columns (a DDL schema).  A text that is
+    kept as well travels only once.
     """
     new = T.StructType.fromDDL(added)
     schema = T.StructType([docs.schema[c] for c in keep] + new.fields)
     arrow = to_arrow_schema(schema)
     width = len(keep)
+    text = keep.index(text_col) if text_col in keep else width
 
     def run(batches):
         compute = start()
         for batch in batches:
-            for piece in pieces(batch, width):
+            for piece in pieces(batch, text):
                 columns = [piece.column(i).cast(arrow.field(i).type) for i in range(width)]
                 columns += [a if isinstance(a, pa.Array) else pa.array(a, arrow.field(width + i).type)
-                            for i, a in enumerate(compute(piece.column(width)))]
+                            for i, a in enumerate(compute(piece.column(text)))]
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 
-    return docs.select(*keep, docs[text_col].alias("_text")).mapInArrow(run, schema)
+    return docs.select(*keep, *([docs[text_col].alias("_text")] if text == width else [])).mapInArrow(run, schema)
 
 
 def list_array(values: np.ndarray | pa.Array, first: np.ndarray) -> pa.Array:
