@@ -28,7 +28,7 @@ STRETCH = 64
 HIDDEN = 8
 STEPS = 500
 BATCH = 256
-SIDE_BY_SIDE = 4096
+SIDE_BY_SIDE = 2048
 
 
 def _stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 PIECE_BYTES = 1 << 20
+STRETCH_BYTES = 1 << 15
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
@@ -25,7 +26,7 @@ _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 def _power(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64."""
     if len(_powers[base]) < n:
-        values = np.full(max(n, PIECE_BYTES + 1), base, np.uint64)
+        values = np.full(max(n, STRETCH_BYTES + 1), base, np.uint64)
         values[0] = 1
         _powers[base] = np.multiply.accumulate(values)
     return _powers[base][:n]
@@ -38,10 +39,21 @@ def mix(codes: np.ndarray) -> np.ndarray:
 
 
 def span_hash(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64-bit hash of each ``values[start:end]``, the same wherever the span stands."""
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _power(_BASE, len(values)), dtype=np.uint64, out=sums[1:])
-    codes = (sums[end] - sums[start]) * _power(_INVERSE, len(values) + 1)[start]
+    """64-bit hash of each ``values[start:end]``, the same wherever the span stands; spans are in order.
+
+    The bytes are hashed in stretches small enough for the processor's cache.
+    """
+    codes = np.empty(len(start), np.uint64)
+    at = 0
+    while at < len(start):
+        begin = start[at]
+        to = max(at + 1, int(np.searchsorted(end, begin + STRETCH_BYTES, "right")))
+        own = values[begin:end[to - 1]]
+        sums = np.zeros(len(own) + 1, np.uint64)
+        np.cumsum(own * _power(_BASE, len(own)), out=sums[1:])
+        first, last = start[at:to] - begin, end[at:to] - begin
+        codes[at:to] = (sums[last] - sums[first]) * _power(_INVERSE, len(own) + 1)[first]
+        at = to
     return mix(codes + (end - start).astype(np.uint64))
 
 
@@ -73,15 +85,16 @@ def find_words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> Wo
     word (for example its lower case), or to 0 where it separates words.
     """
     folded = letters[data]
-    inside = folded > 0
-    first, last = inside.copy(), inside.copy()
-    first[1:] &= ~inside[:-1]
-    last[:-1] &= ~inside[1:]
+    inside = np.zeros(len(data) + 2, bool)
+    np.not_equal(folded, 0, out=inside[1:-1])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    # A row that begins within a run of word bytes ends one word and begins another.
     cuts = offsets[1:-1]
-    cuts = cuts[(cuts > 0) & (cuts < len(data))]
-    first[cuts] = inside[cuts]
-    last[cuts - 1] = inside[cuts - 1]
-    start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
+    cuts = cuts[(cuts < len(data)) & (np.diff(cuts, prepend=0) > 0)]
+    cuts = cuts[inside[cuts] & inside[cuts + 1]]
+    if len(cuts):
+        edges = np.insert(edges, np.repeat(np.searchsorted(edges, cuts), 2), np.repeat(cuts, 2))
+    start, end = edges[::2], edges[1::2]
     return Words(start, end, np.searchsorted(start, offsets), span_hash(folded, start, end), folded)
 
 
