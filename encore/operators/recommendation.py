@@ -9,7 +9,7 @@ Spark ML.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.operators.ranking import global_index, positions_within
@@ -18,6 +18,9 @@ from encore.operators.ranking import global_index, positions_within
 HEAD_RANKS = 100_000
 # Candidates per block when renumbering a user's candidate list.
 CANDIDATE_BLOCK = 1024
+# Ratings that one block of the factorization holds, and the fewest blocks.
+RATINGS_PER_BLOCK = 2_000_000
+LEAST_BLOCKS = 10
 
 
 def keep_frequent(df: DataFrame, key: str, threshold: int) -> DataFrame:
@@ -122,6 +125,11 @@ def song_mean_predictions(split_df: DataFrame) -> DataFrame:
     return test.join(means, "song_id")
 
 
+def block_count(ratings: int) -> int:
+    """User and item blocks that keep a block of the factorization within one task's memory."""
+    return max(LEAST_BLOCKS, -(-ratings // RATINGS_PER_BLOCK))
+
+
 def fit_als(train: DataFrame, rank: int = 10, max_iter: int = 5, reg: float = 0.01, alpha: float = 1.0,
             seed: int = 42, blocks: int | None = None) -> ALSModel:
     """Implicit-feedback factorization; confidence is 1 + alpha * plays."""
@@ -157,6 +165,12 @@ def top_k_for(model: ALSModel, users: DataFrame, k: int) -> DataFrame:
         F.col("r.song_index").alias("song_index"), F.col("r.rating").alias("score"))
 
 
+def rank_by_score(lists: DataFrame) -> DataFrame:
+    """``lists`` with ``rank`` counted anew per user: best score first, equal scores by song_id."""
+    order = Window.partitionBy("user_id").orderBy(F.desc("score"), "song_id")
+    return lists.withColumn("rank", F.row_number().over(order))
+
+
 def top_k_unseen(model: ALSModel, users: DataFrame, train: DataFrame, k: int = 10) -> DataFrame:
     """The k best songs of each user among songs absent from the user's training rows.
 

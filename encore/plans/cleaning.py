@@ -65,8 +65,9 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 def run(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Run the whole cleaning job and write every stage below ``out_dir``.
 
-    The small report tables are written first; the interactions are then
-    cleaned against the written block list, so the large scan runs once.
+    The small report tables are written first.  The interactions are read once
+    for the quarantine and once for the valid pairs; the clean table comes from
+    the written pairs and the written block list.
     """
     p = plan(spark, data_dir)
     out = {}

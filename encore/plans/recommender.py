@@ -98,10 +98,10 @@ FACTORS_SCHEMA = "entity string, key string, index int, factors array<float>"
 
 def fit(inp: RecommenderInputs) -> ALSModel | None:
     """The factorization model, or None when pruning left no training rows."""
-    train = train_rows(inp)
-    if train.isEmpty():
+    ratings = inp.repaired.where(F.col("split") == "train").count()
+    if not ratings:
         return None
-    return rec.fit_als(train)
+    return rec.fit_als(train_rows(inp), blocks=rec.block_count(ratings))
 
 
 def _empty(inp: RecommenderInputs, schema: str) -> DataFrame:
@@ -122,15 +122,17 @@ def scored_test(model: ALSModel | None, inp: RecommenderInputs) -> DataFrame:
 
 
 def recommend_selected(model: ALSModel, inp: RecommenderInputs) -> DataFrame:
-    """Top ten songs, seen ones included, for pattern-selected users with train rows."""
+    """Top ten songs, seen ones included, for pattern-selected users with train rows.
+
+    Songs with equal scores are listed by song_id.
+    """
     if model is None:
         return _empty(inp, RECS_SCHEMA)
     selected = rec.users_matching(inp.users, USER_PATTERN)
     trained = train_rows(inp).select("user_index").distinct()
     users = selected.join(trained, "user_index", "left_semi")
-    top = rec.top_k_for(model, users, TOP_K)
-    return (top.join(inp.users, "user_index").join(inp.songs, "song_index")
-            .select("user_id", "rank", "song_id", "score"))
+    top = rec.top_k_for(model, users, TOP_K).join(inp.users, "user_index").join(inp.songs, "song_index")
+    return rec.rank_by_score(top).select("user_id", "rank", "song_id", "score")
 
 
 def recommend_unseen(model: ALSModel, inp: RecommenderInputs) -> DataFrame:
