@@ -5,10 +5,10 @@ vocabulary and one way of smoothing.  Each token's loss under the target model i
 compared with its loss under the background model; a document's score is the mean
 difference, and the higher it is, the more the text resembles the target.
 
-All counts come from all documents.  What every task then needs is kept bounded by
-relative frequency: of N tokens, at most ``WORDS`` words can each hold N / WORDS or
-more, and at most ``PAIRS`` pairs N / PAIRS.  Rarer words are read as one unknown word,
-and rarer pairs fall back on the frequency of their second word.
+Both models keep every word and every pair, in written tables.  Every task also holds
+the frequent ones, a bounded number: of N tokens, at most ``WORDS`` words can each hold
+N / WORDS or more, and at most ``PAIRS`` pairs N / PAIRS.  What a text has besides is
+looked up by a join, so these bounds change no score.
 
 * A text without words, or null, has no tokens and score 0.
 * Repeated rows count, and are scored, as often as they stand there.
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.components import saved
-from encore.llm.text_bytes import (Words, WordValues, byte_table, find_words, map_texts, pieces, row_sums, text_bytes)
+from encore.llm.text_bytes import (Words, WordValues, byte_table, find_words, list_array, pieces, row_sums, text_bytes)
 from encore.operators.joins import bounded_broadcast
 
 WORDS = 1 << 19
@@ -34,112 +34,182 @@ PAIRS = 1 << 20
 DISCOUNT = 0.75
 HELD = 1 << 21
 WORD_BYTES = byte_table([*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
+SIDES = ("background", "target")
+# Frequent words go by their number, others by their hash with the sign bit set.
+RARE = -1 << 63
+# Stands for the other word where a value belongs to one word alone.
+NONE = -1
 
 
-def _counts(docs: DataFrame, start: Callable[[], Callable[[Words], np.ndarray]]) -> DataFrame:
-    """How often each ``key`` that a text gives stands in ``target`` rows and in others.
+def _counts(docs: DataFrame, names: list[str], start: Callable[[], Callable[[Words], list[np.ndarray]]]) -> DataFrame:
+    """How often each key that a text gives, of columns ``names``, stands in ``target`` rows and in others.
 
     ``docs`` has columns target and text.  Tasks count what they hold before the shuffle.
     """
     def run(batches):
-        keys, held = start(), ([], [])
+        keys, held = start(), []
 
         def counted():
-            parts = [np.unique(np.concatenate(side or [np.zeros(0, np.int64)]), return_counts=True) for side in held]
-            for side in held:
-                side.clear()
-            for i, (found, n) in enumerate(parts):
-                both = [np.zeros(len(n), np.int64)] * 2
-                both[i] = n
-                yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, both)], ["key", "background", "target"])
+            *columns, target = (np.concatenate(c) for c in zip(*held))
+            held.clear()
+            order = np.lexsort(columns[::-1])
+            columns = [c[order] for c in columns]
+            first = np.flatnonzero(np.any([np.append(True, c[1:] != c[:-1]) for c in columns], axis=0))
+            of_target = np.add.reduceat(target[order], first, dtype=np.int64)
+            n = np.diff(np.append(first, len(order)))
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in (*(c[first] for c in columns), n - of_target, of_target)],
+                                              [*names, *SIDES])
 
         for batch in batches:
             for piece in pieces(batch, 1):
                 words = find_words(*text_bytes(piece.column(1)), WORD_BYTES)
-                target = np.repeat(piece.column(0).to_numpy(zero_copy_only=False), np.diff(words.first))
-                found = keys(words)
-                held[0].append(found[~target])
-                held[1].append(found[target])
-                if sum(len(k) for side in held for k in side) > HELD:
-                    yield from counted()
-        yield from counted()
+                if len(words.code):
+                    held.append((*keys(words), np.repeat(piece.column(0).to_numpy(zero_copy_only=False), np.diff(words.first))))
+                if sum(len(h[0]) for h in held) > HELD:
+                    yield counted()
+        if held:
+            yield counted()
 
-    found = docs.select("target", "text").mapInArrow(run, "key long, background long, target long")
-    return found.groupBy("key").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
+    found = docs.select("target", "text").mapInArrow(run, ", ".join(f"{name} long" for name in (*names, *SIDES)))
+    return found.groupBy(*names).agg(*(F.sum(side).alias(side) for side in SIDES))
+
+
+def _columns(rows: DataFrame, *names: str) -> list[np.ndarray]:
+    table = rows.select(*names).toArrow()
+    return [table[name].to_numpy() for name in names]
 
 
 class BigramModel:
-    """Both models: words are numbered by their hash, the unknown word is the last number."""
+    """What every task holds of both models: the frequent words, numbered by their hash, and their frequent pairs.
+
+    The number after the last word stands for the start of a text, and for a word never seen.
+    ``others`` has what the losses of all other words and pairs add; it stays where the model was made.
+    """
+
+    others: DataFrame
 
-    def __init__(self, words: np.ndarray, word_counts: np.ndarray, totals: np.ndarray):
-        order = np.argsort(words)
-        self.words = words[order]
+    def __init__(self, words: np.ndarray):
+        self.words = np.sort(words)
         self.unknown = len(words)
-        counts = np.vstack([word_counts[order], totals - word_counts.sum(axis=0)])
-        self.counts = counts
-        self.share = (counts + 1) / (counts.sum(axis=0) + len(counts))
-        self.pairs = np.zeros(0, np.int64)
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "others"}
 
     def number(self, words: Words, chosen: np.ndarray) -> np.ndarray:
         codes = words.code[chosen].view(np.int64)
         if not self.unknown:
-            return np.zeros(len(codes))
+            return np.full(len(codes), NONE)
         at = np.minimum(np.searchsorted(self.words, codes), self.unknown - 1)
-        return np.where(self.words[at] == codes, at, self.unknown)
+        return np.where(self.words[at] == codes, at, NONE)
 
-    def pair_keys(self) -> Callable[[Words], np.ndarray]:
-        """A function that gives each word's number and that of the word before it as one key."""
+    def pair_keys(self) -> Callable[[Words], list[np.ndarray]]:
+        """A function that gives the word before each word, and the word itself."""
         numbers = WordValues(self.number)
 
-        def keys(words: Words) -> np.ndarray:
+        def keys(words: Words) -> list[np.ndarray]:
             now = numbers.of(words).astype(np.int64)
+            now = np.where(now == NONE, words.code.view(np.int64) | np.int64(RARE), now)
             before = np.concatenate([[0], now[:-1]])[:len(now)]
-            before[words.first[:-1][np.diff(words.first) > 0]] = self.unknown  # a text begins after the unknown word
-            return before << 32 | now
+            before[words.first[:-1][np.diff(words.first) > 0]] = self.unknown
+            return [before, now]
 
         return keys
 
-    def learn_pairs(self, pairs: np.ndarray, counts: np.ndarray) -> None:
-        """Keep the loss difference of each pair, and what each first word leaves to other pairs."""
-        order = np.argsort(pairs)
-        self.pairs, counts = pairs[order], counts[order]
-        before, now = self.pairs >> 32, self.pairs & 0xFFFFFFFF
-
-        def by_first_word(values):
-            return np.column_stack([np.bincount(before, values[:, i], self.unknown + 1) for i in range(2)])
-
-        # The unknown word also stands before every text, so more can follow it than it has places.
-        total = np.maximum(np.maximum(self.counts, by_first_word(counts)), 1)
-        own = np.maximum(counts - DISCOUNT, 0) / total[before]
-        left = np.maximum(1 - by_first_word(own), 1e-6)
-        self.pair_loss = -np.log(own + left[before] * self.share[now])
-        self.left_loss, self.share_loss = -np.log(left), -np.log(self.share)
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the pairs ``keys`` stand among the frequent ones, and whether they do."""
+        if not len(self.pairs):
+            return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        return at, self.pairs[at] == keys
 
     def losses(self, keys: np.ndarray) -> np.ndarray:
-        """The loss of each token under the background and the target model."""
+        """The loss of each pair of frequent words under the background and the target model, as far as it is held here."""
         out = self.left_loss[keys >> 32] + self.share_loss[keys & 0xFFFFFFFF]
-        if len(self.pairs):
-            at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-            known = self.pairs[at] == keys
-            out[known] = self.pair_loss[at[known]]
+        at, known = self.find(keys)
+        out[known] += self.pair_loss[at[known]]
         return out
 
+    def known_losses(self, before: np.ndarray, now: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The losses as far as they are held here; token, word before and word of what ``others`` may add."""
+        often = (before >= 0) & (now >= 0)
+        out = np.where(before[:, None] >= 0, self.left_loss[np.maximum(before, 0)], 0)
+        out += self.share_loss[np.where(now >= 0, now, self.unknown)]
+        at, known = self.find(before << 32 | now)
+        known &= often
+        out[known] += self.pair_loss[at[known]]
+        pair, first, second = np.flatnonzero(~known), np.flatnonzero(before < 0), np.flatnonzero(now < 0)
+        token = np.concatenate([pair, first, second])
+        order = np.argsort(token, kind="stable")
+        return out, [token[order], np.concatenate([before[pair], before[first], np.full(len(second), NONE)])[order],
+                     np.concatenate([now[pair], np.full(len(first), NONE), now[second]])[order]]
+
+
+def _word_values(words: DataFrame, pairs: DataFrame, totals: list[int], distinct: int) -> DataFrame:
+    """For each side: the count of each word as a first word, what it leaves to unseen pairs, and its share of all tokens."""
+    followed = pairs.groupBy(F.col("before").alias("word")).agg(
+        *(F.sum(side).alias(f"{side}_pairs") for side in SIDES), *(F.count_if(F.col(side) > 0).alias(f"{side}_kinds") for side in SIDES))
+    both = words.join(followed, "word", "left").na.fill(0)
+    columns = []
+    for side, total in zip(SIDES, totals):
+        # The start of a text is no token, but words follow it.
+        count = F.greatest(side, f"{side}_pairs", F.lit(1))
+        left = F.greatest(1 - (F.col(f"{side}_pairs") - DISCOUNT * F.col(f"{side}_kinds")) / count, F.lit(1e-6))
+        columns += [count.alias(f"{side}_count"), left.alias(f"{side}_left"),
+                    ((F.col(side) + 1) / F.lit(float(total + distinct + 1))).alias(f"{side}_share")]
+    return both.select("word", *columns)
+
+
+def _pair_losses(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """What the loss of each pair adds to that of an unseen pair of the same words."""
+    def with_values(rows: DataFrame, column: str, names: list[str]) -> DataFrame:
+        own = values.select(F.col("word").alias(column), *(f"{side}_{name}" for side in SIDES for name in names))
+        often = F.col(column) >= 0
+        return rows.where(often).join(F.broadcast(own.where(often)), column).unionByName(rows.where(~often).join(own.where(~often), column))
+
+    found = with_values(with_values(pairs, "now", ["share"]), "before", ["count", "left"])
+
+    def loss(side: str) -> Column:
+        unseen = F.col(f"{side}_left") * F.col(f"{side}_share")
+        return -F.log1p(F.greatest(F.col(side) - DISCOUNT, F.lit(0)) / F.col(f"{side}_count") / unseen)
+
+    return found.select("before", "now", *(loss(side).alias(side) for side in SIDES))
+
 
 def train(docs: DataFrame, target: Column, text_col: str = "text", words: int = WORDS, pairs: int = PAIRS) -> BigramModel:
     """Count all of ``docs``; rows for which ``target`` holds make up the target model."""
+    spark = docs.sparkSession
     texts = docs.select(F.coalesce(target, F.lit(False)).alias("target"), F.col(text_col).alias("text")).where("text is not null")
-    context = docs.sparkSession.sparkContext
+    of_words = saved(_counts(texts, ["word"], lambda: lambda found: [found.code.view(np.int64)]), "word-counts")
+    *totals, distinct = (n or 0 for n in of_words.agg(*(F.sum(side) for side in SIDES), F.count("*")).first())
+    n = F.col("background") + F.col("target")
+    often = n >= sum(totals) / words
+    codes, *counts = _columns(of_words.where(often), "word", *SIDES)
+    model = BigramModel(codes)
+    shared = spark.sparkContext.broadcast(model)
+    of_pairs = saved(_counts(texts, ["before", "now"], lambda: shared.value.pair_keys()), "pair-counts")
+
+    numbered = spark.createDataFrame(pa.table({"word": np.append(np.searchsorted(model.words, codes), model.unknown),
+                                               **{side: np.append(c, 0) for side, c in zip(SIDES, counts)}}))
+    rare = of_words.where(~often).withColumn("word", F.col("word").bitwiseOR(F.lit(RARE)))
+    values = saved(_word_values(numbered.unionByName(rare), of_pairs, totals, distinct), "word-values")
+    number, *held = _columns(values.where("word >= 0"), "word", *(f"{side}_{name}" for name in ("left", "share") for side in SIDES))
+    order = np.argsort(number)
+    model.left_loss, model.share_loss = (-np.log(np.column_stack(held[i:i + 2])[order]) for i in (0, 2))
 
-    def frequent(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-        kept = counts.where(F.col("background") + F.col("target") >= least).toArrow()
-        return kept["key"].to_numpy(), np.column_stack([kept["background"].to_numpy(), kept["target"].to_numpy()])
-
-    of_words = saved(_counts(texts, lambda: lambda found: found.code.view(np.int64)), "word-counts")
-    totals = np.array([n or 0 for n in of_words.agg(F.sum("background"), F.sum("target")).first()])
-    model = BigramModel(*frequent(of_words, totals.sum() / words), totals)
-    shared = context.broadcast(model)
     # Every token ends one pair, so there are as many pairs as tokens.
-    model.learn_pairs(*frequent(_counts(texts, lambda: shared.value.pair_keys()), totals.sum() / pairs))
+    frequent = (n >= sum(totals) / pairs) & (F.col("before") >= 0) & (F.col("now") >= 0)
+    before, now, *losses = _columns(_pair_losses(of_pairs.where(frequent), values), "before", "now", *SIDES)
+    keys = before << 32 | now
+    order = np.argsort(keys)
+    model.pairs, model.pair_loss = keys[order], np.column_stack(losses)[order]
+
+    alone = values.where("word < 0")
+    never = model.share_loss[model.unknown]
+    model.others = _pair_losses(of_pairs.where(~frequent), values).unionByName(
+        alone.select(F.col("word").alias("before"), F.lit(NONE).cast("long").alias("now"),
+                     *((-F.log(f"{side}_left")).alias(side) for side in SIDES))).unionByName(
+        alone.select(F.lit(NONE).cast("long").alias("before"), F.col("word").alias("now"),
+                     *((-F.log(f"{side}_share") - float(never[i])).alias(side) for i, side in enumerate(SIDES))))
     return model
 
 
@@ -147,20 +217,35 @@ def score(docs: DataFrame, model: BigramModel, text_col: str = "text", keep: lis
     """The ``keep`` columns, ``n_tokens``, both mean losses and ``score``, their difference."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def start():
+    def run(batches):
         keys = shared.value.pair_keys()
-
-        def compute(column: pa.Array) -> list:
-            words = find_words(*text_bytes(column), WORD_BYTES)
-            size = np.diff(words.first)
-            losses = shared.value.losses(keys(words))
-            background, target = (row_sums(losses[:, i], words.first) / np.maximum(size, 1) for i in range(2))
-            return [size, target, background, background - target]
-
-        return compute
-
-    return map_texts(docs, text_col, ["doc_id"] if keep is None else keep,
-                     "n_tokens long, target_loss double, background_loss double, score double", start)
+        for batch in batches:
+            for piece in pieces(batch, 1):
+                words = find_words(*text_bytes(piece.column(1)), WORD_BYTES)
+                losses, (token, before, now) = shared.value.known_losses(*keys(words))
+                asked = pa.StructArray.from_arrays([pa.array(before), pa.array(now)], ["before", "now"])
+                yield pa.RecordBatch.from_arrays(
+                    [piece.column(0), pa.array(np.diff(words.first)), *(pa.array(row_sums(losses[:, i], words.first)) for i in range(2)),
+                     list_array(asked, np.searchsorted(token, words.first))], ["version", "n", "known_background", "known_target", "asked"])
+
+    # Equal texts have equal scores, so their tokens are summed up together.
+    text = F.coalesce(docs[text_col], F.lit(""))
+    found = docs.select(F.xxhash64(text).alias("version"), text.alias("text")).mapInArrow(
+        run, "version long, n long, known_background double, known_target double, asked array<struct<before: long, now: long>>")
+    rows = found.select("version", "n", "known_background", "known_target", F.posexplode_outer("asked").alias("place", "pair"))
+    first = F.coalesce("place", F.lit(0)) == 0
+    # A text that asks for nothing goes by its own hash, so that such texts spread.
+    rows = rows.select("version", F.coalesce("pair.before", "version").alias("before"), F.coalesce("pair.now", F.lit(NONE - 1)).alias("now"),
+                       *(F.when(first, F.col(c)).alias(c) for c in ("n", "known_background", "known_target")))
+    sums = rows.join(model.others, ["before", "now"], "left").groupBy("version").agg(
+        F.count("n").alias("copies"), F.sum("n").alias("n"),
+        *((F.coalesce(F.sum(f"known_{side}"), F.lit(0.0)) + F.coalesce(F.sum(side), F.lit(0.0))).alias(side) for side in SIDES))
+    means = sums.select("version", (F.col("n") / F.col("copies")).cast("long").alias("n_tokens"),
+                        *((F.col(side) / F.greatest("n", F.lit(1))).alias(f"{side}_loss") for side in reversed(SIDES)))
+    kept = ["doc_id"] if keep is None else keep
+    own = docs.select(*(docs[c].alias(f"kept_{i}") for i, c in enumerate(kept)), F.xxhash64(text).alias("version"))
+    return own.join(means, "version").select(*(F.col(f"kept_{i}").alias(c) for i, c in enumerate(kept)), "n_tokens", "target_loss", "background_loss",
+                                             (F.col("background_loss") - F.col("target_loss")).alias("score"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ The texts are made up for the tests.
 """
 
 import base64
+import collections
 import hashlib
 import os
 import random
@@ -307,3 +308,40 @@ def test_likeness_prefers_target_documents(spark):
     for before in (0, 5, model.unknown):
         assert np.exp(-model.losses(before << 32 | every)).sum(axis=0) == pytest.approx([1, 1], abs=1e-6)
     assert lm_scoring.score(docs.limit(0), lm_scoring.train(docs.limit(0), F.col("good"))).count() == 0
+
+
+@pytest.mark.parametrize("held", [1, 40])
+def test_likeness_counts_rare_words_and_pairs(spark, held):
+    draw = random.Random(13)
+    common, rare = prose(draw, 30).split(), prose(draw, 300).split()
+    rows = [(i, " ".join(draw.choices(common * 20 + rare, k=40)), i % 3 == 0) for i in range(150)]
+    docs = spark.createDataFrame(rows + rows[:2] + [(-1, None, None), (-2, "", False), (-3, "never seen", False)],
+                                 "doc_id long, text string, good boolean")
+    seen = docs.where("doc_id >= 0 and doc_id < 120")
+    # Pairs counted one by one.
+    texts = [(t.split(), good) for i, t, good in rows + rows[:2] if i < 120]
+    single, pair = ([collections.Counter(), collections.Counter()] for _ in range(2))
+    for text, good in texts:
+        single[good].update(text)
+        pair[good].update(zip([None, *text], text))
+    every = len(single[0] | single[1])
+    follow = [collections.defaultdict(list), collections.defaultdict(list)]
+    for side in (0, 1):
+        for (before, _), n in pair[side].items():
+            follow[side][before].append(n)
+
+    def loss(side, before, now):
+        after = follow[side][before]
+        total = max(single[side][before], sum(after), 1)
+        left = max(1 - sum(n - 0.75 for n in after) / total, 1e-6)
+        share = (single[side][now] + 1) / (single[side].total() + every + 1)
+        return -np.log(max(pair[side][before, now] - 0.75, 0) / total + left * share)
+
+    found = lm_scoring.score(docs, lm_scoring.train(seen, F.col("good"), words=held, pairs=held)).collect()
+    assert len(found) == docs.count()
+    texts = {i: t for i, t, _ in rows} | {-1: "", -2: "", -3: "never seen"}
+    for row in found:
+        words = texts[row["doc_id"]].split()
+        want = [np.mean([loss(side, *p) for p in zip([None, *words], words)] or [0]) for side in (0, 1)]
+        assert row["n_tokens"] == len(words)
+        assert [row["background_loss"], row["target_loss"]] == pytest.approx(want, abs=1e-9)
