@@ -33,7 +33,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut lines that match an earlier line of the corpus; documents that lose every word go."""
     bound_batches(spark)
     shorter = line_dedup.remove_later_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return shorter.where(F.col("text").rlike(r"\S"))
+    return shorter.where(F.col("text").rlike(r"[0-9A-Za-z]|[^\x00-\x7F]"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,7 +14,10 @@ the ones before left open.  What every task gets for that are tables of fixed si
 indexed by bits of a hash, that may let a line through in vain but never hold one back.
 
 * Lines are ordered by document id, then by their place in the text.
-* Lines of fewer than ``LEAST_WORDS`` different words always stay.
+* Lines without words always stay.  Sets of few words match only equal ones, which their
+  digests tell, so they take no part in the search.
+* Scripts that put no blanks between words, such as Chinese, Japanese and Thai, count by
+  runs of ``RUN`` characters, one from each character on.
 * Null and empty texts have no lines to lose.  Rows with the same id and text count as one
   document, and rows with a null id are left as they are.
 * Words are compared by 32 bits of a hash.
@@ -31,12 +34,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.components import saved
-from encore.llm.text_bytes import (byte_table, find_words, list_array, mix, pieces, plain_name, text_bytes,
+from encore.llm.text_bytes import (byte_table, find_words, list_array, mix, pieces, plain_name, span_hash, text_bytes,
                                    with_own_names, with_plain_names)
 
 SIMILARITY = 0.8
-LEAST_WORDS = 5
+RUN = 3
 WORD_BYTES = byte_table([*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
+# By the first two bytes of a character: Thai, Lao and Tibetan; Burmese; Khmer; kana; Chinese characters; wide forms.
+UNSPACED = np.zeros(1 << 16, bool)
+for _from, _to in ((0xE00, 0x1000), (0x1000, 0x1080), (0x1780, 0x1800), (0x3000, 0x3100), (0x3400, 0xA000), (0xF900, 0xFB00),
+                   (0xFF00, 0xFFC0), (0x20000, 0x32400)):
+    UNSPACED[[int.from_bytes(chr(c).encode()[:2], "big") for c in range(_from, _to, 64)]] = True
 # Bits of a hash that index the tables for all tasks.
 SLOT_BITS = 22
 # Lines that share a word meet in cells of about twice as many; a group of cells is one task's work.
@@ -54,7 +62,7 @@ ENTRY = np.dtype([("cell", "<u4"), ("low", "<i8"), ("outline", "<u8", 2), ("doc"
 
 
 class Lines(NamedTuple):
-    """Lines with enough words; the words of line i are ``words[first[i]:first[i + 1]]``, rarest first."""
+    """Lines with words; the words of line i are ``words[first[i]:first[i + 1]]``, rarest first."""
 
     row: np.ndarray
     line: np.ndarray
@@ -69,17 +77,42 @@ def _slot(codes: np.ndarray) -> np.ndarray:
     return (codes >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
 
 
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of words before each row (one more entry than rows), and the hash of each word."""
+    at = np.flatnonzero(data[:-1] >= 0xE0)
+    at = at[UNSPACED[data[at].astype(np.int32) << 8 | data[at + 1]]]
+    if not len(at):
+        found = find_words(data, offsets, WORD_BYTES)
+        return found.first, found.code
+    end = at + np.where(data[at] >= 0xF0, 4, 3)
+    spaced = data.copy()
+    for i in range(4):
+        spaced[at[at + i < end] + i] = 32
+    found = find_words(spaced, offsets, WORD_BYTES)
+    row = np.searchsorted(offsets, at, "right")
+    begins = np.flatnonzero(np.append(True, (at[1:] != end[:-1]) | (row[1:] != row[:-1])))
+    size = np.diff(np.append(begins, len(at)))
+    begin, last = np.repeat(begins, size), np.repeat(begins + size - 1, size)
+    # A stretch shorter than a run counts as a whole.
+    place = np.arange(len(at))
+    place = place[(place + RUN - 1 <= last) | (place == begin)]
+    code = span_hash(data, at[place], end[np.minimum(place + RUN - 1, last[place])])
+    start = np.concatenate([found.start, at[place]])
+    order = np.argsort(start, kind="stable")
+    return np.searchsorted(start[order], offsets), np.concatenate([found.code, code])[order]
+
+
 def _lines(data: np.ndarray, offsets: np.ndarray, rarity: np.ndarray) -> Lines:
     starts = np.union1d(np.flatnonzero(data == 10) + 1, offsets)
     starts = starts[starts < len(data)]
-    found = find_words(data, np.append(starts, len(data)), WORD_BYTES)
-    enough = np.flatnonzero(np.diff(found.first) >= LEAST_WORDS)
+    first_word, codes = _words(data, np.append(starts, len(data)))
+    filled = np.flatnonzero(np.diff(first_word))
     row_line = np.searchsorted(starts, offsets)
     parts = []
-    for at in range(0, len(enough), _LINES):
-        chosen = enough[at:at + _LINES]
-        count = np.diff(found.first)[chosen]
-        code = found.code[np.repeat(found.first[chosen] - np.cumsum(count) + count, count) + np.arange(count.sum())]
+    for at in range(0, len(filled), _LINES):
+        chosen = filled[at:at + _LINES]
+        count = np.diff(first_word)[chosen]
+        code = codes[np.repeat(first_word[chosen] - np.cumsum(count) + count, count) + np.arange(count.sum())]
         # One number sorts by line, then by rarity, then by word.
         key = (np.repeat(np.arange(len(chosen), dtype=np.uint64), count) << np.uint64(40)
                | rarity[_slot(code)].astype(np.uint64) << np.uint64(32) | code & np.uint64(0xFFFFFFFF))
@@ -91,10 +124,7 @@ def _lines(data: np.ndarray, offsets: np.ndarray, rarity: np.ndarray) -> Lines:
         high, low = (np.add.reduceat(mix(word * np.uint64(odd) + np.uint64(1)), first[:-1])
                      for odd in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F))
         row = np.searchsorted(row_line, chosen, "right") - 1
-        kept = np.diff(first) >= LEAST_WORDS
-        sizes = np.diff(first)[kept]
-        parts.append((row[kept], (chosen - row_line[row])[kept], high[kept].view(np.int64), low[kept].view(np.int64),
-                      lone[kept], sizes, word[np.repeat(kept, np.diff(first))].astype(np.uint32)))
+        parts.append((row, chosen - row_line[row], high.view(np.int64), low.view(np.int64), lone, np.diff(first), word.astype(np.uint32)))
     kinds = [np.int64, np.int64, np.int64, np.int64, np.int32, np.int64, np.uint32]
     columns = [np.concatenate([*(p[i] for p in parts), np.zeros(0, kind)]).astype(kind) for i, kind in enumerate(kinds)]
     return Lines(*columns[:5], np.concatenate([[0], np.cumsum(columns[5])]), columns[6])
@@ -115,7 +145,8 @@ def _prefixes(lines: Lines, similarity: float) -> tuple[np.ndarray, np.ndarray,
     """Line, place in the line and hash of each prefix word that other lines can share."""
     size = np.diff(lines.first)
     end = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
-    count = np.maximum(end - lines.lone, 0)
+    # A set that is too small to match one with another word matches only equal ones.
+    count = np.where(size >= similarity * (size + 1) - 1e-9, np.maximum(end - lines.lone, 0), 0)
     line = np.repeat(np.arange(len(size)), count)
     place = np.arange(len(line)) - np.repeat(np.cumsum(count) - count, count) + lines.lone[line]
     return line, place, mix(lines.words[lines.first[line] + place].astype(np.uint64) + np.uint64(1))
@@ -173,7 +204,7 @@ def _slot_counts(texts: DataFrame, codes: Callable[[np.ndarray, np.ndarray], np.
 
 def _rarity(texts: DataFrame) -> np.ndarray:
     """For every slot, the rounded logarithm of how many words have it; 0 for one word."""
-    counts = _slot_counts(texts, lambda data, offsets: find_words(data, offsets, WORD_BYTES).code)
+    counts = _slot_counts(texts, lambda data, offsets: _words(data, offsets)[1])
     return np.minimum(np.ceil(2 * np.log2(np.maximum(counts, 1))), 127).astype(np.uint8)
 
 

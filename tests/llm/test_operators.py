@@ -186,7 +186,7 @@ def test_lines_match_brute_force(spark):
     for i, text in enumerate(docs):
         for k, line in enumerate((text or "").split("\n")):
             words = set(word.findall(line.lower() if line.isascii() else re.sub("[A-Z]", lambda m: m[0].lower(), line)))
-            if len(words) < line_dedup.LEAST_WORDS:
+            if not words:
                 continue
             if any(len(words & s) >= 0.8 * len(words | s) for s in seen):
                 want.add((i, k))
@@ -202,6 +202,16 @@ def test_lines_match_brute_force(spark):
     assert line_dedup.later_matches(empty(spark)).count() == 0
 
 
+def test_short_lines_and_lines_without_blanks_match(spark):
+    draw = random.Random(14)
+    for first, last in ((0x4E00, 0x9FA5), (0x3041, 0x3096), (0x0E01, 0x0E2E), (0x20000, 0x20100)):
+        long, other = ("".join(chr(draw.randint(first, last)) for _ in range(60)) for _ in range(2))
+        docs = [f"All rights reserved.\n{long}\n--\n{long[:2]}", other, f"all rights, reserved\n{long[:30]}x{long[31:]}\n--\n{other[::-1]}\n{long[:2]}",
+                "rights reserved", long]
+        found = line_dedup.later_matches(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"))
+        assert {(r["doc"], r["line"]) for r in found.collect()} == {(2, 0), (2, 1), (2, 4), (4, 0)}
+
+
 def test_repeated_passages_survive_shifts(spark):
     draw = random.Random(8)
 
