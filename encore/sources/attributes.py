@@ -42,26 +42,16 @@ def parse_attributes(attributes: DataFrame) -> DataFrame:
         declared_type(raw_type_token(line)).alias("declared_type"))
 
 
-def table_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(set_name, position, table_column, table_type) from each table's schema.
-
-    Only schemas are read (Parquet footers), never the rows.
-    """
-    rows = []
-    for set_name, table in FEATURE_SET_TABLES.items():
-        schema = spark.read.parquet(table_path(data_dir, table)).schema
-        for i, field in enumerate(schema.fields, start=1):
-            rows.append((set_name, i, field.name, field.dataType.simpleString()))
-    schema = T.StructType([T.StructField("set_name", T.StringType()), T.StructField("position", T.IntegerType()),
-                           T.StructField("table_column", T.StringType()), T.StructField("table_type", T.StringType())])
-    return spark.createDataFrame(rows, schema)
+def column_list(spark: SparkSession, schemas: dict[str, T.StructType]) -> DataFrame:
+    """(set_name, position, table_column, table_type) from the schema of each set's table."""
+    rows = [(set_name, i, field.name, field.dataType.simpleString())
+            for set_name, schema in schemas.items() for i, field in enumerate(schema.fields, start=1)]
+    return spark.createDataFrame(rows, "set_name string, position int, table_column string, table_type string")
 
 
-def validate_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_lines(attributes: DataFrame, columns: DataFrame) -> DataFrame:
     """One row per attribute line with the matching table column and a verdict."""
-    attrs = parse_attributes(read_table(spark, data_dir, "feature_attributes"))
-    cols = table_columns(spark, data_dir)
-    joined = attrs.join(cols, ["set_name", "position"], "left")
+    joined = parse_attributes(attributes).join(columns, ["set_name", "position"], "left")
     matches = F.coalesce(
         (F.lower(F.col("attr_name")) == F.lower(F.col("table_column")))
         & (F.col("declared_type") == F.col("table_type")), F.lit(False))
@@ -69,22 +59,32 @@ def validate_sets(spark: SparkSession, data_dir: str) -> DataFrame:
                          matches.alias("matches"))
 
 
+def validate_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``match_lines`` for the stored feature tables, of which only the schemas are read."""
+    schemas = {name: spark.read.parquet(table_path(data_dir, table)).schema for name, table in FEATURE_SET_TABLES.items()}
+    return match_lines(read_table(spark, data_dir, "feature_attributes"), column_list(spark, schemas))
+
+
 class InvalidFeatureSet(ValueError):
     """A feature table does not match its attribute lines."""
 
 
-def feature_schema(spark: SparkSession, data_dir: str, set_name: str) -> T.StructType:
-    """The schema the attribute lines declare, after checking it against the table."""
-    checks = validate_sets(spark, data_dir).where(F.col("set_name") == set_name).orderBy("position").collect()
-    if not checks:
+def checked_schema(checks: DataFrame, set_name: str, columns: int) -> T.StructType:
+    """The schema that attribute lines declare, in the order of their table of ``columns`` columns; a mismatch is refused."""
+    lines = checks.where(F.col("set_name") == set_name).orderBy("position").collect()
+    if not lines:
         raise InvalidFeatureSet(f"no attribute lines for feature set {set_name!r}")
-    bad = [r for r in checks if not r["matches"]]
-    table = spark.read.parquet(table_path(data_dir, FEATURE_SET_TABLES[set_name])).schema
-    if bad or len(table.fields) != len(checks):
-        raise InvalidFeatureSet(f"feature set {set_name!r} does not match its attribute lines: "
-                                f"{[r['position'] for r in bad]} (table has {len(table.fields)} columns)")
+    bad = [r["position"] for r in lines if not r["matches"]]
+    if bad or columns != len(lines):
+        raise InvalidFeatureSet(f"feature set {set_name!r} does not match its attribute lines: {bad} (table has {columns} columns)")
     kinds = {"double": T.DoubleType(), "string": T.StringType()}
-    return T.StructType([T.StructField(r["table_column"], kinds[r["declared_type"]]) for r in checks])
+    return T.StructType([T.StructField(r["table_column"], kinds[r["declared_type"]]) for r in lines])
+
+
+def feature_schema(spark: SparkSession, data_dir: str, set_name: str) -> T.StructType:
+    """The schema the attribute lines declare, after checking it against the table."""
+    columns = len(spark.read.parquet(table_path(data_dir, FEATURE_SET_TABLES[set_name])).columns)
+    return checked_schema(validate_sets(spark, data_dir), set_name, columns)
 
 
 def load_feature_set(spark: SparkSession, data_dir: str, set_name: str) -> DataFrame:
