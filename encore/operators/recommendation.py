@@ -9,15 +9,14 @@ Spark ML.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.operators.factor_search import best_songs
 from encore.operators.ranking import global_index, positions_within
 
 # Global song ranks up to this depth are broadcast when looking songs up by rank.
 HEAD_RANKS = 100_000
-# Candidates per block when renumbering a user's candidate list.
-CANDIDATE_BLOCK = 1024
 # Ratings that one block of the factorization holds, and the fewest blocks.
 RATINGS_PER_BLOCK = 2_000_000
 LEAST_BLOCKS = 10
@@ -71,7 +70,14 @@ def relevant_items(split_df: DataFrame, user: str = "user_id", item: str = "song
 
 
 def popularity_top_k(split_df: DataFrame, k: int = 10, rank_block: int = 4096) -> DataFrame:
-    """For each user with test rows, the k most-played training songs they have not played.
+    """For each user with test rows, the k most-played training songs they have not played."""
+    train = split_df.where(F.col("split") == "train")
+    test_users = split_df.where(F.col("split") == "test").select("user_id").distinct()
+    return most_played_unplayed(train, test_users, k, rank_block)
+
+
+def most_played_unplayed(plays: DataFrame, users: DataFrame, k: int = 10, rank_block: int = 4096) -> DataFrame:
+    """For each of the distinct ``users``, the k songs with most ``plays`` among those they have no row for.
 
     Songs are ranked once globally (score desc, song_id).  For a user whose
     training songs have global ranks e_1 < e_2 < ..., the j-th unplayed song
@@ -80,18 +86,16 @@ def popularity_top_k(split_df: DataFrame, k: int = 10, rank_block: int = 4096) -
     numbering, without listing candidate songs per user or capping how many
     songs a user may have played.
     """
-    train = split_df.where(F.col("split") == "train")
-    scores = train.groupBy("song_id").agg(F.sum("plays").cast("bigint").alias("score"))
+    scores = plays.groupBy("song_id").agg(F.sum("plays").cast("bigint").alias("score"))
     ranked = global_index(scores, [F.desc("score"), F.asc("song_id")], "_r").withColumn("rank_g", F.col("_r") + 1)
     ranked = ranked.select("song_id", "score", "rank_g")
-    played = train.select("user_id", "song_id").join(ranked.select("song_id", "rank_g"), "song_id")
+    played = plays.join(users, "user_id", "left_semi").select("user_id", "song_id").join(ranked.select("song_id", "rank_g"), "song_id")
     numbered = positions_within(played, ["user_id"], [F.col("rank_g")], F.floor(F.col("rank_g") / rank_block),
                                 "_i", "_c")
     gaps = (numbered.select("user_id", (F.col("rank_g") - F.col("_i")).alias("d")).where(F.col("d") < k)
             .groupBy("user_id", "d").agg(F.count(F.lit(1)).alias("cnt")))
     per_user = gaps.groupBy("user_id").agg(F.collect_list(F.struct("d", "cnt")).alias("gaps"))
-    test_users = split_df.where(F.col("split") == "test").select("user_id").distinct()
-    slots = test_users.join(per_user, "user_id", "left").select(
+    slots = users.join(per_user, "user_id", "left").select(
         "user_id", F.coalesce("gaps", F.array().cast("array<struct<d:bigint,cnt:bigint>>")).alias("gaps"),
         F.explode(F.sequence(F.lit(1), F.lit(k))).alias("rank"))
     shift = F.aggregate(F.filter("gaps", lambda g: g["d"] < F.col("rank")), F.lit(0).cast("bigint"),
@@ -157,44 +161,9 @@ def score_pairs(model: ALSModel, pairs: DataFrame) -> DataFrame:
     return model.transform(pairs)
 
 
-def top_k_for(model: ALSModel, users: DataFrame, k: int) -> DataFrame:
-    """(user_index, rank, song_index, score) for the k best songs of each user."""
-    recs = model.recommendForUserSubset(users.select("user_index"), k)
-    return recs.select("user_index", F.posexplode("recommendations").alias("pos", "r")).select(
-        "user_index", (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("r.song_index").alias("song_index"), F.col("r.rating").alias("score"))
-
-
-def rank_by_score(lists: DataFrame) -> DataFrame:
-    """``lists`` with ``rank`` counted anew per user: best score first, equal scores by song_id."""
-    order = Window.partitionBy("user_id").orderBy(F.desc("score"), "song_id")
-    return lists.withColumn("rank", F.row_number().over(order))
-
-
-def top_k_unseen(model: ALSModel, users: DataFrame, train: DataFrame, k: int = 10) -> DataFrame:
-    """The k best songs of each user among songs absent from the user's training rows.
-
-    A user with t training songs needs at most k + t candidates.  Users are
-    grouped by that need rounded up to a power of two, and each group is
-    scored once with a candidate list of its size, so no user's list is cut
-    short and light users are not scored against long lists.
-    """
-    seen = train.groupBy("user_index").agg(F.count(F.lit(1)).alias("_t"))
-    need = users.select("user_index").distinct().join(seen, "user_index", "left").select(
-        "user_index", F.pow(F.lit(2), F.ceil(F.log2(F.lit(k) + F.coalesce("_t", F.lit(0))))).cast("int").alias("_k"))
-    # One small value per power of two.
-    sizes = sorted(r["_k"] for r in need.select("_k").distinct().collect())
-    parts = None
-    for size in sizes:
-        group = need.where(F.col("_k") == size)
-        part = top_k_for(model, group, size)
-        parts = part if parts is None else parts.unionByName(part)
-    if parts is None:
-        return users.sparkSession.createDataFrame([], "user_index int, rank int, song_index int, score float")
-    unseen = parts.join(train.select("user_index", "song_index"), ["user_index", "song_index"], "left_anti")
-    # Candidates keep the model's order (rank); renumbering the unseen ones in
-    # blocks of that order spreads a user with a long list over many tasks.
-    ordered = positions_within(unseen, ["user_index"], [F.col("rank")], F.floor(F.col("rank") / CANDIDATE_BLOCK),
-                               "_new_rank", "_n")
-    return ordered.where(F.col("_new_rank") <= k).select(
-        "user_index", F.col("_new_rank").cast("int").alias("rank"), "song_index", "score")
+def top_songs(model: ALSModel, users: DataFrame, songs: DataFrame, k: int, played: DataFrame | None = None) -> DataFrame:
+    """(user_index, rank, song_id, score): the k best songs of each of ``users``, without their ``played`` ones if given."""
+    wanted = model.userFactors.select(F.col("id").alias("user_index"), F.col("features").alias("factors")).join(
+        users.select("user_index").distinct(), "user_index", "left_semi")
+    known = model.itemFactors.select(F.col("id").alias("song_index"), F.col("features").alias("factors")).join(songs, "song_index")
+    return best_songs(wanted, known, k, played)

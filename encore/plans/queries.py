@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from encore.functions import clip_text, strip_quotes
 from encore.operators import (catalog, cleaning, evaluation, features, profiling,
                               recommendation, sampling, snapshots, sql_views)
+from encore.operators import similar_songs as similarity
 from encore.plans import classifier, snapshot_job
 from encore.plans import cleaning as cleaning_job
 from encore.plans import recommender
@@ -462,6 +463,16 @@ def als_unseen_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.ranking_metrics(recommendation.align(recs, recommendation.relevant_items(inp.repaired)))
 
 
+def similar_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every song the ten songs that share most of its listeners, as 'also played' lists."""
+    return similarity.similar_songs(recommender.inputs(spark, data_dir).pruned)
+
+
+def recommend_all_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unplayed songs for every listener: by the model where it knows them, else the most played."""
+    return recommender.run_all(spark, data_dir, fresh_dir(spark, "recommend-all"))
+
+
 def recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the whole recommender job and returns its metrics table."""
     return recommender.run(spark, data_dir, fresh_dir(spark, "recommender"))["metrics"]

@@ -108,6 +108,11 @@ def _empty(inp: RecommenderInputs, schema: str) -> DataFrame:
     return inp.pruned.sparkSession.createDataFrame([], schema)
 
 
+def named(lists: DataFrame, inp: RecommenderInputs) -> DataFrame:
+    """Lists by user_id."""
+    return lists.join(inp.users, "user_index").select("user_id", "rank", "song_id", "score")
+
+
 def factors(model: ALSModel | None, inp: RecommenderInputs) -> DataFrame:
     return _empty(inp, FACTORS_SCHEMA) if model is None else rec.factors(model, inp.users, inp.songs)
 
@@ -131,8 +136,7 @@ def recommend_selected(model: ALSModel, inp: RecommenderInputs) -> DataFrame:
     selected = rec.users_matching(inp.users, USER_PATTERN)
     trained = train_rows(inp).select("user_index").distinct()
     users = selected.join(trained, "user_index", "left_semi")
-    top = rec.top_k_for(model, users, TOP_K).join(inp.users, "user_index").join(inp.songs, "song_index")
-    return rec.rank_by_score(top).select("user_id", "rank", "song_id", "score")
+    return named(rec.top_songs(model, users, inp.songs, TOP_K), inp)
 
 
 def recommend_unseen(model: ALSModel, inp: RecommenderInputs) -> DataFrame:
@@ -142,9 +146,32 @@ def recommend_unseen(model: ALSModel, inp: RecommenderInputs) -> DataFrame:
     train = train_rows(inp)
     users = test_rows(inp).select("user_index").distinct().join(
         train.select("user_index").distinct(), "user_index", "left_semi")
-    top = rec.top_k_unseen(model, users, train.select("user_index", "song_index"), TOP_K)
-    return (top.join(inp.users, "user_index").join(inp.songs, "song_index")
-            .select("user_id", "rank", "song_id", "score"))
+    return named(rec.top_songs(model, users, inp.songs, TOP_K, train.select("user_index", "song_index")), inp)
+
+
+def recommend_all(clean: DataFrame) -> DataFrame:
+    """Ten songs without a row in ``clean`` for every listener, with their ``source``.
+
+    Listeners who are left after pruning get the best pruned songs of a model fitted to all
+    pruned rows (``model``); for the others it knows nothing, so they get the songs with most plays (``popular``).
+    """
+    inp = from_pruned(durable(rec.prune(clean, USER_THRESHOLD, SONG_THRESHOLD)))
+    ratings = inp.pruned.count()
+    every = clean.select("user_id").distinct()
+    others = every.join(inp.users, "user_id", "left_anti") if ratings else every
+    lists = rec.most_played_unplayed(clean, others, TOP_K).withColumn("source", F.lit("popular"))
+    if ratings:
+        model = rec.fit_als(inp.encoded, blocks=rec.block_count(ratings))
+        played = indexed(clean.select("user_id", "song_id"), inp.users, inp.songs)
+        best = named(rec.top_songs(model, inp.users, inp.songs, TOP_K, played), inp).withColumn("source", F.lit("model"))
+        lists = best.unionByName(lists)
+    return lists.select("user_id", "rank", "song_id", "source", F.col("score").cast("double").alias("score"))
+
+
+def run_all(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write ``recommendations`` for every listener below ``out_dir``, replacing an earlier run."""
+    clean = durable(cleaning_job.plan(spark, data_dir).clean_plays)
+    return cleaning_job.write_table(recommend_all(clean), f"{out_dir}/recommendations")
 
 
 def metrics_table(scored: DataFrame, selected_recs: DataFrame, unseen_recs: DataFrame,

@@ -110,13 +110,6 @@ def test_als_scores_are_factor_dot_products_and_lists_are_ordered(spark):
         assert all((-a[1], a[2]) < (-b[1], b[2]) for a, b in zip(items_, items_[1:]))
 
 
-def test_equal_scores_are_ranked_by_song(spark):
-    rows = [("u", 1, "c", 0.5), ("u", 2, "a", 0.5), ("u", 3, "b", 0.9), ("v", 1, "z", 0.1)]
-    lists = spark.createDataFrame(rows, "user_id string, rank int, song_id string, score float")
-    ranked = recommendation.rank_by_score(lists).orderBy("user_id", "rank").collect()
-    assert [(r["rank"], r["song_id"]) for r in ranked] == [(1, "b"), (2, "a"), (3, "c"), (1, "z")]
-
-
 def test_factorization_blocks_grow_with_the_ratings():
     assert [recommendation.block_count(n) for n in (1, 20_000_000, 20_000_001)] == [10, 10, 11]
 
