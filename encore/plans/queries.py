@@ -15,6 +15,7 @@ from encore.functions import clip_text, strip_quotes
 from encore.operators import (catalog, cleaning, evaluation, features, profiling,
                               recommendation, sampling, snapshots, sql_views)
 from encore.operators import similar_songs as similarity
+from encore.operators import similar_tracks as sounds
 from encore.plans import classifier, snapshot_job
 from encore.plans import cleaning as cleaning_job
 from encore.plans import recommender
@@ -298,6 +299,12 @@ def combined_feature_correlation(spark: SparkSession, data_dir: str) -> DataFram
     return profiling.pairwise_correlation(both, MOM_FEATURES + TIMBRE_FEATURES)
 
 
+def similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every track the ten others that sound most alike, by distance between standardized features."""
+    tracks = sounds.track_means(read_table(spark, data_dir, "mom_features"), MOM_FEATURES)
+    return sounds.similar_tracks(sounds.standardized(durable(tracks), MOM_FEATURES), len(MOM_FEATURES))
+
+
 def genre_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks and share of all clean labels per genre."""
     labels = cleaning_job.plan(spark, data_dir).clean_genres
