@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.ml import Model
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import (LogisticRegression, NaiveBayes, OneVsRest,
                                        RandomForestClassifier)
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import IndexToString, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
@@ -171,3 +172,19 @@ def score_multiclass(model: Model, rows: DataFrame, genres: DataFrame) -> DataFr
     scored = model.transform(with_vectors(rows)).select("track_id", "genre", F.col("_pred").cast("int").alias("_p"))
     names = genres.select(F.col("genre_index").alias("_p"), F.col("genre").alias("predicted_genre"))
     return scored.join(F.broadcast(names), "_p", "left").select("track_id", "genre", "predicted_genre")
+
+
+def genre_pipeline(model: Model, columns: list[str], genres: list[str]) -> PipelineModel:
+    """A softmax model with the steps around it, from feature ``columns`` to the name of the genre.
+
+    ``genres`` are the names in the order of their indexes.  The pipeline can be stored, and
+    applied to any table with these columns.
+    """
+    assemble = VectorAssembler(inputCols=columns, outputCol="_vec")
+    names = IndexToString(inputCol="_pred", outputCol="predicted_genre", labels=genres)
+    return PipelineModel([assemble, model, names])
+
+
+def predict_genres(pipeline: PipelineModel, tracks: DataFrame) -> DataFrame:
+    """(track_id, predicted_genre, probability) of every row of ``tracks``, whose features must be usable."""
+    return pipeline.transform(tracks).select("track_id", "predicted_genre", F.array_max(vector_to_array("_prob")).alias("probability"))

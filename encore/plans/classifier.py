@@ -13,12 +13,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions import uniform
 from encore.operators import classification as clf
 from encore.operators import evaluation, features, sampling
+from encore.operators.similar_tracks import track_means, usable
 from encore.plans import cleaning as cleaning_job
 from encore.session import durable
 from encore.sources.attributes import load_feature_set
@@ -216,3 +218,28 @@ def run_multiclass(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
         one = evaluation.weighted_metrics(scored, "genre", "predicted_genre").select(F.lit(name).alias("model"), "*")
         report = one if report is None else report.unionByName(one)
     return write(report, f"{out_dir}/metrics")
+
+
+def fit_catalogue_model(spark: SparkSession, data_dir: str, model_dir: str) -> None:
+    """Fit the softmax model to the rebalanced training rows and store it as a pipeline, replacing an earlier one."""
+    inp = multiclass_inputs(spark, data_dir)
+    # One row per genre.
+    genres = [row["genre"] for row in inp.genres.orderBy("genre_index").collect()]
+    clf.genre_pipeline(clf.fit_softmax(inp.training), MOM_FEATURES, genres).write().overwrite().save(model_dir)
+
+
+def predict_catalogue(spark: SparkSession, data_dir: str, out_dir: str, model_dir: str | None = None) -> DataFrame:
+    """A genre for every track with usable features, labelled or not.
+
+    Uses the stored model of ``model_dir``, or fits one below ``out_dir`` if none is given.
+    Rows with an unusable feature go to ``quarantine``; the predictions are written and returned.
+    """
+    if model_dir is None:
+        model_dir = f"{out_dir}/model"
+        fit_catalogue_model(spark, data_dir, model_dir)
+    table = read_table(spark, data_dir, "mom_features")
+    cleaning_job.write_table(table.where(~usable(MOM_FEATURES)), f"{out_dir}/quarantine")
+    predicted = clf.predict_genres(PipelineModel.load(model_dir), track_means(table, MOM_FEATURES))
+    labels = cleaning_job.clean_labels(spark, data_dir).select("track_id").distinct().withColumn("labelled", F.lit(True))
+    out = predicted.join(labels, "track_id", "left").withColumn("labelled", F.coalesce("labelled", F.lit(False)))
+    return cleaning_job.write_table(out, f"{out_dir}/predictions")

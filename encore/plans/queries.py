@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions import clip_text, strip_quotes
-from encore.operators import (catalog, cleaning, evaluation, features, profiling,
+from encore.operators import (catalog, cleaning, evaluation, features, moments, profiling,
                               recommendation, sampling, snapshots, sql_views)
 from encore.operators import similar_songs as similarity
 from encore.operators import similar_tracks as sounds
@@ -577,8 +577,25 @@ def genre_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.run_multiclass(spark, data_dir, fresh_dir(spark, "genre-job"))
 
 
+def predict_catalogue_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A genre for every track with audio features, by a stored model."""
+    return classifier.predict_catalogue(spark, data_dir, fresh_dir(spark, "catalogue-genres"))
+
+
+def genre_feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and spread of each normalized feature by genre, against all other genres."""
+    rows, _ = features.normalize_rows(labelled_features(spark, data_dir), MOM_FEATURES, ["genre"])
+    return moments.separation(rows, "genre", "features", MOM_FEATURES)
+
+
 # ------------------------------------------------------------ snapshot feed
 
+def daily_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs of each day by the plays they gained, from the running totals of the feed."""
+    blocked = cleaning_job.plan(spark, data_dir).blocked
+    return snapshots.daily_chart(snapshots.play_gains(read_table(spark, data_dir, "play_updates"), blocked))
+
+
 def latest_play_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.latest_snapshots(read_table(spark, data_dir, "play_updates"))
 
@@ -615,8 +632,10 @@ def stream_daily_song_snapshots(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_new_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the feed against the clean interactions and returns the new pairs."""
     out = fresh_dir(spark, "feed-new-pairs")
-    clean = durable(cleaning_job.plan(spark, data_dir).clean_plays)
-    feed.new_pairs(spark, data_dir, clean, out, pattern="play_updates.parquet")
+    known = f"{out}/interactions"
+    clean = cleaning_job.plan(spark, data_dir).clean_plays
+    snapshot_job.create_table(clean.withColumn("updated_at", F.lit(None).cast("timestamp_ntz")), known)
+    feed.new_pairs(spark, data_dir, known, out, pattern="play_updates.parquet")
     return feed.new_pairs_table(spark, out)
 
 
