@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.session import durable
+
 
 def user_counts(interactions: DataFrame) -> DataFrame:
     """Per listener: songs played (rows) and total plays."""
@@ -92,12 +94,13 @@ def quantiles_by(df: DataFrame, group: str, value: str,
 def histogram(values: DataFrame, value: str, bins: int = 60, count_name: str = "count") -> DataFrame:
     """Equal-width histogram over [min, max]; the last bin also holds the max.
 
-    When all values are equal the range is widened by 0.5 on each side.  Only
-    the minimum and maximum come to the driver; binning and counting run on the
+    When all values are equal the range is widened by 0.5 on each side.  The
+    values are computed once, for the range and for the bins.  Only the minimum and maximum come to the driver; binning and counting run on the
     executors, and the empty bins are filled from a generated range of ``bins``
     rows.
     """
     spark = values.sparkSession
+    values = durable(values.select(value))
     stats = values.agg(F.min(value).alias("lo"), F.max(value).alias("hi")).first()
     lo, hi = stats["lo"], stats["hi"]
     if lo is None:

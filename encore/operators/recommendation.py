@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from encore.operators.factor_search import best_songs
 from encore.operators.ranking import global_index, positions_within
+from encore.session import durable
 
 # Global song ranks up to this depth are broadcast when looking songs up by rank.
 HEAD_RANKS = 100_000
@@ -35,8 +36,11 @@ def keep_frequent(df: DataFrame, key: str, threshold: int) -> DataFrame:
 
 
 def prune(df: DataFrame, user_threshold: int = 26, song_threshold: int = 26) -> DataFrame:
-    """Drop inactive users, then (counting the kept rows) unpopular songs, in one pass."""
-    active = keep_frequent(df, "user_id", user_threshold)
+    """Drop inactive users, then (counting the kept rows) unpopular songs, in one pass.
+
+    Every step reads its rows twice, to count and to filter, so they are kept in between.
+    """
+    active = durable(keep_frequent(durable(df), "user_id", user_threshold))
     return keep_frequent(active, "song_id", song_threshold)
 
 

@@ -42,7 +42,7 @@ def plan(spark: SparkSession, data_dir: str) -> CleaningPlan:
     small = log.count() <= BROADCAST_ROW_LIMIT
     unaccepted = cleaning.unaccepted_mismatches(mismatches, accepted, small)
     blocked = cleaning.blocked_songs(unaccepted)
-    clean_plays = cleaning.remove_blocked_songs(valid, blocked, small)
+    clean_plays = cleaning.ingest_triplets(cleaning.remove_blocked_songs(raw, blocked, small))[0]
     clean_genres = cleaning.clean_genres(genres, unaccepted, small)
     return CleaningPlan(raw, valid, quarantine, mismatches, accepted, unaccepted, blocked,
                         clean_plays, genres, clean_genres, small)
@@ -66,8 +66,8 @@ def run(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame
     """Run the whole cleaning job and write every stage below ``out_dir``.
 
     The small report tables are written first.  The interactions are read once
-    for the quarantine and once for the valid pairs; the clean table comes from
-    the written pairs and the written block list.
+    for the quarantine and once for the clean table: blocked songs leave before
+    the de-duplication, so their plays are never shuffled.
     """
     p = plan(spark, data_dir)
     out = {}
@@ -78,9 +78,8 @@ def run(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame
         f"{out_dir}/unaccepted_mismatches")
     blocked = cleaning.blocked_songs(out["unaccepted_mismatches"])
     out["play_quarantine"] = write_table(p.quarantine, f"{out_dir}/play_quarantine")
-    out["valid_pairs"] = write_table(p.valid_pairs, f"{out_dir}/valid_pairs")
-    out["clean_play_counts"] = write_table(
-        cleaning.remove_blocked_songs(out["valid_pairs"], blocked), f"{out_dir}/clean_play_counts")
+    allowed = cleaning.remove_blocked_songs(p.raw_plays, blocked, p.reports_small)
+    out["clean_play_counts"] = write_table(cleaning.ingest_triplets(allowed)[0], f"{out_dir}/clean_play_counts")
     out["clean_track_genres"] = write_table(
         cleaning.clean_genres(p.raw_genres, out["unaccepted_mismatches"]), f"{out_dir}/clean_track_genres")
     return out

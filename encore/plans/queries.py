@@ -375,7 +375,7 @@ def genre_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean interactions of listeners with more than 26 songs."""
-    return recommendation.keep_frequent(clean_interactions(spark, data_dir), "user_id", recommender.USER_THRESHOLD)
+    return recommendation.keep_frequent(durable(clean_interactions(spark, data_dir)), "user_id", recommender.USER_THRESHOLD)
 
 
 def prune_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -397,13 +397,11 @@ def cold_start_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every split row after the cold-start repair; writes train and test tables."""
+    """Every split row after the cold-start repair; written once, as the folders split=train and split=test."""
     repaired = recommender.inputs(spark, data_dir).repaired
-    out = fresh_dir(spark, "repair")
-    whole = cleaning_job.write_table(repaired, f"{out}/split")
-    cleaning_job.write_table(whole.where(F.col("split") == "train"), f"{out}/train")
-    cleaning_job.write_table(whole.where(F.col("split") == "test"), f"{out}/test")
-    return whole
+    out = f"{fresh_dir(spark, 'repair')}/interactions"
+    repaired.write.partitionBy("split").parquet(out)
+    return spark.read.schema(repaired.schema).parquet(out).select(repaired.columns)
 
 
 def relevant_items(spark: SparkSession, data_dir: str) -> DataFrame:
