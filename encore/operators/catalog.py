@@ -35,3 +35,28 @@ def listening_by(interactions: DataFrame, song_groups: DataFrame, group: str,
 def _null_safe_join(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
     joined = a.join(b, a[key].eqNullSafe(b[key]))
     return joined.select(a[key].alias(key), "plays", "listeners", "songs")
+
+
+def song_table(metadata: DataFrame, plays: DataFrame, blocked: DataFrame, genres: DataFrame, features: dict[str, DataFrame]) -> DataFrame:
+    """One row for each song that has a track or a listener.
+
+    A song is described by its track with the smallest id.  ``features`` maps a column name
+    to the track_id of all rows of a feature set: the column tells whether any of the song's tracks is there.
+    """
+    tracks = metadata.select("song_id", "track_id", "title", "artist_id", "artist_name", F.nullif("year", F.lit(0)).alias("year")).where(
+        "song_id IS NOT NULL").distinct()
+    labels = genres.groupBy("track_id").agg(F.collect_set("genre").alias("labels"))
+    tracks = tracks.join(labels, "track_id", "left")
+    for name, table in features.items():
+        tracks = tracks.join(table.distinct().withColumn(name, F.lit(True)), "track_id", "left")
+    first = F.min_by(F.struct("title", "artist_id", "artist_name", "year"), "track_id")
+    described = tracks.groupBy("song_id").agg(
+        F.count_distinct("track_id").alias("tracks"), first.alias("first"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("labels")))).alias("genres"),
+        *(F.bool_or(name).alias(name) for name in features))
+    listened = plays.groupBy("song_id").agg(F.count("*").alias("listeners"), F.sum("plays").cast("long").alias("plays"))
+    songs = described.join(listened, "song_id", "full").join(blocked.select("song_id", F.lit(True).alias("blocked")), "song_id", "left")
+    number = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    known = lambda name: F.coalesce(name, F.lit(False)).alias(name)
+    return songs.select("song_id", number("tracks"), "first.title", "first.artist_id", "first.artist_name", "first.year",
+                        F.coalesce("genres", F.array().cast("array<string>")).alias("genres"), *map(known, features),
+                        number("listeners"), number("plays"), known("blocked"))

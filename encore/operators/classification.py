@@ -31,9 +31,10 @@ FOREST_PRESETS = {
 }
 
 
-# A forest draws its samples by partition and row order, so training rows are laid out alike in
-# every session.
-FOREST_PARTITIONS = 16
+# A forest draws its samples by partition and row order, so the layout of training rows follows
+# from the rows alone and is alike in every session.
+ROWS_PER_PARTITION = 100_000
+LEAST_PARTITIONS = 16
 
 
 def only_class(train: DataFrame, label: str):
@@ -77,7 +78,8 @@ def fit_forest(train: DataFrame, label: str = "is_rap", preset: str = "default")
     rf = RandomForestClassifier(featuresCol="_vec", labelCol="_label", impurity="gini",
                                 probabilityCol="_prob", rawPredictionCol="_raw", predictionCol="_pred",
                                 **FOREST_PRESETS[preset])
-    placed = train.repartition(FOREST_PARTITIONS, "track_id").sortWithinPartitions("track_id", label, "features")
+    partitions = max(LEAST_PARTITIONS, -(-train.count() // ROWS_PER_PARTITION))
+    placed = train.repartition(partitions, "track_id").sortWithinPartitions("track_id", label, "features")
     return rf.fit(with_vectors(placed, label=label))
 
 

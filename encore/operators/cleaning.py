@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from encore.functions import is_artist_id, is_song_id, is_track_id, is_user_id, strip_quotes
 from encore.operators.joins import anti_join
+from encore.operators.ranking import global_index
 
 
 def first_failure(checks: list[tuple[str, Column]]) -> Column:
@@ -111,3 +112,31 @@ def validate_metadata(metadata: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def track_id_of(ref_col: str = "track_ref") -> Column:
     return strip_quotes(ref_col)
+
+
+# Letters, combining marks and digits of any script; all else separates words.
+_NO_WORD = r"[^\p{L}\p{M}\p{Nd}]+"
+
+
+def words_of(*names: str) -> Column:
+    """The distinct lower-case words of several columns together."""
+    text = F.lower(F.concat_ws(" ", *names))
+    return F.array_distinct(F.filter(F.split(text, _NO_WORD), lambda word: word != ""))
+
+
+def review_queue(unaccepted: DataFrame, plays: DataFrame, small: bool = False) -> DataFrame:
+    """Blocked songs by the plays that cleaning removes: rank, song_id, records, listeners, plays, name_agreement.
+
+    ``name_agreement`` is the share of words that the names on both sides of a record have in
+    common, at its best record.  ``small`` states that the reports are small enough to broadcast.
+    """
+    song, track = words_of("song_artist", "song_title"), words_of("track_artist", "track_title")
+    every = F.size(F.array_union(song, track))
+    agreement = F.when(F.col("well_formed") & (every > 0), F.size(F.array_intersect(song, track)) / every)
+    songs = unaccepted.where("song_id IS NOT NULL").groupBy("song_id").agg(F.count("*").alias("records"), F.max(agreement).alias("name_agreement"))
+    blocked = songs.select("song_id")
+    lost = plays.join(F.broadcast(blocked) if small else blocked, "song_id", "left_semi").groupBy("song_id").agg(
+        F.count("*").alias("listeners"), F.sum("plays").cast("long").alias("plays"))
+    rows = songs.join(lost, "song_id", "left").na.fill(0, ["listeners", "plays"])
+    return global_index(rows, [F.desc("plays"), F.col("song_id")], "place").select(
+        (F.col("place") + 1).cast("int").alias("rank"), "song_id", "records", "listeners", "plays", "name_agreement")

@@ -64,6 +64,22 @@ def measures(interactions: DataFrame) -> DataFrame:
             .unionByName(songs.select(F.lit("song_play_count").alias("measure"), F.col("play_count").alias("value"))))
 
 
+MEASURES = ["user_song_count", "user_play_count", "song_user_count", "song_play_count"]
+
+
+def distributions(values: DataFrame) -> DataFrame:
+    """Size, total, mean, spread, range and approximate quartiles of each of MEASURES, from ``measures``."""
+    spread = values.groupBy("measure").agg(
+        F.count("value").alias("n"), F.sum("value").cast("long").alias("total"), F.avg(F.col("value").cast("double")).alias("mean"),
+        F.stddev_samp("value").alias("stddev"), F.min("value").alias("min"), F.max("value").alias("max"),
+        F.percentile_approx("value", [0.25, 0.5, 0.75], 1000).alias("quartiles"))
+    every = values.sparkSession.createDataFrame([(name,) for name in MEASURES], "measure string")
+    return every.join(spread, "measure", "left").select(
+        "measure", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n", "total")), "mean", "stddev", F.col("min").cast("long").alias("min"),
+        *(F.get("quartiles", F.lit(i)).cast("long").alias(name) for i, name in enumerate(("q25", "median", "q75"))),
+        F.col("max").cast("long").alias("max"))
+
+
 def summary_by(df: DataFrame, group: str, value: str) -> DataFrame:
     """n, mean, sample stddev, min and max of ``value`` per ``group``."""
     v = F.col(value)

@@ -176,10 +176,13 @@ def song_popularity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_song_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct listeners per song of the raw triplets (HyperLogLog++, 1% error)."""
+    """Estimated distinct listeners per song of the raw triplets.
+
+    The sketches (error below 1%) stay small for songs with few listeners, as most have.
+    """
     raw = read_table(spark, data_dir, "play_counts").where(
         F.col("song_id").isNotNull() & F.col("user_id").isNotNull())
-    return raw.groupBy("song_id").agg(F.approx_count_distinct("user_id", 0.01).alias("listeners"))
+    return raw.groupBy("song_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(15))).alias("listeners"))
 
 
 # ------------------------------------------------------------ track metadata
@@ -209,6 +212,22 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.select(*[clip_text(c, 40).alias(c) for c in md.columns])
 
 
+def song_catalogue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per song: its first track's data, genres, audio features, listening, and whether it is blocked."""
+    p = cleaning_job.plan(spark, data_dir)
+    songs = catalog.song_table(
+        read_table(spark, data_dir, "song_metadata"), p.clean_plays, p.blocked, p.clean_genres,
+        {name: read_table(spark, data_dir, table).select(strip_quotes("track_ref").alias("track_id"))
+         for name, table in (("has_moments", "mom_features"), ("has_timbre", "timbre_features"))})
+    return cleaning_job.write_table(songs, f"{fresh_dir(spark, 'catalogue')}/songs")
+
+
+def mismatch_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wrongly matched songs in the order in which accepting them would bring back most plays."""
+    p = cleaning_job.plan(spark, data_dir)
+    return cleaning.review_queue(p.unaccepted, p.valid_pairs, p.reports_small)
+
+
 def _song_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "song_metadata").select("song_id", "track_id", "artist_id").where(
         F.col("song_id").isNotNull())
@@ -233,9 +252,9 @@ def genre_listening(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_songs_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most-played clean songs with the title and artist of their first track."""
     songs = profiling.song_counts(clean_interactions(spark, data_dir))
-    top = profiling.top_n(songs, "play_count", "song_id", 10)
+    top = durable(profiling.top_n(songs, "play_count", "song_id", 10))
     md = read_table(spark, data_dir, "song_metadata")
-    first_track = md.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(
+    first_track = md.join(F.broadcast(top.select("song_id")), "song_id", "left_semi").groupBy("song_id").agg(
         F.min_by(F.struct("title", "artist_name"), "track_id").alias("t"))
     return (top.join(first_track, "song_id", "left")
             .select("rank", "song_id", "play_count", F.col("user_count").alias("listeners"),
@@ -384,6 +403,11 @@ def prune_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning_job.write_table(pruned, f"{fresh_dir(spark, 'pruned')}/pruned")
 
 
+def pruned_interaction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of listener activity and song popularity in the recommender's data."""
+    return profiling.distributions(profiling.measures(recommender.inputs(spark, data_dir).pruned))
+
+
 def encode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommender.inputs(spark, data_dir).encoded
 
@@ -478,6 +502,11 @@ def recommend_all_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommender.run_all(spark, data_dir, fresh_dir(spark, "recommend-all"))
 
 
+def als_rank_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking quality of models with 10, 20 and 50 factors on one split."""
+    return recommender.rank_sweep(recommender.inputs(spark, data_dir), (10, 20, 50))
+
+
 def recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the whole recommender job and returns its metrics table."""
     return recommender.run(spark, data_dir, fresh_dir(spark, "recommender"))["metrics"]

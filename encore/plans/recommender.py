@@ -3,6 +3,8 @@ ALS, score the held-out rows, recommend and evaluate."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,12 +98,12 @@ RECS_SCHEMA = "user_id string, rank int, song_id string, score float"
 FACTORS_SCHEMA = "entity string, key string, index int, factors array<float>"
 
 
-def fit(inp: RecommenderInputs) -> ALSModel | None:
-    """The factorization model, or None when pruning left no training rows."""
+def fit(inp: RecommenderInputs, rank: int = 10) -> ALSModel | None:
+    """The factorization model with ``rank`` factors, or None when pruning left no training rows."""
     ratings = inp.repaired.where(F.col("split") == "train").count()
     if not ratings:
         return None
-    return rec.fit_als(train_rows(inp), blocks=rec.block_count(ratings))
+    return rec.fit_als(train_rows(inp), rank, blocks=rec.block_count(ratings))
 
 
 def _empty(inp: RecommenderInputs, schema: str) -> DataFrame:
@@ -149,6 +151,14 @@ def recommend_unseen(model: ALSModel, inp: RecommenderInputs) -> DataFrame:
     return named(rec.top_songs(model, users, inp.songs, TOP_K, train.select("user_index", "song_index")), inp)
 
 
+def rank_sweep(inp: RecommenderInputs, ranks: tuple[int, ...]) -> DataFrame:
+    """Ranking quality of lists of unplayed songs, by number of factors; all models see the same split."""
+    relevant = durable(rec.relevant_items(inp.repaired))
+    rows = [evaluation.ranking_metrics(rec.align(recommend_unseen(fit(inp, rank), inp), relevant)).select(F.lit(rank).alias("factors"), "*")
+            for rank in ranks]
+    return reduce(DataFrame.unionByName, rows).select("factors", "users", "precision_at_5", "ndcg_at_10", "mean_average_precision")
+
+
 def recommend_all(clean: DataFrame) -> DataFrame:
     """Ten songs without a row in ``clean`` for every listener, with their ``source``.
 
