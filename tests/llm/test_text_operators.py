@@ -307,51 +307,60 @@ def test_backpropagation_matches_finite_differences():
 def test_likeness_prefers_target_documents(spark):
     draw = random.Random(12)
     words = {True: prose(draw, 60).split(), False: prose(draw, 60).split()}
-    rows = [(i, " ".join(draw.choices(words[i % 2 == 0] * 3 + words[i % 2 == 1], k=50)), i % 2 == 0) for i in range(400)]
-    docs = spark.createDataFrame(rows + [(-1, None, None), (-2, "", False)], "doc_id long, text string, good boolean")
-    model = lm_scoring.train(docs.where("doc_id < 300"), F.col("good"))
-    found = {r["doc_id"]: r for r in lm_scoring.score(docs, model).collect()}
-    assert sum((found[i]["score"] > 0) == (i % 2 == 0) for i in range(300, 400)) >= 95
-    assert found[-1]["n_tokens"] == found[-1]["score"] == found[-2]["score"] == 0
-    # Summed over all continuations of a word, each model gives a whole.
-    every = np.arange(model.unknown + 1)
-    for before in (0, 5, model.unknown):
-        assert np.exp(-model.losses(before << 32 | every)).sum(axis=0) == pytest.approx([1, 1], abs=1e-6)
-    assert lm_scoring.score(docs.limit(0), lm_scoring.train(docs.limit(0), F.col("good"))).count() == 0
-
-
-@pytest.mark.parametrize("held", [1, 40])
-def test_likeness_counts_rare_words_and_pairs(spark, held):
+    rows = [(i, " ".join(draw.choices(words[i % 2 == 0] * 3 + words[i % 2 == 1], k=50)), i % 2 == 0 if i < 300 else None) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+    found = {r["doc_id"]: r["score"] for r in lm_scoring.score(docs, F.col("good")).collect()}
+    middle = np.median([found[i] for i in range(300)])
+    assert sum((found[i] > middle) == (i % 2 == 0) for i in range(300, 400)) >= 95
+    assert lm_scoring.score(docs.limit(0), F.col("good")).count() == 0
+
+
+def test_likeness_does_not_tell_a_random_target_set(spark):
+    draw = random.Random(15)
+    words = prose(draw, 2000).split()
+    rows = [(i, " ".join(draw.choices(words, k=60)), draw.random() < 0.4) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+    found = lm_scoring.score(docs, F.col("good"), keep=["good"]).collect()
+    order = np.argsort(np.argsort([r["score"] for r in found]))
+    good = np.array([r["good"] for r in found])
+    above = (order[good].sum() - good.sum() * (good.sum() - 1) / 2) / good.sum() / (~good).sum()
+    assert 0.4 < above < 0.6
+
+
+@pytest.mark.parametrize("most, held", [(1 << 20, 1 << 21), (60, 1 << 21), (3, 500)])
+def test_likeness_matches_models_without_the_document(spark, monkeypatch, most, held):
+    monkeypatch.setattr(lm_scoring, "HELD", held)
     draw = random.Random(13)
     common, rare = prose(draw, 30).split(), prose(draw, 300).split()
-    rows = [(i, " ".join(draw.choices(common * 20 + rare, k=40)), i % 3 == 0) for i in range(150)]
-    docs = spark.createDataFrame(rows + rows[:2] + [(-1, None, None), (-2, "", False), (-3, "never seen", False)],
-                                 "doc_id long, text string, good boolean")
-    seen = docs.where("doc_id >= 0 and doc_id < 120")
-    # Pairs counted one by one.
-    texts = [(t.split(), good) for i, t, good in rows + rows[:2] if i < 120]
-    single, pair = ([collections.Counter(), collections.Counter()] for _ in range(2))
-    for text, good in texts:
-        single[good].update(text)
-        pair[good].update(zip([None, *text], text))
-    every = len(single[0] | single[1])
-    follow = [collections.defaultdict(list), collections.defaultdict(list)]
-    for side in (0, 1):
-        for (before, _), n in pair[side].items():
-            follow[side][before].append(n)
-
-    def loss(side, before, now):
-        after = follow[side][before]
-        total = max(single[side][before], sum(after), 1)
-        left = max(1 - sum(n - 0.75 for n in after) / total, 1e-6)
-        share = (single[side][now] + 1) / (single[side].total() + every + 1)
-        return -np.log(max(pair[side][before, now] - 0.75, 0) / total + left * share)
-
-    found = lm_scoring.score(docs, lm_scoring.train(seen, F.col("good"), words=held, pairs=held)).collect()
-    assert len(found) == docs.count()
-    texts = {i: t for i, t, _ in rows} | {-1: "", -2: "", -3: "never seen"}
-    for row in found:
-        words = texts[row["doc_id"]].split()
-        want = [np.mean([loss(side, *p) for p in zip([None, *words], words)] or [0]) for side in (0, 1)]
-        assert row["n_tokens"] == len(words)
-        assert [row["background_loss"], row["target_loss"]] == pytest.approx(want, abs=1e-9)
+    rows = [(i, " ".join(draw.choices(common * 20 + rare, k=draw.randint(1, 80))), [True, False, False, None][i % 4], 1.0) for i in range(150)]
+    rows += rows[:2] + [(-1, None, None, None), (-2, "", False, None), (-3, "never seen", None, None), (-4, "word " * 5000, True, 2.0),
+                        (-5, rows[0][1], False, None), (None, "no id", False, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean, score double").repartition(3)
+
+    def counted(texts):
+        single, pair = collections.Counter(), collections.Counter()
+        for words in texts:
+            if words:
+                single.update([None, *words])
+                pair.update(zip([None, *words], [*words, None]))
+        return single, pair
+
+    texts = [((t or "").split(), good) for _, t, good, _ in rows]
+    every = len({w for words, good in texts if good is not None and words for w in [None, *words]})
+    want = {}
+    for k, (words, good) in enumerate(texts):
+        losses = []
+        for side in (True, False):
+            single, pair = counted(w for j, (w, g) in enumerate(texts) if g is side and j != k)
+
+            def chance(before, now):
+                share = (single[now] + 1) / (single.total() + every + 1)
+                return (pair[before, now] + lm_scoring.PRIOR * share) / (single[before] + lm_scoring.PRIOR)
+
+            losses.append(np.mean([-np.log(chance(*p)) for p in zip([None, *words], [*words, None])]) if words else 0)
+        want[rows[k][0]] = (len(words), *losses)
+    found = lm_scoring.score(docs, F.col("good"), keep=["doc_id", "score"], most=most).collect()
+    assert len(found) == len(rows) and found[0].__fields__ == ["doc_id", "score", "n_tokens", "target_loss", "background_loss", "score"]
+    for doc, _, *values, difference in found:
+        assert values == pytest.approx(want[doc], abs=1e-9)
+        assert difference == pytest.approx(values[2] - values[1], abs=1e-12)
