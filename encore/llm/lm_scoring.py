@@ -42,6 +42,8 @@ from encore.operators.joins import bounded_broadcast
 PRIOR = 50.0
 MOST = 1 << 20
 HELD = 1 << 21
+# Pairs that a task gathers before it deals them to buckets.
+SENT = 1 << 19
 WORD_BYTES = byte_table([*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
 SIDES = ("background", "target")
 # A document that is only scored belongs to neither side.
@@ -279,7 +281,7 @@ def score(docs: DataFrame, target: Column, text_col: str = "text", keep: list[st
                 pairs["doc"] = pairs["doc"] + n_docs
                 held.append((pairs, own, mix(code.view(np.uint64)).view(np.int64) % buckets))
                 n_docs += len(n)
-                if sum(len(h[2]) for h in held) > HELD or n_docs > HELD // 8:
+                if sum(len(h[2]) for h in held) > SENT or n_docs > SENT:
                     yield flushed()
                     n_docs = 0
         if held:
