@@ -190,34 +190,46 @@ def _bucket_rows(pairs: dict[str, np.ndarray], docs: dict[str, np.ndarray], buck
 
     def packed(values, dtype, cuts):
         values = values.astype(dtype)
-        return pa.array([values[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
+        return pa.array([pa.compress(values[a:b].tobytes(), "zstd", asbytes=True) for a, b in zip(cuts, cuts[1:])], pa.binary())
 
     return pa.RecordBatch.from_arrays(
-        [pa.array(used), *(packed(pairs[name], dtype, pair_cuts) for name, dtype in PAIR_FIELDS.items()),
+        [pa.array(used), pa.array(np.diff(pair_cuts)), pa.array(np.diff(doc_cuts)),
+         *(packed(pairs[name], dtype, pair_cuts) for name, dtype in PAIR_FIELDS.items()),
          *(packed(own[name], dtype, doc_cuts) for name, dtype in DOC_FIELDS.items())],
-        ["bucket", *(f"pair_{name}" for name in PAIR_FIELDS), *(f"doc_{name}" for name in DOC_FIELDS)])
+        ["bucket", "pairs", "docs", *(f"pair_{name}" for name in PAIR_FIELDS), *(f"doc_{name}" for name in DOC_FIELDS)])
 
 
 def _bucket_losses(rows: pa.Table, known: Known) -> pa.Table:
-    """The documents of a bucket with what its pairs add to their losses."""
-    def unpacked(prefix, fields):
-        return {name: [np.frombuffer(b, dtype) for b in rows[f"{prefix}_{name}"].to_pylist()] for name, dtype in fields.items()}
-
-    pairs, docs = unpacked("pair", PAIR_FIELDS), unpacked("doc", DOC_FIELDS)
-    starts = np.cumsum([0, *map(len, docs["side"])])
-    pairs["doc"] = [part + start for part, start in zip(pairs["doc"], starts)]
-    pairs, docs = ({name: np.concatenate(parts) for name, parts in found.items()} for found in (pairs, docs))
-    if len(pairs["n"]):
+    """The documents of a bucket with what its pairs add to their losses.
+
+    Columns are unpacked, sorted and let go one at a time, since a bucket holds some two million pairs.
+    """
+    n_pairs, n_docs = rows["pairs"].to_pylist(), rows["docs"].to_pylist()
+
+    def unpacked(name, dtype, sizes):
+        size = np.dtype(dtype).itemsize
+        return np.concatenate([np.frombuffer(pa.decompress(b.as_buffer(), n * size, "zstd"), dtype) for b, n in zip(rows[name], sizes)])
+
+    docs = {name: unpacked(f"doc_{name}", dtype, n_docs) for name, dtype in DOC_FIELDS.items()}
+    if sum(n_pairs):
+        pairs = {name: unpacked(f"pair_{name}", dtype, n_pairs) for name, dtype in PAIR_FIELDS.items()}
+        pairs["doc"] = pairs["doc"] + np.repeat(np.cumsum([0, *n_docs[:-1]], dtype=np.int32), n_pairs)
         order = np.lexsort((pairs["before"], pairs["now"]))
-        pairs = {name: values[order] for name, values in pairs.items()}
+        for name in pairs:
+            pairs[name] = pairs[name][order]
+        del order
         side, new_word = docs["side"][pairs["doc"]], _runs(pairs["now"])
-        new_pair = new_word | _runs(pairs["before"])
-        pair, word = (_side_sums(side, pairs["n"], np.flatnonzero(new))[np.cumsum(new) - 1] for new in (new_pair, new_word))
-        at = known.word_places(pairs["now"])
+        new_pair = new_word | _runs(pairs.pop("before"))
+        at = known.word_places(pairs.pop("now")[new_word])
+        pair, word = (_side_sums(side, pairs["n"], np.flatnonzero(new)) for new in (new_pair, new_word))
         word[at >= 0] = known.word_counts[at[at >= 0]]
-        losses = known.losses(pair, word, pairs["n"], pairs["n_now"], side, docs["tokens"][pairs["doc"]])
-        for s, name in enumerate(SIDES):
-            docs[name] = docs[name] + np.bincount(pairs["doc"], losses[:, s], len(docs["side"]))
+        of_pair, of_word = (np.cumsum(new, dtype=np.int32) - 1 for new in (new_pair, new_word))
+        for a in range(0, len(side), SENT):
+            part = slice(a, a + SENT)
+            doc = pairs["doc"][part]
+            losses = known.losses(pair[of_pair[part]], word[of_word[part]], pairs["n"][part], pairs["n_now"][part], side[part], docs["tokens"][doc])
+            for s, name in enumerate(SIDES):
+                docs[name] = docs[name] + np.bincount(doc, losses[:, s], len(docs["side"]))
     return pa.table({name: docs[name].astype(np.int64) if name == "copies" else docs[name] for name in DOC_FIELDS if name != "side"})
 
 
@@ -287,7 +299,7 @@ def score(docs: DataFrame, target: Column, text_col: str = "text", keep: list[st
         if held:
             yield flushed()
 
-    packed = ", ".join(["bucket long", *(f"pair_{name} binary" for name in PAIR_FIELDS), *(f"doc_{name} binary" for name in DOC_FIELDS)])
+    packed = ", ".join(["bucket long, pairs long, docs long", *(f"pair_{name} binary" for name in PAIR_FIELDS), *(f"doc_{name} binary" for name in DOC_FIELDS)])
     dealt = named.select("side", "text", "high", "low").mapInArrow(deal, packed)
     parts = dealt.groupBy("bucket").applyInArrow(lambda rows: _bucket_losses(rows, shared.value),
                                                  "high long, low long, tokens long, copies long, background double, target double")
