@@ -25,6 +25,8 @@ from encore.llm.pretokens import PieceCache, split_pieces
 from encore.llm.text_bytes import list_array, map_texts, text_bytes
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+# Ids decoded at a time, unless one text has more.
+DECODED_IDS = 1 << 20
 
 
 def read_ranks(spark: SparkSession, path: str) -> list[bytes]:
@@ -135,8 +137,10 @@ def decode(encoded: DataFrame, tokens: list[bytes], ids_col: str = "ids") -> Dat
         flat = np.frombuffer(b"".join(shared.value), np.uint8)
         for batch in batches:
             ids_column = batch.column(len(rest)).fill_null([]) if batch.column(len(rest)).null_count else batch.column(len(rest))
-            for at in range(0, batch.num_rows, 256):
-                part = ids_column.slice(at, 256)
+            offsets, to = ids_column.offsets.to_numpy(), 0
+            while to < batch.num_rows:
+                at, to = to, max(to + 1, int(np.searchsorted(offsets, offsets[to] + DECODED_IDS, "right")) - 1)
+                part = ids_column.slice(at, to - at)
                 ids = part.flatten().to_numpy(zero_copy_only=False)
                 first = part.offsets.to_numpy()
                 first = first - first[0]
@@ -145,7 +149,7 @@ def decode(encoded: DataFrame, tokens: list[bytes], ids_col: str = "ids") -> Dat
                 text = pa.Array.from_buffers(pa.binary(), len(part), [
                     None, pa.py_buffer(ends[first].astype(np.int32)), pa.py_buffer(flat[where])])
                 yield pa.RecordBatch.from_arrays(
-                    [c.slice(at, 256) for c in batch.columns[:len(rest)]] + [text], [*rest, "decoded"])
+                    [c.slice(at, to - at) for c in batch.columns[:len(rest)]] + [text], [*rest, "decoded"])
 
     return encoded.select(*rest, ids_col).mapInArrow(run, schema)
 

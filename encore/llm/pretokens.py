@@ -152,7 +152,8 @@ class PieceCache:
     """Token ids of pieces, kept from batch to batch in a table of fixed size.
 
     ``encode`` turns a list of distinct pieces into their ids.  A piece is known by
-    a 64-bit hash of its bytes; pieces over ``longest`` bytes are not kept.
+    a 64-bit hash of its bytes.  Pieces over ``longest`` bytes, for which different ones
+    with the same hash can be built, are compared by their bytes and not kept.
     """
 
     def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], slots: int = 1 << 20, longest: int = 64):
@@ -167,8 +168,13 @@ class PieceCache:
         """All ids of the pieces one after another, and the number of ids of each."""
         codes = span_hash(data.astype(np.uint64) + np.uint64(1), begin, end)
         codes |= np.uint64(1) << np.uint64(63)  # 0 marks an empty slot
+        long = end - begin > self.longest
+        if long.any():
+            # Small numbers, which no hash can equal.
+            numbers: dict[bytes, int] = {}
+            codes[long] = [numbers.setdefault(data[a:b].tobytes(), len(numbers)) for a, b in zip(begin[long].tolist(), end[long].tolist())]
         slot = (codes & self.mask).astype(np.int64)
-        missed = np.flatnonzero((self.keys[slot] != codes) | (end - begin > self.longest))
+        missed = np.flatnonzero((self.keys[slot] != codes) | long)
         first, count = self.first[slot], self.count[slot]
         extra: list[int] = []
         if len(missed):

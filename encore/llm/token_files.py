@@ -116,8 +116,10 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
         if held:
             yield block()
 
-    ordered = docs.select(id_col, text_col).repartitionByRange(F.col(id_col), F.col(text_col))
-    ordered.sortWithinPartitions(id_col, text_col).mapInArrow(run, schema).write.parquet(folder)
+    # Spark samples the key of the range on the driver, so a hash stands for the text there.
+    key = [F.col(id_col), F.xxhash64(text_col)]
+    ordered = docs.select(id_col, text_col).repartitionByRange(*key)
+    ordered.sortWithinPartitions(*key, text_col).mapInArrow(run, schema).write.parquet(folder)
 
 
 def read_token_files(spark: SparkSession, folder: str, id_col: str = "doc_id") -> DataFrame:

@@ -62,6 +62,16 @@ def test_byte_bpe_matches_tiktoken_and_decodes(spark, texts):
     assert byte_bpe.encode(empty(spark), tokens).count() == 0
 
 
+def test_long_words_with_equal_hashes_keep_their_own_tokens(spark):
+    # Every polynomial hash modulo 2**64 is the same for a Thue-Morse word and its complement.
+    first = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    second = first.translate(str.maketrans("ab", "ba"))
+    tokens = byte_bpe.read_ranks(spark, byte_bpe.default_rank_path())
+    docs = spark.createDataFrame([(1, f"{first} {second}"), (2, second), (3, first)], "doc_id long, text string").coalesce(1)
+    found = byte_bpe.decode(byte_bpe.encode(docs, tokens, keep=["doc_id", "text"]), tokens)
+    assert all(bytes(r["decoded"]).decode() == r["text"] for r in found.collect())
+
+
 @pytest.mark.parametrize("width", [1, 7, 8, 15, 16, 17, 31])
 def test_bit_packing_reads_any_range(width):
     ids = np.random.default_rng(width).integers(0, 1 << width, 1003)
