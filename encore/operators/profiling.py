@@ -56,12 +56,13 @@ def most_active(interactions: DataFrame) -> DataFrame:
 
 def measures(interactions: DataFrame) -> DataFrame:
     """Long table (measure, value) of the four activity and popularity measures."""
-    users = user_counts(interactions)
-    songs = song_counts(interactions)
-    return (users.select(F.lit("user_song_count").alias("measure"), F.col("song_count").alias("value"))
-            .unionByName(users.select(F.lit("user_play_count").alias("measure"), F.col("play_count").alias("value")))
-            .unionByName(songs.select(F.lit("song_user_count").alias("measure"), F.col("user_count").alias("value")))
-            .unionByName(songs.select(F.lit("song_play_count").alias("measure"), F.col("play_count").alias("value"))))
+    def both(counts: DataFrame, **names: str) -> DataFrame:
+        # Both measures of a row at once, so that listeners and songs are counted once each.
+        return counts.select(F.inline(F.array(*[
+            F.struct(F.lit(measure).alias("measure"), F.col(column).alias("value")) for measure, column in names.items()])))
+
+    return both(user_counts(interactions), user_song_count="song_count", user_play_count="play_count").unionByName(
+        both(song_counts(interactions), song_user_count="user_count", song_play_count="play_count"))
 
 
 MEASURES = ["user_song_count", "user_play_count", "song_user_count", "song_play_count"]
@@ -205,12 +206,15 @@ def _correlate(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
 
 
 def distinct_counts(df: DataFrame, stage: str) -> DataFrame:
-    """Rows and exact distinct non-null listeners and songs of one stage."""
-    return df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("user_id").alias("users"),
-        F.count_distinct("song_id").alias("songs"),
-    ).select(F.lit(stage).alias("stage"), "rows", "users", "songs")
+    """Rows and exact distinct non-null listeners and songs of one stage.
+
+    Each column is reduced to its values on its own: counting both in one aggregation would
+    shuffle every row twice.
+    """
+    users = df.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count("user_id").alias("users"))
+    songs = df.select("song_id").distinct().agg(F.count("song_id").alias("songs"))
+    return users.join(F.broadcast(songs)).select(F.lit(stage).alias("stage"), "rows", "users", "songs")
 
 
 def stage_counts(spark: SparkSession, stages: list[tuple[str, DataFrame]]) -> DataFrame:
