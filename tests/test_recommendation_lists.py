@@ -29,6 +29,9 @@ def test_best_songs_match_a_plain_search(spark, monkeypatch):
             left = [(-float(np.dot(factors, f)), name) for i, name, f in songs if not seen or (user, i) not in set(seen)]
             want += [(user, rank, name, -score) for rank, (score, name) in enumerate(sorted(left)[:10], 1)]
         assert sorted(map(tuple, got.collect())) == sorted(want)
+        # Merged by their few bytes, all blocks would be one task's work.
+        plan = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert plan.count("REPARTITION_BY_NUM") == 2
 
 
 def searched(pairs):
