@@ -2,6 +2,7 @@
 
 import pytest
 
+from encore.operators import profiling
 from encore.plans import queries, recommender
 from encore.plans import cleaning as cleaning_job
 
@@ -35,3 +36,27 @@ def test_repaired_split_is_written_by_part(spark, sf0001):
     repaired = queries.repair_cold_start(spark, sf0001)
     assert {row["split"] for row in repaired.select("split").distinct().collect()} <= {"train", "test"}
     assert repaired.columns == recommender.inputs(spark, sf0001).repaired.columns
+
+
+def planned(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("name, times", [("user_counts", 1), ("user_genre_profile", 1), ("interaction_profile", 2), ("activity_quantiles", 2), ("cleaning_audit", 1)])
+def test_plays_are_dealt_by_listener_once(spark, sf0001, name, times):
+    """Nothing is aggregated by pair before the shuffle, and no later step deals the plays by listener again.
+
+    Profiles read the same shuffle for listeners and for songs.
+    """
+    plan = planned(getattr(queries, name)(spark, sf0001))
+    before = plan.split("Exchange hashpartitioning(user_id")[1:]
+    assert len(before) == times
+    assert "keys=[user_id" not in before[-1]
+
+
+def test_stages_are_counted_without_copies_of_their_rows(spark):
+    rows = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "x"), (None, None)], "user_id string, song_id string")
+    counts = profiling.distinct_counts(rows, "all")
+    assert "Expand" not in planned(counts)
+    assert [tuple(row) for row in counts.collect()] == [("all", 4, 2, 2)]
+    assert [tuple(row) for row in profiling.distinct_counts(rows.limit(0), "none").collect()] == [("none", 0, 0, 0)]
