@@ -1,10 +1,15 @@
 """Jobs read and de-duplicate the listening triplets once."""
 
+from datetime import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
 from encore.operators import profiling
+from encore.operators.snapshots import merge_snapshots
 from encore.plans import queries, recommender
 from encore.plans import cleaning as cleaning_job
+from encore.plans.snapshot_job import bucket_of
 
 
 @pytest.mark.parametrize("name", ["prune_interactions", "filter_active_users", "user_activity_histogram", "song_popularity_histogram"])
@@ -60,3 +65,18 @@ def test_stages_are_counted_without_copies_of_their_rows(spark):
     assert "Expand" not in planned(counts)
     assert [tuple(row) for row in counts.collect()] == [("all", 4, 2, 2)]
     assert [tuple(row) for row in profiling.distinct_counts(rows.limit(0), "none").collect()] == [("none", 0, 0, 0)]
+
+
+def test_merged_rows_are_shuffled_once_and_lie_by_bucket(spark):
+    """Made-up listeners; the merge deals their rows by bucket, so that writing needs no further shuffle."""
+    user = lambda i: f"{i:040x}"
+    current = spark.createDataFrame([(user(i), "SO" + "A" * 16, 1, None) for i in range(40)],
+                                    "user_id string, song_id string, plays int, updated_at timestamp_ntz")
+    feed = spark.createDataFrame([(user(i), "SO" + "A" * 16, 5, datetime(2026, 3, 1)) for i in range(0, 60, 2)],
+                                 "user_id string, song_id string, plays int, logged_at timestamp_ntz")
+    merged = merge_snapshots(current, feed, bucket=bucket_of(4), buckets=4)
+    plan = merged._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange") == 1
+    rows = merged.withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 50 and sum(r["plays"] for r in rows) == 30 * 5 + 20
+    assert all(r["task"] == r["bucket"] for r in rows)
