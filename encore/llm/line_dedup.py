@@ -9,9 +9,10 @@ and leave room for enough common words after the shared one (the positional filt
 A 128-bit outline of each set rules out most other pairs; what remains is verified
 on the sets themselves.
 
-Texts are read several times rather than shuffled once: each pass sends on only what
-the ones before left open.  What every task gets for that are tables of fixed size,
-indexed by bits of a hash, that may let a line through in vain but never hold one back.
+The words of all lines are found once, written, and read several times rather than
+shuffled: each pass sends on only what the ones before left open.  What every task gets
+for that are tables of fixed size, indexed by bits of a hash, that may let a line through
+in vain but never hold one back.
 
 * Lines are ordered by document id, then by their place in the text.
 * Lines without words always stay.  Sets of few words match only equal ones, which their
@@ -50,11 +51,15 @@ SLOT_BITS = 22
 # Lines that share a word meet in cells of about twice as many; a group of cells is one task's work.
 CELL = 4096
 GROUP = 1 << 18
+# Bytes of text, and of words found in it, to work on at a time.
+TEXT_BYTES = 1 << 18
 PASS_BYTES = 1 << 20
 _LINES = 1 << 16
 # Counts of slots travel in stretches of this many slots.
 STRETCH = 1 << 16
 COUNT = np.dtype([("slot", "<i4"), ("n", "<i8")])
+# What is kept of a line beside its words.
+HEAD = np.dtype([("line", "<i4"), ("size", "<i4"), ("lone", "<i4"), ("high", "<i8"), ("low", "<i8")])
 # A word of a line's prefix on its way to the lines that share it.  Should two cells of a group
 # have the same 32 bits, they are searched as one, which finds no less.
 ENTRY = np.dtype([("cell", "<u4"), ("low", "<i8"), ("outline", "<u8", 2), ("doc", "<i8"),
@@ -152,31 +157,65 @@ def _prefixes(lines: Lines, similarity: float) -> tuple[np.ndarray, np.ndarray,
     return line, place, mix(lines.words[lines.first[line] + place].astype(np.uint64) + np.uint64(1))
 
 
-def _pass(texts: DataFrame, rarity, schema: str, work: Callable[[Lines, np.ndarray, np.ndarray], list]) -> DataFrame:
+def _binary(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """A binary column whose row i holds the bytes of ``values[cuts[i]:cuts[i + 1]]``."""
+    offsets = (cuts * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())])
+
+
+def _packed_lines(texts: DataFrame, rarity) -> DataFrame:
+    """For each text ``doc``, ``version``, and its lines and their words as bytes; ``_unpacked`` reads them."""
+    def run(batches):
+        for batch in batches:
+            for piece in pieces(batch, 2, TEXT_BYTES):
+                lines = _lines(*text_bytes(piece.column(2)), rarity.value)
+                heads = np.zeros(len(lines.row), HEAD)
+                heads["size"] = np.diff(lines.first)
+                for name in ("line", "lone", "high", "low"):
+                    heads[name] = getattr(lines, name)
+                cuts = np.searchsorted(lines.row, np.arange(piece.num_rows + 1))
+                yield pa.RecordBatch.from_arrays(
+                    [piece.column(0), piece.column(1), _binary(heads, cuts), _binary(lines.words, lines.first[cuts])],
+                    ["doc", "version", "heads", "words"])
+
+    return texts.select("doc", "version", "text").mapInArrow(run, "doc long, version long, heads binary, words binary")
+
+
+def _unpacked(piece: pa.RecordBatch) -> Lines:
+    (heads, ends), (words, _) = (text_bytes(piece.column(i)) for i in (2, 3))
+    heads = heads.view(HEAD)
+    row = np.repeat(np.arange(piece.num_rows), np.diff(ends) // HEAD.itemsize)
+    line, size, lone, high, low = (np.ascontiguousarray(heads[name]) for name in HEAD.names)
+    return Lines(row, line, high, low, lone, np.concatenate([[0], np.cumsum(size, dtype=np.int64)]), words.view(np.uint32))
+
+
+def _pass(packed: DataFrame, schema: str, work: Callable[[Lines, np.ndarray, np.ndarray], list]) -> DataFrame:
     """Read all lines once; ``work`` gets them with the ids and versions of their documents and returns columns."""
     names = [field.split()[0] for field in schema.split(", ")]
 
     def run(batches):
         for batch in batches:
-            for piece in pieces(batch, 2, PASS_BYTES):
-                lines = _lines(*text_bytes(piece.column(2)), rarity.value)
+            for piece in pieces(batch, 3, PASS_BYTES):
+                lines = _unpacked(piece)
                 doc, version = (piece.column(i).to_numpy(zero_copy_only=False)[lines.row] for i in range(2))
                 columns = work(lines, doc, version)
                 yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
 
-    return texts.select("doc", "version", "text").mapInArrow(run, schema)
+    return packed.mapInArrow(run, schema)
 
 
-def _slot_counts(texts: DataFrame, codes: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """For every slot, how many of the ``codes`` of all texts have it.
+def _slot_counts(rows: DataFrame, long_column: str, codes: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """For every slot, how many of the ``codes`` of all rows have it.
 
-    Each task adds up its own texts and sends its counts on in stretches of slots.
+    Each task adds up its own rows and sends its counts on in stretches of slots.
     """
+    at = rows.columns.index(long_column)
+
     def count(batches):
         sums = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in batches:
-            for piece in pieces(batch, 0, PASS_BYTES):
-                np.add.at(sums, _slot(codes(*text_bytes(piece.column(0)))), 1)
+            for piece in pieces(batch, at, PASS_BYTES):
+                np.add.at(sums, _slot(codes(piece)), 1)
         yield from packed(sums, np.arange(0, len(sums), STRETCH)).to_batches()
 
     def add(table: pa.Table) -> pa.Table:
@@ -195,7 +234,7 @@ def _slot_counts(texts: DataFrame, codes: Callable[[np.ndarray, np.ndarray], np.
                          "counts": pa.array([counts[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())})
 
     schema = "begin int, counts binary"
-    found = texts.select("text").mapInArrow(count, schema).groupBy("begin").applyInArrow(add, schema).toArrow()
+    found = rows.mapInArrow(count, schema).groupBy("begin").applyInArrow(add, schema).toArrow()
     counts = np.frombuffer(b"".join(v.as_buffer() for v in found["counts"]), COUNT)
     out = np.zeros(1 << SLOT_BITS, np.int64)
     out[counts["slot"]] = counts["n"]
@@ -204,7 +243,7 @@ def _slot_counts(texts: DataFrame, codes: Callable[[np.ndarray, np.ndarray], np.
 
 def _rarity(texts: DataFrame) -> np.ndarray:
     """For every slot, the rounded logarithm of how many words have it; 0 for one word."""
-    counts = _slot_counts(texts, lambda data, offsets: _words(data, offsets)[1])
+    counts = _slot_counts(texts.select("text"), "text", lambda piece: _words(*text_bytes(piece.column(0)))[1])
     return np.minimum(np.ceil(2 * np.log2(np.maximum(counts, 1))), 127).astype(np.uint8)
 
 
@@ -268,7 +307,7 @@ def _least_sizes(words: DataFrame, similarity: float) -> np.ndarray:
     return sizes
 
 
-def _candidates(texts: DataFrame, rarity, similarity: float, dealt, groups: int, wants=None, least_sizes=None) -> DataFrame:
+def _candidates(packed: DataFrame, similarity: float, dealt, groups: int, wants=None, least_sizes=None) -> DataFrame:
     """Pairs of lines worth verifying, by half of their digests: ``low`` of the later and ``low_2`` of the earlier line.
 
     ``dealt`` holds the number of parts into which the lines of each prefix word are
@@ -304,15 +343,14 @@ def _candidates(texts: DataFrame, rarity, similarity: float, dealt, groups: int,
         group = ((cell & np.uint64(0xFFFFFFFF)) % np.uint64(groups)).astype(np.int32)
         order = np.argsort(group, kind="stable")
         names, starts = np.unique(group[order], return_index=True)
-        cuts = np.append(starts, len(order)) * ENTRY.itemsize
-        return [names, pa.Array.from_buffers(pa.binary(), len(names), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(out[order].tobytes())])]
+        return [names, _binary(out[order], np.append(starts, len(order)))]
 
     def meet(table: pa.Table) -> pa.Table:
         rows = np.frombuffer(b"".join(v.as_buffer() for v in table["entries"]), ENTRY)
         later, earlier = _pairs(rows, similarity, None if wants is None else wants.value)
         return pa.table({"low": later["low"], "low_2": earlier["low"]})
 
-    sent = _pass(texts, rarity, "group int, entries binary", send)
+    sent = _pass(packed, "group int, entries binary", send)
     return sent.groupBy("group").applyInArrow(meet, "low long, low_2 long").distinct()
 
 
@@ -325,7 +363,8 @@ def later_matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("version"),
                         F.col(text_col).alias("text")).where("doc is not null and text is not null")
     rarity = share(_rarity(texts))
-    shared = _slot_counts(texts, lambda data, offsets: _prefixes(_lines(data, offsets, rarity.value), similarity)[2])
+    packed = saved(_packed_lines(texts, rarity), "packed-lines")
+    shared = _slot_counts(packed, "words", lambda piece: _prefixes(_unpacked(piece), similarity)[2])
     groups = max(16, int(shared.sum()) // GROUP)
     dealt = share(np.where(shared > 1, -(-shared // CELL), 0).astype(np.int32))
 
@@ -340,7 +379,7 @@ def later_matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             return [lines.high[chosen], lines.low[chosen],
                     list_array(lines.words[at].view(np.int32), np.concatenate([[0], np.cumsum(count)]))]
 
-        return saved(_pass(texts, rarity, "high long, low long, words array<int>", sets).dropDuplicates(["high", "low"]), "line-words")
+        return saved(_pass(packed, "high long, low long, words array<int>", sets).dropDuplicates(["high", "low"]), "line-words")
 
     def verified(pairs: DataFrame, words: DataFrame) -> DataFrame:
         both = pairs.join(words.withColumnRenamed("words", "a"), "low").join(words.select(F.col("low").alias("low_2"), F.col("words").alias("b")), "low_2")
@@ -348,19 +387,19 @@ def later_matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         return both.where(common >= F.lit(similarity) * (F.size("a") + F.size("b") - common) - 1e-9).select("high", "low").distinct()
 
     # Nearly every line with a match has it in its likeliest candidate; the others try all of theirs.
-    likeliest = saved(_candidates(texts, rarity, similarity, dealt, groups), "line-pairs")
+    likeliest = saved(_candidates(packed, similarity, dealt, groups), "line-pairs")
     words = sets_of(likeliest)
     matched = saved(verified(likeliest, words), "matched-lines")
     left = saved(likeliest.select("low").distinct().join(matched, "low", "left_anti"), "open-lines")
     if not left.isEmpty():
         least_sizes = share(_least_sizes(words.join(left, "low", "left_semi"), similarity))
-        rest = _candidates(texts, rarity, similarity, dealt, groups, share(_marks(left, "low")), least_sizes).join(left, "low", "left_semi")
+        rest = _candidates(packed, similarity, dealt, groups, share(_marks(left, "low")), least_sizes).join(left, "low", "left_semi")
         rest = saved(rest.join(likeliest, ["low", "low_2"], "left_anti"), "line-pairs")
         if not rest.isEmpty():
             matched = matched.unionByName(verified(rest, sets_of(rest)))
 
-    lines = saved(_pass(texts, rarity, "doc long, version long, line int, high long, low long",
-                        lambda lines, doc, version: [doc, version, lines.line.astype(np.int32), lines.high, lines.low]), "lines")
+    lines = saved(_pass(packed, "doc long, version long, line int, high long, low long",
+                        lambda lines, doc, version: [doc, version, lines.line, lines.high, lines.low]), "lines")
     # The first of equal lines stays, unless it matches another one.
     first_doc = lines.groupBy("high", "low").agg(F.min("doc").alias("first_doc"), F.count("*").alias("n"))
     judged = first_doc.join(matched.withColumn("matched", F.lit(True)), ["high", "low"], "left").where("n > 1 or matched")

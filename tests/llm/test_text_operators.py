@@ -11,13 +11,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
 from encore.llm import (byte_bpe, components, contamination, language_id, line_dedup, lm_scoring, repeated_passages,
-                        simhash, token_files, toxicity, vector_search)
+                        simhash, text_bytes, token_files, toxicity, vector_search)
 from encore.session import fresh_dir
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -212,6 +213,17 @@ def test_lines_match_brute_force(spark):
     assert line_dedup.later_matches(empty(spark)).count() == 0
 
 
+def test_written_lines_are_read_back_as_they_were_found(spark, texts):
+    docs = ["one two\n\nthree", *texts]
+    rarity = np.full(1 << line_dedup.SLOT_BITS, 3, np.uint8)
+    rows = spark.createDataFrame([(i, -i, t or "") for i, t in enumerate(docs)], "doc long, version long, text string").coalesce(1)
+    written = line_dedup._packed_lines(rows, spark.sparkContext.broadcast(rarity)).toArrow().combine_chunks().to_batches()[0]
+    found = line_dedup._lines(*text_bytes.text_bytes(pa.array(docs)), rarity)
+    assert len(found.row) > 100 and written.column(1).to_pylist() == [-i for i in range(len(docs))]
+    for was, now in zip(found, line_dedup._unpacked(written)):
+        assert was.tolist() == now.tolist()
+
+
 def test_short_lines_and_lines_without_blanks_match(spark):
     draw = random.Random(14)
     for first, last in ((0x4E00, 0x9FA5), (0x3041, 0x3096), (0x0E01, 0x0E2E), (0x20000, 0x20100)):
