@@ -21,12 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.pretokens import PieceCache, split_pieces
+from encore.llm.pretokens import SPLIT_BYTES, PieceCache, split_pieces
 from encore.llm.text_bytes import list_array, map_texts, text_bytes
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # Ids decoded at a time, unless one text has more.
-DECODED_IDS = 1 << 20
+DECODED_IDS = 1 << 17
 
 
 def read_ranks(spark: SparkSession, path: str) -> list[bytes]:
@@ -122,7 +122,7 @@ def encode(docs: DataFrame, tokens: list[bytes], text_col: str = "text", keep: l
         return compute
 
     keep = ["doc_id"] if keep is None else keep
-    return map_texts(docs, text_col, keep, "ids array<int>, token_starts array<int>", start)
+    return map_texts(docs, text_col, keep, "ids array<int>, token_starts array<int>", start, SPLIT_BYTES)
 
 
 def decode(encoded: DataFrame, tokens: list[bytes], ids_col: str = "ids") -> DataFrame:

@@ -19,6 +19,9 @@ import numpy as np
 
 from encore.llm.text_bytes import span_hash
 
+# Text to split and look up at a time.  The arrays for it are up to a hundred times as large.
+SPLIT_BYTES = 1 << 18
+
 # Classes of characters.
 LETTER, NUMBER, OTHER, SPACE = range(4)
 # Unicode's White_Space characters.

@@ -123,12 +123,12 @@ def pieces(batch: pa.RecordBatch, text: int, limit: int = PIECE_BYTES) -> Iterat
 
 
 def map_texts(docs: DataFrame, text_col: str, keep: list[str], added: str,
-              start: Callable[[], Callable[[pa.Array], list]]) -> DataFrame:
+              start: Callable[[], Callable[[pa.Array], list]], limit: int = PIECE_BYTES) -> DataFrame:
     """Columns ``keep`` of ``docs`` followed by columns computed from the texts.
 
     ``start`` runs once in each task and returns the function that turns a piece
-    of the text column into the ``added`` columns (a DDL schema).  A text that is
-    kept as well travels only once.
+    of the text column, of at most ``limit`` bytes or one text, into the ``added``
+    columns (a DDL schema).  A text that is kept as well travels only once.
     """
     new = T.StructType.fromDDL(added)
     schema = T.StructType([docs.schema[c] for c in keep] + new.fields)
@@ -139,7 +139,7 @@ def map_texts(docs: DataFrame, text_col: str, keep: list[str], added: str,
     def run(batches):
         compute = start()
         for batch in batches:
-            for piece in pieces(batch, text):
+            for piece in pieces(batch, text, limit):
                 columns = [piece.column(i).cast(arrow.field(i).type) for i in range(width)]
                 columns += [a if isinstance(a, pa.Array) else pa.array(a, arrow.field(width + i).type)
                             for i, a in enumerate(compute(piece.column(text)))]

@@ -73,6 +73,16 @@ def test_long_words_with_equal_hashes_keep_their_own_tokens(spark):
     assert all(bytes(r["decoded"]).decode() == r["text"] for r in found.collect())
 
 
+def test_texts_come_in_pieces_of_the_given_size(spark):
+    docs = spark.createDataFrame([(i, "x" * 40) for i in range(20)] + [(20, "x" * 500)], "doc_id long, text string").coalesce(1)
+
+    def start():
+        return lambda texts: [np.full(len(texts), sum(map(len, texts.to_pylist())), np.int32)]
+
+    found = text_bytes.map_texts(docs, "text", ["doc_id"], "together int", start, limit=100)
+    assert {r["doc_id"]: r["together"] for r in found.collect()} == dict.fromkeys(range(20), 80) | {20: 500}
+
+
 @pytest.mark.parametrize("width", [1, 7, 8, 15, 16, 17, 31])
 def test_bit_packing_reads_any_range(width):
     ids = np.random.default_rng(width).integers(0, 1 << width, 1003)
