@@ -16,6 +16,7 @@ a block stand beside it, so Parquet statistics find a document's block.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from encore.llm.pretokens import PieceCache, split_pieces
+from encore.llm.pretokens import SPLIT_BYTES, PieceCache, split_pieces
 from encore.llm.text_bytes import pieces, text_bytes
 from encore.session import fresh_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 BLOCK_IDS = 1 << 16
+# Distinct pieces of text that a worker keeps the ids of.
+KEPT_PIECES = 1 << 21
 
 
 def pack_bits(ids: np.ndarray, width: int) -> bytes:
@@ -69,6 +72,12 @@ def _encoder(tokenizer_json: str):
     return lambda found: [e.ids for e in tokenizer.encode_batch_fast([p.decode() for p in found], add_special_tokens=False)]
 
 
+@lru_cache(1)
+def _known_pieces(tokenizer_json: str) -> PieceCache:
+    """The ids of pieces met so far, kept from task to task while the Python worker lives."""
+    return PieceCache(_encoder(tokenizer_json), KEPT_PIECES)
+
+
 def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id: int,
                       id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode ``docs`` and write their ids below ``folder`` in ascending order of ``id_col``.
@@ -89,7 +98,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
     arrow = to_arrow_schema(schema)
 
     def run(batches):
-        cache = PieceCache(_encoder(shared.value))
+        cache = _known_pieces(shared.value)
         part, first = TaskContext.get().partitionId(), 0
         names, sizes, ids, held = [], [], [], 0
 
@@ -100,7 +109,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, arrow)], schema=arrow)
 
         for batch in batches:
-            for piece in pieces(batch, 1):
+            for piece in pieces(batch, 1, SPLIT_BYTES):
                 data, offsets = text_bytes(piece.column(1))
                 begin, row_first = split_pieces(data, offsets)
                 found, count = cache.lookup(data, begin, np.append(begin[1:], len(data)))

@@ -116,6 +116,15 @@ def test_token_files_read_back_what_the_library_encodes(spark, texts):
     assert token_files.read_token_files(spark, nothing).count() == 0
 
 
+def test_pieces_are_encoded_once_for_all_tasks_of_a_worker(spark, monkeypatch):
+    encoded = []
+    monkeypatch.setattr(token_files, "_encoder", lambda json: lambda found: encoded.extend(found) or [[len(p)] for p in found])
+    for _ in range(2):
+        ids, _ = token_files._known_pieces("a tokenizer").lookup(np.frombuffer(b"one two", np.uint8), np.array([0, 3]), np.array([3, 7]))
+        assert ids.tolist() == [3, 4]
+    assert sorted(encoded) == [b" two", b"one"]
+
+
 def test_passages_match_brute_force(spark, monkeypatch):
     draw = random.Random(3)
     items = [(1, prose(draw, 40)), (2, "Only Three words"), (3, None), (4, "..."), (1, prose(draw, 13)), (5, prose(draw, 14))]
