op9_nearest_neighbours: work out what a byte finds once for each value

Symptom: The search for nearest vectors spent nearly all its CPU time in Python, and that time grew faster than the table.
Evidence: On 51,282 vectors Python took 2,343 of 2,629 task seconds per GB. Each query walked some 3,000 short lists of its block's byte index, one slice at a time.
Fix: The index now holds, for each byte and each of its 256 values, which codes lie near, so a query merges 32 entries. A query with too few vectors in its radius measures all distances once instead of probing again for each wider radius. Answers are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 264 -> 182 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 9553 -> 3008 s, shuffle 7.44 -> 7.44 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 115 -> 34 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 208 -> 162 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -32,7 +32,6 @@ NEAREST = 20
 RECALL = 0.99
 # A task searches one block of candidates for one block of queries.
 CANDIDATES, QUERIES = 8192, 2048
-_BYTE_DISTANCE = np.bitwise_count(np.arange(256, dtype=np.uint8))
 
 
 @dataclass
@@ -81,29 +80,41 @@ class Coder:
 
 
 def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(a ^ b).sum(axis=-1, dtype=np.int64)
+    return np.bitwise_count(a ^ b).sum(axis=-1, dtype=np.int16)
+
+
+def _near(column: np.ndarray, reach: int) -> np.ndarray:
+    """For each value a byte can have, which entries of ``column`` are within ``reach`` bits of it, one bit for each entry."""
+    values = np.arange(256, dtype=np.uint8)
+    near = np.packbits(column == values[:, None], axis=1)
+    for _ in range(reach):
+        nearer = near.copy()
+        for bit in range(8):
+            near |= nearer[values ^ (1 << bit)]
+    return near if reach >= 0 else np.zeros_like(near)
 
 
 class MultiIndex:
-    """Codes by the value of each of their bytes."""
-
-    def __init__(self, codes: np.ndarray):
-        self.codes = codes
-        self.order = [np.argsort(column, kind="stable") for column in codes.T]
-        self.first = [np.concatenate([[0], np.cumsum(np.bincount(column, minlength=256))]) for column in codes.T]
-
-    def within(self, code: np.ndarray, radius: int) -> np.ndarray:
-        """Positions of all codes within ``radius`` bits of ``code``."""
-        each, rest = divmod(radius, len(code))
-        found = np.zeros(len(self.codes), bool)
-        for i, byte in enumerate(code):
+    """Codes by the values near each of their bytes.
+
+    What a byte of a query can find is worked out once for each of its 256 values and not for each
+    query, so a query only merges one entry for each of its bytes.
+    """
+
+    def __init__(self, codes: np.ndarray, radius: int):
+        self.codes, self.radius = codes, radius
+        each, rest = divmod(radius, codes.shape[1])
+        self.near = np.empty((codes.shape[1], 256, -(-len(codes) // 8)), np.uint8)
+        for i, column in enumerate(codes.T):
             # The first rest + 1 bytes are probed to distance ``each``, the others to one less:
             # if all were further away, the codes would be beyond the radius.
-            reach = each if i <= rest else each - 1
-            for value in np.flatnonzero(_BYTE_DISTANCE[np.arange(256) ^ byte] <= reach).tolist():
-                found[self.order[i][self.first[i][value]:self.first[i][value + 1]]] = True
-        at = np.flatnonzero(found)
-        return at[_distance(self.codes[at], code) <= radius]
+            self.near[i] = _near(column, each if i <= rest else each - 1)
+
+    def within(self, code: np.ndarray) -> np.ndarray:
+        """Positions of all codes within the radius of ``code``."""
+        found = np.bitwise_or.reduce(self.near[np.arange(len(code)), code])
+        at = np.flatnonzero(np.unpackbits(found, count=len(self.codes)))
+        return at[_distance(self.codes[at], code) <= self.radius]
 
 
 def usable(vector: Column) -> Column:
@@ -145,16 +156,17 @@ def nearest(vectors: DataFrame, asks: Column, id_col: str = "vec_id", vector_col
         values = cell["v"].combine_chunks()
         points = values.flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
         own, candidates = ids[~asked], points[~asked]
-        index = MultiIndex(coder.codes(candidates))
+        index = MultiIndex(coder.codes(candidates), coder.radius)
+        bits = coder.rotation.shape[1]
         out = []
         for query, point, code in zip(ids[asked], points[asked], coder.codes(points[asked], lift=False)):
-            radius, found = coder.radius, np.zeros(0, int)
-            while True:
-                found = index.within(code, radius)
-                found = found[own[found] != query]
-                if len(found) >= count or radius >= coder.rotation.shape[1]:
-                    break
-                radius = min(coder.rotation.shape[1], radius + 8)
+            found = index.within(code)
+            found = found[own[found] != query]
+            if len(found) < count:
+                radius, distances = coder.radius, _distance(index.codes, code)
+                while len(found) < count and radius < bits:
+                    radius = min(bits, radius + 8)
+                    found = np.flatnonzero((distances <= radius) & (own != query))
             scores = np.einsum("ij,j->i", candidates[found], point)
             best = np.lexsort((own[found], -scores))[:count]
             out.append((np.repeat(query, len(best)), own[found[best]], scores[best]))

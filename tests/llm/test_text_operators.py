@@ -297,6 +297,33 @@ def test_nearest_vectors_against_brute_force(spark):
     assert vector_search.nearest(df.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_code_index_finds_all_codes_within_the_radius():
+    draw = np.random.default_rng(5)
+    codes = draw.integers(0, 256, (1001, 4), dtype=np.uint8)
+    codes[7] = codes[8]
+    for radius in (0, 2, 3, 4, 11, 32):
+        index = vector_search.MultiIndex(codes, radius)
+        for code in codes[:20]:
+            apart = np.bitwise_count(codes ^ code).astype(int).sum(axis=1)
+            assert index.within(code).tolist() == np.flatnonzero(apart <= radius).tolist()
+    assert vector_search.MultiIndex(codes[:0], 11).within(codes[0]).tolist() == []
+
+
+def test_nearest_vectors_in_tight_groups(spark):
+    draw = np.random.default_rng(6)
+    middles = np.linalg.qr(draw.standard_normal((24, 24)))[0]
+    vectors = np.repeat(middles[:20], 30, axis=0) + 0.001 * draw.standard_normal((600, 24))
+    # Vector 600 has no near one, so its radius must widen; row 1 stands there twice.
+    rows = [(i, v.tolist()) for i, v in enumerate([*vectors, middles[20]])] + [(1, vectors[1].tolist())]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {}
+    for r in vector_search.nearest(df, F.col("vec_id").isin(0, 600)).orderBy("rank").collect():
+        got.setdefault(r["query_id"], []).append((-r["score"], r["vec_id"]))
+    own_group = sorted((-float(vectors[i] @ vectors[0]), i) for i in [1, *range(1, 30)])[:20]
+    assert [i for _, i in got[0]] == [i for _, i in own_group]
+    assert len(got[600]) == 20 and got[600] == sorted(got[600]) and 600 not in {i for _, i in got[600]}
+
+
 def test_toxicity_on_unseen_documents(spark):
     draw = random.Random(10)
     rude = ["grumblesnark", "grumblesnit", "grumblesnoot"]  # stand for insults
