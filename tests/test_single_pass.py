@@ -5,11 +5,12 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from encore.operators import profiling
+from encore.operators import joins, profiling
 from encore.operators.snapshots import merge_snapshots
 from encore.plans import queries, recommender
 from encore.plans import cleaning as cleaning_job
-from encore.plans.snapshot_job import bucket_of
+from encore.plans.snapshot_job import bucket_of, create_table, upsert
+from encore.session import durable
 
 
 @pytest.mark.parametrize("name", ["prune_interactions", "filter_active_users", "user_activity_histogram", "song_popularity_histogram"])
@@ -80,3 +81,35 @@ def test_merged_rows_are_shuffled_once_and_lie_by_bucket(spark):
     rows = merged.withColumn("task", F.spark_partition_id()).collect()
     assert len(rows) == 50 and sum(r["plays"] for r in rows) == 30 * 5 + 20
     assert all(r["task"] == r["bucket"] for r in rows)
+
+
+def test_rows_are_computed_once_without_a_cache(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def passed(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(100).repartition(4, "id").mapInArrow(passed, "id long")
+    kept = durable(rows, cached=False)
+    assert computed.value == 100
+    assert sorted(r["id"] for r in kept.collect()) == list(range(100)) and computed.value == 100
+
+
+def test_merge_does_not_count_blocked_songs_of_known_size(spark, tmp_path, monkeypatch):
+    """Made-up listeners and songs; some rows of the feed are unusable, one comes twice."""
+    monkeypatch.setattr(joins, "bounded_broadcast", lambda *_: pytest.fail("counted again"))
+    user, song = lambda i: f"{i:040x}", lambda c: "SO" + c * 16
+    day = lambda d: datetime(2026, 3, d)
+    table = str(tmp_path / "interactions")
+    create_table(spark.createDataFrame([(user(1), song("A"), 9, None), (user(2), song("A"), 2, None)],
+                                       "user_id string, song_id string, plays int, updated_at timestamp_ntz"), table, 4)
+    feed = spark.createDataFrame([(user(1), song("A"), 5, day(1)), (user(1), song("A"), 5, day(1)), (user(3), song("A"), 4, day(2)),
+                                  (user(2), song("B"), 7, day(1)), (user(2), song("A"), None, day(3)), (user(2), None, 3, day(3)),
+                                  (None, song("A"), 3, day(3))], "user_id string, song_id string, plays int, logged_at timestamp_ntz")
+    blocked = spark.createDataFrame([(song("B"),), (None,)], "song_id string")
+    for _ in range(2):
+        merged = upsert(spark, table, feed, blocked, small=True)
+        assert sorted(merged.collect(), key=lambda r: r["user_id"]) == [
+            (user(1), song("A"), 5, day(1)), (user(2), song("A"), 2, None), (user(3), song("A"), 4, day(2))]
