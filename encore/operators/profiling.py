combined_feature_correlation: sum up pairs of columns as rows

Symptom: Correlating 26 features took over two milliseconds of CPU time for each track, and large heaps on the executors and in Spark's driver.
Evidence: On 63,000 tracks one stage used 151 of the task seconds. It held 1,300 aggregates, four for each of 325 pairs, which is more than Spark compiles into one loop.
Fix: Each row now meets a short list of column pairs and is summed up by pair before the shuffle, with four aggregates at any number of columns. The separate plan for wide tables is gone. feature_correlation shares this code; the answers of both are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1224 -> 164 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 92 -> 2 s, peak JVM execution memory of a task 105 -> 68 MB; at 6 GB of input CPU 2994 -> 316 s, shuffle 1.87 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 229 -> 4 s, peak JVM execution memory of a task 151 -> 75 MB; with hot keys, at 1 GB of input CPU 1323 -> 159 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 102 -> 2 s, peak JVM execution memory of a task 105 -> 68 MB.

@@ -155,56 +155,30 @@ def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     return wide.select(F.inline(F.array(*structs)))
 
 
-# Four aggregates for each pair must fit one plan; wider tables aggregate one row for each pair instead.
-PAIRS_IN_PLAN = 400
-
-
 def pairwise_correlation(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every column pair (a before b), pairwise complete.
 
     n counts rows where both values are present; r is NULL when n < 2 or either
-    column is constant over those rows.  This holds for tables of any width.
+    column is constant over those rows.  Each row meets every pair of columns and is summed up
+    by pair before the shuffle: four aggregates then do for tables of any width, while four for each
+    pair would make an aggregation too large to be compiled.
     """
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
-    if len(pairs) <= PAIRS_IN_PLAN:
-        return _correlate(df, pairs)
     last = len(columns) - 1
+    names = F.array(*[F.lit(c) for c in columns])
+    pairs = df.sparkSession.range(last + 1).select(F.col("id").cast("int").alias("i")).select(
+        "i", F.explode(F.sequence(F.lit(0), F.lit(last))).alias("j")).where("i < j")
     values = df.select(F.array(*[F.col(c).cast("double") for c in columns]).alias("v"))
-    both = values.select(F.expr(f"""inline(flatten(transform(sequence(0, {last - 1}), i ->
-        transform(sequence(i + 1, {last}), j -> struct(i AS i, j AS j, v[i] AS x, v[j] AS y)))))"""))
+    both = values.crossJoin(F.broadcast(pairs)).select("i", "j", F.get("v", "i").alias("x"), F.get("v", "j").alias("y"))
     sums = both.where("x IS NOT NULL AND y IS NOT NULL").groupBy("i", "j").agg(
         F.count("*").alias("n"), F.covar_samp("x", "y").alias("c"), F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy"))
+    # Rounding noise can push |r| a hair past 1.  The clamp sits inside the
+    # guard because least/greatest skip NULLs.
     r = F.when((F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0),
                F.greatest(F.least(F.try_divide("c", F.col("sx") * F.col("sy")), F.lit(1.0)), F.lit(-1.0)))
-    names = F.array(*[F.lit(c) for c in columns])
-    every = df.sparkSession.range(last + 1).select(F.col("id").cast("int").alias("i")).select(
-        "i", F.explode(F.sequence(F.lit(0), F.lit(last))).alias("j")).where("i < j")
-    return every.join(sums, ["i", "j"], "left").select(
+    return pairs.join(sums, ["i", "j"], "left").select(
         F.get(names, "i").alias("a"), F.get(names, "j").alias("b"), F.coalesce("n", F.lit(0)).alias("n"), r.alias("r"))
 
 
-def _correlate(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        xa = F.when(both, F.col(a).cast("double"))
-        xb = F.when(both, F.col(b).cast("double"))
-        aggs += [F.count_if(both).alias(f"n{k}"), F.covar_samp(xa, xb).alias(f"c{k}"),
-                 F.stddev_samp(xa).alias(f"sa{k}"), F.stddev_samp(xb).alias(f"sb{k}")]
-    wide = df.agg(*aggs)
-    structs = []
-    for k, (a, b) in enumerate(pairs):
-        n = F.col(f"n{k}")
-        denom = F.col(f"sa{k}") * F.col(f"sb{k}")
-        # Rounding noise can push |r| a hair past 1.  The clamp sits inside the
-        # guard because least/greatest skip NULLs.
-        raw = F.try_divide(F.col(f"c{k}"), denom)
-        r = F.when((n >= 2) & (F.col(f"sa{k}") > 0) & (F.col(f"sb{k}") > 0),
-                   F.greatest(F.least(raw, F.lit(1.0)), F.lit(-1.0)))
-        structs.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), n.alias("n"), r.alias("r")))
-    return wide.select(F.inline(F.array(*structs)))
-
-
 def distinct_counts(df: DataFrame, stage: str) -> DataFrame:
     """Rows and exact distinct non-null listeners and songs of one stage.
 

@@ -236,6 +236,32 @@ def test_correlation_treats_nulls_alike_at_any_width(spark):
         assert wide[pair] == (n, pytest.approx(r, abs=1e-12))
 
 
+def test_correlation_needs_no_aggregate_for_each_pair(spark):
+    import numpy as np
+    values = np.random.default_rng(3).standard_normal((80, 26))
+    values[:, 1] += values[:, 0]
+    values[:, 2], values[:, 3] = 7.0, 1e6 + values[:, 0]
+    present = np.random.default_rng(4).random(values.shape) < 0.8
+    present[:, 4], present[:, 5] = False, [i == 0 for i in range(80)]
+    names = [f"c{i}" for i in range(26)]
+    rows = [tuple(float(x) if there else None for x, there in zip(*row)) for row in zip(values, present)]
+    df = spark.createDataFrame(rows + rows[:1], ", ".join(f"{c} double" for c in names))
+    values, present = np.vstack([values, values[:1]]), np.vstack([present, present[:1]])
+    found = profiling.pairwise_correlation(df, names)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("covar_samp(") <= 2
+    got = {(r["a"], r["b"]): (r["n"], r["r"]) for r in found.collect()}
+    assert set(got) == {(a, b) for i, a in enumerate(names) for b in names[i + 1:]}
+    for (a, b), (n, r) in got.items():
+        i, j = int(a[1:]), int(b[1:])
+        both = present[:, i] & present[:, j]
+        x, y = values[both, i], values[both, j]
+        assert n == both.sum()
+        known = n >= 2 and np.ptp(x) > 0 and np.ptp(y) > 0
+        assert r == pytest.approx(np.corrcoef(x, y)[0, 1], abs=1e-9) if known else r is None
+    none = profiling.pairwise_correlation(df.limit(0), names[:3]).collect()
+    assert sorted(map(tuple, none)) == [("c0", "c1", 0, None), ("c0", "c2", 0, None), ("c1", "c2", 0, None)]
+
+
 def test_ids_and_report_lines_end_exactly(spark):
     from encore.functions.ids import is_song_id, is_user_id
     from encore.sources.match_log import without_line_end
